@@ -91,7 +91,8 @@ def selected_customer_ids(filtered: DataFrame) -> DataFrame:
 
 def orders_of_customers(raw_orders: DataFrame, filtered: DataFrame) -> DataFrame:
     """Raw orders whose customer key text equals, untrimmed, a key of the filtered profiles."""
-    return raw_orders.join(selected_customer_ids(filtered), "customer_id", "left_semi")
+    columns = raw_orders.columns
+    return raw_orders.join(selected_customer_ids(filtered), "customer_id", "left_semi").select(*columns)
 
 
 def raw_order_revenue(raw_orders: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
