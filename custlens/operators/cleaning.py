@@ -87,9 +87,19 @@ def dedupe_orders_keep_first(raw: DataFrame, tokens: Iterable[str] = MISSING_TOK
     )
 
 
+def first_raw_orders(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
+    """The raw order rows that survive deduplication: the first row of every order id."""
+    keyed = raw.withColumn("_order_key", null_if_missing("order_id", tokens))
+    return keep_first(keyed, "_order_key").drop("_order_key")
+
+
 def deduplicated_orders(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
-    """Typed orders, first row per order id, money still decimal."""
-    return keep_first(typed_orders(raw, tokens), "order_id")
+    """Typed orders, first row per order id, money still decimal.
+
+    Deduplication runs on the raw key first, so only surviving rows are parsed, and parsing runs
+    after the shuffle, spread over all shuffle partitions.
+    """
+    return typed_orders(first_raw_orders(raw, tokens), tokens)
 
 
 def publish_orders(typed: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from custlens.operators.quality import data_quality_report
 from custlens.operators.reports import category_revenue, kpi_summary, region_revenue
 from custlens.operators.schemas import PROFILE_SCHEMA
 from custlens.sources.exports import (
-    CUSTOMERS_TABLE, DATASET_OF_TABLE, ORDERS_TABLE, SCHEMA_OF_TABLE, TICKETS_TABLE, Exports,
+    CUSTOMERS_TABLE, DATASET_OF_TABLE, ORDERS_TABLE, SCHEMA_OF_TABLE, TICKETS_TABLE, Exports, spread,
 )
 from custlens.sources.published import publish, read_published
 
@@ -39,7 +39,7 @@ def read_parquet_exports(spark: SparkSession, folder: str) -> Exports:
     for table in (CUSTOMERS_TABLE, ORDERS_TABLE, TICKETS_TABLE):
         path = f"{folder.rstrip('/')}/{table}.parquet"
         try:
-            frames[table] = spark.read.schema(SCHEMA_OF_TABLE[table]).parquet(path)
+            frames[table] = spread(spark.read.schema(SCHEMA_OF_TABLE[table]).parquet(path))
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc):
                 raise FileNotFoundError(f"Missing source for {DATASET_OF_TABLE[table]}: {path}") from exc

@@ -65,9 +65,22 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a thinly split input at least the session's default parallelism.
+
+    A large export arrives in many splits and is returned unchanged. A small file with a single
+    row group would otherwise push every per-row parse through one task; it is hash-partitioned on
+    ``source_row``, which keeps the placement of every row deterministic if a task is retried.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, "source_row")
+
+
 def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one Parquet export ``<folder>/<table>.parquet`` with its declared all-text schema."""
-    return spark.read.schema(SCHEMA_OF_TABLE[table]).parquet(f"{folder.rstrip('/')}/{table}.parquet")
+    return spread(spark.read.schema(SCHEMA_OF_TABLE[table]).parquet(f"{folder.rstrip('/')}/{table}.parquet"))
 
 
 def read_exports(spark: SparkSession, folder: str) -> Exports:

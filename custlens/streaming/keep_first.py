@@ -1,0 +1,51 @@
+"""Streaming keep-first deduplication: the first row (smallest ``source_row``) of every key.
+
+Spark's own streaming ``dropDuplicates`` keeps whichever row of a micro-batch it meets first,
+which depends on the shuffle. This operator instead looks at all rows of a key in the batch,
+keeps the smallest ``source_row`` and remembers in the state store that the key is taken, so
+later batches never emit it again. The state is one long per key and lives in the checkpoint,
+which makes the operator restart safe.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from custlens.functions.text import MISSING_TOKENS, null_if_missing
+
+# Missing keys are grouped under this value; it is itself a missing token, so no real key equals it.
+MISSING_KEY_GROUP = ""
+
+
+def _first_row(columns: list[str]):
+    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        best = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            candidate = pdf.loc[[pdf["source_row"].idxmin()], columns]
+            if best is None or int(candidate["source_row"].iloc[0]) < int(best["source_row"].iloc[0]):
+                best = candidate
+        if state.exists or best is None:
+            return
+        state.update((int(best["source_row"].iloc[0]),))
+        yield best
+    return fn
+
+
+def first_seen(stream: DataFrame, key: str, tokens=MISSING_TOKENS) -> DataFrame:
+    """Rows of ``stream`` whose ``key`` (missing values as one key) was not seen in an earlier row."""
+    columns = stream.columns
+    keyed = stream.withColumn("_group_key", F.coalesce(null_if_missing(key, tokens), F.lit(MISSING_KEY_GROUP)))
+    return keyed.groupBy("_group_key").applyInPandasWithState(
+        _first_row(columns),
+        outputStructType=stream.schema,
+        stateStructType="first_source_row long",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
