@@ -27,6 +27,8 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    # An unquoted empty field reads as this token (and so as null); a quoted "" stays empty text.
+    "nullValue": "\u0000",
 }
 WRITE_OPTIONS = {
     "header": "true",
