@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from custlens.functions import sql_text
 from custlens.functions.text import MISSING_TOKENS, as_column, null_if_missing
 
 ISO_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
@@ -33,6 +34,8 @@ def _make(year: Column, month: Column, day: Column, hour: Column, minute: Column
 
 def parse_date(c: str | Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     """Parse one export date field into ``timestamp_ntz``; unparseable values give null."""
+    if isinstance(c, str):
+        return F.expr(sql_text.parse_date(sql_text.quote_name(c), tokens, ISO_FORM, MONTH_FIRST_FORM))
     text = null_if_missing(as_column(c), tokens)
     zero = F.lit(0)
     has_time = F.length(text) > 10

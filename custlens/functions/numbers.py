@@ -8,11 +8,15 @@ decimals so sums are exact and do not depend on how the data is partitioned.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from custlens.functions.text import as_column, trim_whitespace
+from custlens.functions import sql_text
+from custlens.functions.text import MISSING_TOKENS, WHITESPACE_CHARS, as_column, null_if_missing, trim_whitespace
 
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 
@@ -25,15 +29,26 @@ EXACT_SUM_TYPE = DecimalType(38, 12)
 
 def number_text(c: str | Column) -> Column:
     """The trimmed text when it is a plain decimal, else null."""
+    if isinstance(c, str):
+        return F.expr(sql_text.number_text(sql_text.quote_name(c), WHITESPACE_CHARS, PLAIN_DECIMAL))
     trimmed = trim_whitespace(as_column(c))
     return F.when(trimmed.rlike(PLAIN_DECIMAL), trimmed)
 
 
-def parse_decimal(c: str | Column, dtype: DecimalType = AMOUNT_TYPE) -> Column:
-    """Parse a plain decimal exactly; values too large for ``dtype`` give null."""
-    return number_text(c).try_cast(dtype)
+def _number_source(c: str | Column, tokens: Iterable[str]) -> str | Column:
+    # No default missing token is a plain decimal, so those need no separate check; a custom token
+    # list that contains a number gets one.
+    if any(re.fullmatch(PLAIN_DECIMAL, t.strip()) for t in tokens):
+        return null_if_missing(c, tokens)
+    return c
+
+
+def parse_decimal(c: str | Column, dtype: DecimalType = AMOUNT_TYPE,
+                  tokens: Iterable[str] = MISSING_TOKENS) -> Column:
+    """Parse a plain decimal exactly; missing values and values too large for ``dtype`` give null."""
+    return number_text(_number_source(c, tokens)).try_cast(dtype)
 
 
-def parse_double(c: str | Column) -> Column:
-    """Parse a plain decimal as a double."""
-    return number_text(c).try_cast("double")
+def parse_double(c: str | Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
+    """Parse a plain decimal as a double; missing values give null."""
+    return number_text(_number_source(c, tokens)).try_cast("double")

@@ -42,18 +42,18 @@ def order_numbers(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> Dat
     """Per raw order row: amount and discount as exact decimals (discount defaults to 0), quantity as double."""
     return raw.select(
         "source_row",
-        parse_decimal(null_if_missing("order_amount", tokens), AMOUNT_TYPE).alias("order_amount"),
-        F.coalesce(parse_decimal(null_if_missing("discount_pct", tokens), PERCENT_TYPE),
+        parse_decimal("order_amount", AMOUNT_TYPE, tokens).alias("order_amount"),
+        F.coalesce(parse_decimal("discount_pct", PERCENT_TYPE, tokens),
                    F.lit(0).cast(PERCENT_TYPE)).alias("discount_pct"),
-        parse_double(null_if_missing("quantity", tokens)).alias("quantity"),
+        parse_double("quantity", tokens).alias("quantity"),
     )
 
 
 def typed_orders(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
     """Every raw order row typed, not yet deduplicated, with decimal money columns."""
     raw = conform(raw, ORDERS_SCHEMA)
-    amount = parse_decimal(null_if_missing("order_amount", tokens), AMOUNT_TYPE)
-    discount = F.coalesce(parse_decimal(null_if_missing("discount_pct", tokens), PERCENT_TYPE),
+    amount = parse_decimal("order_amount", AMOUNT_TYPE, tokens)
+    discount = F.coalesce(parse_decimal("discount_pct", PERCENT_TYPE, tokens),
                           F.lit(0).cast(PERCENT_TYPE))
     return raw.select(
         "source_row",
@@ -62,7 +62,7 @@ def typed_orders(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> Data
         parse_date("order_date", tokens).alias("order_date"),
         amount.alias("order_amount"),
         *[null_if_missing(c, tokens).alias(c) for c in _ORDER_PASS_THROUGH[:2]],
-        parse_double(null_if_missing("quantity", tokens)).alias("quantity"),
+        parse_double("quantity", tokens).alias("quantity"),
         discount.alias("discount_pct"),
         *[null_if_missing(c, tokens).alias(c) for c in _ORDER_PASS_THROUGH[2:]],
         net_revenue(amount, discount).alias("net_revenue"),
@@ -145,7 +145,7 @@ def clean_tickets(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> Dat
         created.alias("created_date"),
         resolved.alias("resolved_date"),
         *[null_if_missing(c, tokens).alias(c) for c in _TICKET_PASS_THROUGH[2:7]],
-        parse_double(null_if_missing("satisfaction_score", tokens)).alias("satisfaction_score"),
+        parse_double("satisfaction_score", tokens).alias("satisfaction_score"),
         *[null_if_missing(c, tokens).alias(c) for c in _TICKET_PASS_THROUGH[7:]],
         resolution_days(created, resolved).alias("resolution_days"),
     )

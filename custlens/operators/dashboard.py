@@ -97,8 +97,8 @@ def orders_of_customers(raw_orders: DataFrame, filtered: DataFrame) -> DataFrame
 
 def raw_order_revenue(raw_orders: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
     """Per raw order row: its customer key and category as exported, and its exact net revenue."""
-    amount = parse_decimal(null_if_missing("order_amount", tokens), AMOUNT_TYPE)
-    discount = F.coalesce(parse_decimal(null_if_missing("discount_pct", tokens), PERCENT_TYPE),
+    amount = parse_decimal("order_amount", AMOUNT_TYPE, tokens)
+    discount = F.coalesce(parse_decimal("discount_pct", PERCENT_TYPE, tokens),
                           F.lit(0).cast(PERCENT_TYPE))
     return raw_orders.select(
         "customer_id",

@@ -32,7 +32,7 @@ def _long(dataset: str, counts: DataFrame) -> DataFrame:
 def data_quality_report(customers: DataFrame, orders: DataFrame, tickets: DataFrame,
                         tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
     """Ten pre-cleaning checks over raw orders, customers and tickets as (dataset, check, count)."""
-    amount = parse_double(null_if_missing("order_amount", tokens))
+    amount = parse_double("order_amount", tokens)
     o = orders.agg(
         F.count(F.lit(1)).alias("total_rows"),
         _duplicates(null_if_missing("order_id", tokens)).alias("duplicate_order_id"),
@@ -47,7 +47,7 @@ def data_quality_report(customers: DataFrame, orders: DataFrame, tickets: DataFr
     t = tickets.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(is_missing("resolved_date", tokens)).alias("missing_resolved_date"),
-        F.count_if(parse_double(null_if_missing("satisfaction_score", tokens)).isNull())
+        F.count_if(parse_double("satisfaction_score", tokens).isNull())
         .alias("invalid_satisfaction_score"),
     )
     return _long("orders", o).unionByName(_long("customers", c)).unionByName(_long("tickets", t))
@@ -61,8 +61,8 @@ def extended_quality_counts(customers: DataFrame, orders: DataFrame, tickets: Da
                             clean_orders_typed: DataFrame, clean_customers: DataFrame,
                             tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
     """Invalid dates, quantities and discounts, excluded duplicates and unattributed orders."""
-    quantity = parse_double(null_if_missing("quantity", tokens))
-    discount = parse_double(null_if_missing("discount_pct", tokens))
+    quantity = parse_double("quantity", tokens)
+    discount = parse_double("discount_pct", tokens)
     o = orders.agg(
         F.count_if(_unparseable("order_date", tokens)).alias("invalid_order_date"),
         F.count_if(quantity.isNull() | (quantity <= 0) | (quantity != F.floor(quantity))).alias("invalid_quantity"),
@@ -110,7 +110,7 @@ def quarantine_orders(orders: DataFrame, customers: DataFrame, tokens: Iterable[
         keyed.join(firsts, keyed["_order_key"].eqNullSafe(firsts["_first_key"]), "left")
         .join(known, F.col("_customer_key") == F.col("_known_key"), "left")
     )
-    amount = parse_double(null_if_missing("order_amount", tokens))
+    amount = parse_double("order_amount", tokens)
     reasons = _reasons(
         ("missing_order_id", F.col("_order_key").isNull()),
         ("duplicate_order_id", F.col("source_row") != F.col("_first_row")),
@@ -153,7 +153,7 @@ def quarantine_tickets(tickets: DataFrame, customers: DataFrame,
         ("invalid_resolved_date", ~is_missing("resolved_date", tokens) & resolved.isNull()),
         ("resolved_before_created", created.isNotNull() & resolved.isNotNull() & (resolved < created)),
         ("invalid_satisfaction_score",
-         score_present & parse_double(null_if_missing("satisfaction_score", tokens)).isNull()),
+         score_present & parse_double("satisfaction_score", tokens).isNull()),
     )
     return joined.select("source_row", reasons.alias("reasons")).where(F.size("reasons") > 0)
 

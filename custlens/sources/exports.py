@@ -56,6 +56,8 @@ class Exports(NamedTuple):
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns in order; absent columns become null of the declared type."""
+    if [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]:
+        return df
     present = set(df.columns)
     return df.select(
         [

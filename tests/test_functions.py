@@ -12,8 +12,11 @@ from custlens.functions.text import MISSING_TOKENS, is_missing, null_if_missing,
 
 
 def one_column(spark, values, expr):
+    """Apply a rule to a column given by name (SQL text) and as a Column; both must agree."""
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    return [r[0] for r in df.select(expr(F.col("v"))).collect()]
+    rows = df.select(expr("v").alias("by_name"), expr(F.col("v")).alias("by_column")).collect()
+    assert [r["by_name"] for r in rows] == [r["by_column"] for r in rows]
+    return [r["by_name"] for r in rows]
 
 
 def test_missing_tokens_are_exact(spark):
