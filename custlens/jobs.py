@@ -331,3 +331,18 @@ def read_published_result(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_folder(spark, "published")
     publish(customer_profiles(spark, folder), root, "customer_profiles")
     return read_published(spark, root, "customer_profiles", PROFILE_SCHEMA)
+
+
+# ---- further reports ----------------------------------------------------------------------------
+
+def quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many raw order and ticket rows are quarantined for each reason."""
+    e = exports(spark, folder)
+    return quality.quarantine_reason_counts(quality.quarantine_orders(e.orders, e.customers),
+                                            quality.quarantine_tickets(e.tickets, e.customers))
+
+
+def customer_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue and tickets per customer key and month, for trend panels."""
+    e = exports(spark, folder)
+    return reports.customer_monthly_activity(cleaning.deduplicated_orders(e.orders), cleaning.clean_tickets(e.tickets))

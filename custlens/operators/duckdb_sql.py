@@ -389,6 +389,22 @@ SELECT source_row, reasons FROM q WHERE len(reasons) > 0"""
 
 WRITE_QUALITY_REPORT = DATA_QUALITY_REPORT
 
+QUARANTINE_REASON_COUNTS = f"""WITH o AS ({QUARANTINE_INVALID_ORDERS}), t AS ({QUARANTINE_INVALID_TICKETS})
+SELECT 'orders' AS dataset, reason, count(*) AS rows FROM (SELECT unnest(reasons) AS reason FROM o) GROUP BY reason
+UNION ALL
+SELECT 'tickets', reason, count(*) FROM (SELECT unnest(reasons) AS reason FROM t) GROUP BY reason"""
+
+CUSTOMER_MONTHLY_ACTIVITY = _with(_TYPED_ORDERS, _DEDUP_ORDERS, _CLEAN_TICKETS, """o AS (
+  SELECT customer_id, date_trunc('month', order_date) AS month, count(order_id) AS orders,
+         sum(net_revenue) AS revenue
+  FROM dedup_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2)""", """t AS (
+  SELECT customer_id, date_trunc('month', created_date) AS month, count(ticket_id) AS tickets
+  FROM clean_tickets WHERE customer_id IS NOT NULL AND created_date IS NOT NULL GROUP BY 1, 2)""") + """
+SELECT coalesce(o.customer_id, t.customer_id) AS customer_id, CAST(coalesce(o.month, t.month) AS DATE) AS month,
+  coalesce(o.orders, 0) AS orders, coalesce(CAST(o.revenue AS DOUBLE), 0) AS total_net_revenue,
+  coalesce(t.tickets, 0) AS tickets
+FROM o FULL OUTER JOIN t ON o.customer_id = t.customer_id AND o.month = t.month"""
+
 WRITE_RESULT_TABLES = _with(*_PROFILE_CTES) + """SELECT 'customer_profiles' AS output, count(*) AS row_count
 FROM profiles
 UNION ALL SELECT 'kpi_summary', 4
@@ -442,4 +458,6 @@ STATEMENTS: dict[str, str] = {
     "write_result_tables": WRITE_RESULT_TABLES,
     "write_quality_report": WRITE_QUALITY_REPORT,
     "read_published_result": READ_PUBLISHED_RESULT,
+    "quarantine_reason_counts": QUARANTINE_REASON_COUNTS,
+    "customer_monthly_activity": CUSTOMER_MONTHLY_ACTIVITY,
 }

@@ -198,3 +198,11 @@ def source_profile(tables: dict[str, DataFrame]) -> DataFrame:
         out = out.unionByName(f)
     return out
 
+
+
+def quarantine_reason_counts(order_quarantine: DataFrame, ticket_quarantine: DataFrame) -> DataFrame:
+    """Quarantined rows per dataset and reason (a row counts under each of its reasons)."""
+    def per_reason(q: DataFrame, dataset: str) -> DataFrame:
+        return (q.select(F.explode("reasons").alias("reason")).groupBy("reason")
+                .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(dataset).alias("dataset"), "reason", "rows"))
+    return per_reason(order_quarantine, "orders").unionByName(per_reason(ticket_quarantine, "tickets"))

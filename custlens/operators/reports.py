@@ -184,3 +184,23 @@ def revenue_reconciliation(profiles: DataFrame, orders: DataFrame, customers: Da
     return (
         _measures(p).unionByName(_measures(o)).unionByName(_measures(u)).unionByName(_measures(repeats))
     )
+
+
+def customer_monthly_activity(orders: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per customer key and calendar month: deduplicated orders and their revenue, and tickets opened.
+
+    Orders count in the month of their order date and tickets in the month they were created;
+    rows without a usable date or key are left out. Both sides are aggregated before the full
+    outer join, so the join sees one row per key and month.
+    """
+    o = (orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+         .groupBy("customer_id", F.date_trunc("month", "order_date").alias("month"))
+         .agg(F.count("order_id").alias("orders"), F.sum("net_revenue").alias("revenue")))
+    t = (tickets.where(F.col("customer_id").isNotNull() & F.col("created_date").isNotNull())
+         .groupBy("customer_id", F.date_trunc("month", "created_date").alias("month"))
+         .agg(F.count("ticket_id").alias("tickets")))
+    return o.join(t, ["customer_id", "month"], "full").select(
+        "customer_id", F.col("month").cast("date").alias("month"),
+        F.coalesce(F.col("orders"), F.lit(0)).alias("orders"),
+        F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("total_net_revenue"),
+        F.coalesce(F.col("tickets"), F.lit(0)).alias("tickets"))
