@@ -22,28 +22,33 @@ from custlens.functions.text import MISSING_TOKENS, null_if_missing
 MISSING_KEY_GROUP = ""
 
 
-def _first_row(columns: list[str]):
+def _first_row(width: int):
+    # The grouping column is appended last, so the first ``width`` columns are the output row.
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best = None
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        best, best_row = None, None
         for pdf in batches:
             if pdf.empty:
                 continue
-            candidate = pdf.loc[[pdf["source_row"].idxmin()], columns]
-            if best is None or int(candidate["source_row"].iloc[0]) < int(best["source_row"].iloc[0]):
-                best = candidate
-        if state.exists or best is None:
+            rows = pdf["source_row"].to_numpy()
+            i = int(rows.argmin())
+            if best_row is None or rows[i] < best_row:
+                best, best_row = pdf.iloc[[i], :width], rows[i]
+        if best is None:
             return
-        state.update((int(best["source_row"].iloc[0]),))
+        state.update((int(best_row),))
         yield best
     return fn
 
 
 def first_seen(stream: DataFrame, key: str, tokens=MISSING_TOKENS) -> DataFrame:
     """Rows of ``stream`` whose ``key`` (missing values as one key) was not seen in an earlier row."""
-    columns = stream.columns
     keyed = stream.withColumn("_group_key", F.coalesce(null_if_missing(key, tokens), F.lit(MISSING_KEY_GROUP)))
     return keyed.groupBy("_group_key").applyInPandasWithState(
-        _first_row(columns),
+        _first_row(len(stream.columns)),
         outputStructType=stream.schema,
         stateStructType="first_source_row long",
         outputMode="append",
