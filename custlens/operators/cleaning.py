@@ -103,7 +103,7 @@ def deduplicated_orders(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS)
 
 
 def publish_orders(typed: DataFrame) -> DataFrame:
-    """The public clean order layout: money columns as doubles, in contract order."""
+    """The published clean order layout: money columns as doubles, in published column order."""
     return typed.select(
         *[
             F.col(c).cast("double").alias(c) if c in ("order_amount", "discount_pct", "net_revenue") else F.col(c)

@@ -24,6 +24,7 @@ def tickets_df(spark, rows, columns):
 
 
 def test_quality_counts(spark):
+    # Made-up rows: a repeated order id, a missing customer key and two invalid amounts.
     orders = orders_df(spark, [(0, "1", "C1", "100", "10"), (1, "1", None, "-50", "0"), (2, "2", "C2", "abc", "0")])
     customers = customers_df(spark, [(0, "C1"), (1, "C2")], ("source_row", "customer_id"))
     tickets = tickets_df(spark, [(0, "10", "C1", "2020-01-06", "5"), (1, "11", "C2", None, "bad")],

@@ -12,6 +12,7 @@ def _orders(spark, rows):
     return conform(df, ORDERS_SCHEMA)
 
 
+# Made-up order rows in three arrival batches: repeated ids, a padded key, a bad amount, missing ids.
 BATCHES = [
     [(0, "SO-1", "C-1", "100", "A", "2024-01-01"), (1, "SO-2", " C-2", "abc", "B", "2024-01-02"),
      (2, "SO-1", "C-1", "999", "A", "2024-01-03"), (3, None, "C-3", "5", None, "bad")],
