@@ -15,6 +15,9 @@ from custlens.operators import approximate, cleaning, dashboard, quality, report
 from custlens.operators.profiles import customer_profiles as build_profiles
 from custlens.operators.profiles import order_summary as build_order_summary
 from custlens.operators.profiles import ticket_summary as build_ticket_summary
+from custlens.operators.profiles import (
+    attach_metrics, customer_parts_from_pairs, finish_order_summary, order_parts_by_customer_category,
+)
 from custlens.operators.dashboard import Selection
 from custlens.operators.schemas import PROFILE_SCHEMA, QUALITY_REPORT_SCHEMA, RESULT_SCHEMAS
 from custlens.plans.batch import read_parquet_exports, run_batch
@@ -118,10 +121,12 @@ def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_outputs(spark: SparkSession, folder: str) -> DataFrame:
     """kpi_summary, region_revenue and category_revenue stacked in one long table."""
     e = exports(spark, folder)
-    orders = cleaning.deduplicated_orders(e.orders)
-    profiles = build_profiles(cleaning.clean_customers(e.customers), orders, cleaning.clean_tickets(e.tickets))
+    pairs = order_parts_by_customer_category(cleaning.deduplicated_orders(e.orders))
+    order_sum = finish_order_summary(customer_parts_from_pairs(pairs))
+    profiles = attach_metrics(cleaning.clean_customers(e.customers), order_sum,
+                              build_ticket_summary(cleaning.clean_tickets(e.tickets)))
     return reports.dashboard_outputs(reports.kpi_summary(profiles), reports.region_revenue(profiles),
-                                     reports.category_revenue(orders))
+                                     reports.category_revenue_from_pairs(pairs))
 
 
 def value_tier_counts(spark: SparkSession, folder: str) -> DataFrame:

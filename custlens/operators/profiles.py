@@ -39,6 +39,30 @@ def order_revenue_parts(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_parts_by_customer_category(orders: DataFrame) -> DataFrame:
+    """Additive order parts per (customer key, category), null keys and null categories included.
+
+    One aggregation serves both the per-customer summary and the per-category revenue, so a job
+    that needs both shuffles the deduplicated orders once and keeps only this small table.
+    """
+    return orders.groupBy("customer_id", "product_category").agg(
+        F.count("order_id").alias("order_count"),
+        F.sum("net_revenue").alias("revenue_sum"),
+        F.count("net_revenue").alias("revenue_n"),
+        F.max("order_date").alias("last_order_date"),
+    )
+
+
+def customer_parts_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Per non-null customer key: the order parts rolled up over categories."""
+    return (
+        pairs.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.sum("order_count").alias("order_count"), F.sum("revenue_sum").alias("revenue_sum"),
+             F.sum("revenue_n").alias("revenue_n"), F.max("last_order_date").alias("last_order_date"))
+    )
+
+
 def finish_order_summary(parts: DataFrame) -> DataFrame:
     """Turn additive order parts into the published order summary (mean null when no revenue)."""
     total = F.col("revenue_sum").cast("double")

@@ -69,6 +69,16 @@ def category_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
+def category_revenue_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Category revenue rolled up from per (customer key, category) order parts."""
+    return (
+        pairs.where(F.col("product_category").isNotNull())
+        .groupBy("product_category")
+        .agg(F.coalesce(F.sum("revenue_sum").cast("double"), F.lit(0.0)).alias("total_net_revenue"),
+             F.sum("order_count").cast("bigint").alias("orders"))
+    )
+
+
 def dashboard_outputs(kpi: DataFrame, region: DataFrame, category: DataFrame) -> DataFrame:
     """The three dashboard tables stacked as (output, name, value, count)."""
     return (

@@ -2,8 +2,8 @@
 
 Order of work: the data-quality report is computed from the raw input and published before any
 cleaned table is used; then profiles are published, read back from their written version (which
-cuts the lineage) and summarised; category revenue comes from the deduplicated orders, which are
-persisted because both the profiles and the category summary read them.
+cuts the lineage) and summarised. Deduplicated orders are aggregated once per (customer key,
+category); that small table feeds both the customer summary and the category revenue.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from custlens.operators.cleaning import clean_customers, clean_tickets, deduplicated_orders
-from custlens.operators.profiles import customer_profiles
+from custlens.operators.profiles import (
+    attach_metrics, customer_parts_from_pairs, finish_order_summary, order_parts_by_customer_category, ticket_summary,
+)
 from custlens.operators.quality import data_quality_report
-from custlens.operators.reports import category_revenue, kpi_summary, region_revenue
+from custlens.operators.reports import category_revenue_from_pairs, kpi_summary, region_revenue
 from custlens.operators.schemas import PROFILE_SCHEMA
 from custlens.sources.exports import (
     CUSTOMERS_TABLE, DATASET_OF_TABLE, ORDERS_TABLE, SCHEMA_OF_TABLE, TICKETS_TABLE, Exports, spread,
@@ -53,14 +55,17 @@ def run_batch(spark: SparkSession, exports: Exports, output_root: str) -> BatchR
     report = data_quality_report(exports.customers, exports.orders, exports.tickets)
     folders["data_quality_report"] = publish(report, output_root, "data_quality_report")
 
-    orders = deduplicated_orders(exports.orders).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = order_parts_by_customer_category(deduplicated_orders(exports.orders))
+    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        profiles = customer_profiles(clean_customers(exports.customers), orders, clean_tickets(exports.tickets))
+        order_sum = finish_order_summary(customer_parts_from_pairs(pairs))
+        profiles = attach_metrics(clean_customers(exports.customers), order_sum,
+                                  ticket_summary(clean_tickets(exports.tickets)))
         folders["customer_profiles"] = publish(profiles, output_root, "customer_profiles")
         published = read_published(spark, output_root, "customer_profiles", PROFILE_SCHEMA)
         folders["kpi_summary"] = publish(kpi_summary(published), output_root, "kpi_summary")
         folders["region_revenue"] = publish(region_revenue(published), output_root, "region_revenue")
-        folders["category_revenue"] = publish(category_revenue(orders), output_root, "category_revenue")
+        folders["category_revenue"] = publish(category_revenue_from_pairs(pairs), output_root, "category_revenue")
     finally:
-        orders.unpersist()
+        pairs.unpersist()
     return BatchResult(published, folders)
