@@ -9,15 +9,22 @@ which makes the operator restart safe.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from custlens.functions.text import MISSING_TOKENS, null_if_missing
 
+# Ship this module's functions to the Python workers by value, so executors need not have the
+# package installed to decode or deduplicate.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Missing keys are grouped under this value; it is itself a missing token, so no real key equals it.
 MISSING_KEY_GROUP = ""
 
