@@ -108,11 +108,12 @@ def round_tables(spark: SparkSession, root: str, new_customers: DataFrame, new_o
                 .unionByName(added_customers.select("customer_id"))
                 .where(F.col("customer_id").isNotNull()).distinct())
     columns = state["profiles"].columns
-    untouched = state["profiles"].join(affected, "customer_id", "left_anti")
     recompute = (customers.join(affected, "customer_id", "left_semi")
                  .unionByName(added_customers.where(F.col("customer_id").isNull())))
     recomputed = _profiles(recompute, order_parts.join(affected, "customer_id", "left_semi"),
                            ticket_parts.join(affected, "customer_id", "left_semi"))
+    # Merge by source_row: a recomputed row replaces the stored row with the same source_row.
+    untouched = state["profiles"].join(recomputed.select("source_row"), "source_row", "left_anti")
     return {
         "kept_orders": state["kept_orders"].unionByName(fresh.select("order_key")),
         "order_parts": order_parts,
