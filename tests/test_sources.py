@@ -4,7 +4,6 @@ import io
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from custlens.operators.schemas import PROFILE_SCHEMA
 from custlens.sources.delimited import read_delimited, read_text_export, write_delimited
@@ -102,4 +101,3 @@ def test_batch_run_names_a_missing_export(spark, tmp_path):
     from custlens.plans.batch import read_parquet_exports
     with pytest.raises(FileNotFoundError, match="customers"):
         read_parquet_exports(spark, str(tmp_path))
-    assert F is not None
