@@ -21,13 +21,20 @@ def exact_sum(c: str | Column) -> Column:
     return F.coalesce(F.sum(c.try_cast(EXACT_SUM_TYPE)).cast("double"), F.lit(0.0))
 
 
+def exact_mean(c: str | Column) -> Column:
+    """Mean of a double column summed through decimals, so it does not depend on partitioning; null when empty."""
+    c = F.col(c) if isinstance(c, str) else c
+    exact = c.try_cast(EXACT_SUM_TYPE)
+    return F.when(F.count(exact) > 0, F.sum(exact).cast("double") / F.count(exact))
+
+
 def kpi_values(profiles: DataFrame, group_by: tuple[str, ...] = ()) -> DataFrame:
     """The four KPIs as columns, overall or per group."""
     aggs = [
         F.count_distinct("customer_id").cast("double").alias("customers"),
         exact_sum("total_net_revenue").alias("total_net_revenue"),
-        F.avg("average_order_value").alias("average_order_value"),
-        F.avg("avg_satisfaction_score").alias("average_satisfaction_score"),
+        exact_mean("average_order_value").alias("average_order_value"),
+        exact_mean("avg_satisfaction_score").alias("average_satisfaction_score"),
     ]
     if group_by:
         return profiles.groupBy(*group_by).agg(*aggs)

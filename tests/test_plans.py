@@ -31,3 +31,11 @@ def test_scans_read_only_needed_columns(spark, sf_small):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "ReadSchema: struct<source_row:bigint,order_id:string,order_amount:string,product_category:string," \
            "discount_pct:string>" in plan
+
+
+@pytest.mark.parametrize("name", ["customer_profiles", "clean_orders", "quarantine_invalid_orders",
+                                  "revenue_reconciliation", "duplicate_order_ids"])
+def test_no_window_without_a_partition_key(spark, sf_small, name):
+    import re
+    plan = _plan(getattr(jobs, name)(spark, sf_small))
+    assert not re.search(r"Window \[[^\n]*\], \[\], \[", plan)
