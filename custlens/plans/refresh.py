@@ -27,7 +27,7 @@ from custlens.sources.storage import new_version
 STATE_TABLES = ("kept_orders", "order_parts", "ticket_parts", "customers", "profiles")
 
 
-def _ticket_parts(tickets: DataFrame) -> DataFrame:
+def ticket_parts(tickets: DataFrame) -> DataFrame:
     return (
         tickets.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -37,7 +37,7 @@ def _ticket_parts(tickets: DataFrame) -> DataFrame:
     )
 
 
-def _finish_tickets(parts: DataFrame) -> DataFrame:
+def finish_ticket_parts(parts: DataFrame) -> DataFrame:
     return parts.select(
         "customer_id", F.col("ticket_count").cast("bigint").alias("ticket_count"),
         F.when(F.col("days_n") > 0, F.col("days_sum") / F.col("days_n")).alias("avg_resolution_days"),
@@ -50,13 +50,13 @@ def _add_order_parts(old: DataFrame, delta: DataFrame) -> DataFrame:
         F.sum("revenue_n").alias("revenue_n"), F.max("last_order_date").alias("last_order_date"))
 
 
-def _add_ticket_parts(old: DataFrame, delta: DataFrame) -> DataFrame:
+def add_ticket_parts(old: DataFrame, delta: DataFrame) -> DataFrame:
     return old.unionByName(delta).groupBy("customer_id").agg(
         *[F.sum(c).alias(c) for c in ("ticket_count", "days_sum", "days_n", "score_sum", "score_n")])
 
 
-def _profiles(customers: DataFrame, order_parts: DataFrame, ticket_parts: DataFrame) -> DataFrame:
-    return attach_metrics(customers, finish_order_summary(order_parts), _finish_tickets(ticket_parts))
+def _profiles(customers: DataFrame, orders: DataFrame, tickets: DataFrame) -> DataFrame:
+    return attach_metrics(customers, finish_order_summary(orders), finish_ticket_parts(tickets))
 
 
 def initial_tables(customers: DataFrame, orders: DataFrame, tickets: DataFrame) -> dict[str, DataFrame]:
@@ -64,14 +64,14 @@ def initial_tables(customers: DataFrame, orders: DataFrame, tickets: DataFrame)
     firsts = first_raw_orders(orders)
     typed = typed_orders(firsts)
     order_parts = order_revenue_parts(typed)
-    ticket_parts = _ticket_parts(clean_tickets(tickets))
+    ticket_sums = ticket_parts(clean_tickets(tickets))
     clean = clean_customers(customers)
     return {
         "kept_orders": firsts.select(null_if_missing("order_id").alias("order_key")),
         "order_parts": order_parts,
-        "ticket_parts": ticket_parts,
+        "ticket_parts": ticket_sums,
         "customers": clean,
-        "profiles": _profiles(clean, order_parts, ticket_parts),
+        "profiles": _profiles(clean, order_parts, ticket_sums),
     }
 
 
@@ -98,10 +98,10 @@ def round_tables(spark: SparkSession, root: str, new_customers: DataFrame, new_o
     fresh = firsts.join(state["kept_orders"],
                         firsts["order_key"].eqNullSafe(state["kept_orders"]["order_key"]), "left_anti")
     delta_orders = order_revenue_parts(typed_orders(fresh.drop("order_key")))
-    delta_tickets = _ticket_parts(clean_tickets(new_tickets))
+    delta_tickets = ticket_parts(clean_tickets(new_tickets))
     added_customers = clean_customers(new_customers)
     order_parts = _add_order_parts(state["order_parts"], delta_orders)
-    ticket_parts = _add_ticket_parts(state["ticket_parts"], delta_tickets)
+    ticket_sums = add_ticket_parts(state["ticket_parts"], delta_tickets)
     customers = state["customers"].unionByName(added_customers)
 
     affected = (delta_orders.select("customer_id").unionByName(delta_tickets.select("customer_id"))
@@ -111,13 +111,13 @@ def round_tables(spark: SparkSession, root: str, new_customers: DataFrame, new_o
     recompute = (customers.join(affected, "customer_id", "left_semi")
                  .unionByName(added_customers.where(F.col("customer_id").isNull())))
     recomputed = _profiles(recompute, order_parts.join(affected, "customer_id", "left_semi"),
-                           ticket_parts.join(affected, "customer_id", "left_semi"))
+                           ticket_sums.join(affected, "customer_id", "left_semi"))
     # Merge by source_row: a recomputed row replaces the stored row with the same source_row.
     untouched = state["profiles"].join(recomputed.select("source_row"), "source_row", "left_anti")
     return {
         "kept_orders": state["kept_orders"].unionByName(fresh.select("order_key")),
         "order_parts": order_parts,
-        "ticket_parts": ticket_parts,
+        "ticket_parts": ticket_sums,
         "customers": customers,
         "profiles": untouched.select(*columns).unionByName(recomputed.select(*columns)),
     }

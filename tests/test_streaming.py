@@ -69,3 +69,31 @@ def test_ticket_stream_counts_every_row(spark, tmp_path):
         q.awaitTermination()
     expected = profiles.ticket_summary(cleaning.clean_tickets(df))
     assert _rows(jobs.read_ticket_summary(spark, str(tmp_path / "out"))) == _rows(expected)
+
+
+def test_at_risk_table_follows_flags_and_ignores_a_replayed_batch(spark, tmp_path):
+    from custlens.sources.exports import CUSTOMERS_SCHEMA
+    from custlens.streaming import at_risk
+
+    # Made-up customers and tickets: C-1 starts unhappy and recovers, C-2 is inactive, C-3 is fine.
+    customers = conform(spark.createDataFrame(
+        [(0, "C-1", "Y"), (1, "C-2", " no "), (2, "C-3", "Y"), (3, None, "N")],
+        "source_row bigint, customer_id string, active_flag string"), CUSTOMERS_SCHEMA)
+    first = conform(spark.createDataFrame(
+        [(0, "T1", "C-1", "2024-01-01", "2024-01-02", "1"), (1, "T2", "C-3", "2024-01-01", "2024-01-02", "5")],
+        "source_row bigint, ticket_id string, customer_id string, created_date string, resolved_date string, "
+        "satisfaction_score string"), TICKETS_SCHEMA)
+    later = conform(spark.createDataFrame(
+        [(2, "T3", "C-1", "2024-02-01", "2024-02-02", "5"), (3, "T4", "C-1", "2024-02-01", "2024-02-02", "5")],
+        "source_row bigint, ticket_id string, customer_id string, created_date string, resolved_date string, "
+        "satisfaction_score string"), TICKETS_SCHEMA)
+    root = str(tmp_path)
+    sink = at_risk.apply_batch(root)
+    sink(at_risk.arrivals(customers, first), 0)
+    assert sorted(r["source_row"] for r in at_risk.read_at_risk(spark, root).collect()) == [0, 1, 3]
+    empty_customers = customers.where("false")
+    sink(at_risk.arrivals(empty_customers, later), 1)
+    sink(at_risk.arrivals(empty_customers, later), 1)
+    assert sorted(r["source_row"] for r in at_risk.read_at_risk(spark, root).collect()) == [1, 3]
+    parts = {r["customer_id"]: r["ticket_count"] for r in at_risk.read_state(spark, root)["ticket_parts"].collect()}
+    assert parts == {"C-1": 3, "C-3": 1}
