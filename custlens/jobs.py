@@ -29,10 +29,12 @@ from custlens.sources.storage import scratch_folder
 
 
 def exports(spark: SparkSession, folder: str) -> Exports:
+    """The three raw exports of ``folder``, read with declared all-text schemas."""
     return read_parquet_exports(spark, folder)
 
 
 def profiles_of(e: Exports) -> DataFrame:
+    """Customer profiles built from raw exports."""
     return build_profiles(cleaning.clean_customers(e.customers), cleaning.deduplicated_orders(e.orders),
                           cleaning.clean_tickets(e.tickets))
 
@@ -80,14 +82,17 @@ def dedupe_orders_keep_first(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed, deduplicated order table (first row per order id, keys trimmed, net revenue added)."""
     return cleaning.clean_orders(exports(spark, folder).orders)
 
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed customer master: title-cased names, parsed signup dates, nothing removed."""
     return cleaning.clean_customers(exports(spark, folder).customers)
 
 
 def clean_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed ticket table with resolution days; every row kept."""
     return cleaning.clean_tickets(exports(spark, folder).tickets)
 
 
@@ -99,22 +104,27 @@ def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer key: order count, revenue total and mean, latest order date."""
     return build_order_summary(cleaning.deduplicated_orders(exports(spark, folder).orders))
 
 
 def ticket_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer key: ticket count, mean resolution days, mean satisfaction score."""
     return build_ticket_summary(cleaning.clean_tickets(exports(spark, folder).tickets))
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The four headline KPIs over all customer profiles."""
     return reports.kpi_summary(customer_profiles(spark, folder))
 
 
 def region_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and profile rows per sales region."""
     return reports.region_revenue(customer_profiles(spark, folder))
 
 
 def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue and order count per product category over deduplicated orders."""
     return reports.category_revenue(cleaning.deduplicated_orders(exports(spark, folder).orders))
 
 
@@ -130,32 +140,39 @@ def dashboard_outputs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def value_tier_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile rows and revenue per value tier."""
     return reports.value_tier_counts(customer_profiles(spark, folder))
 
 
 def region_tier_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile rows, revenue and at-risk rows per region and value tier."""
     return reports.region_tier_counts(customer_profiles(spark, folder))
 
 
 def risk_reason_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """How many profiles meet each risk reason, and how many are flagged."""
     return reports.risk_reason_breakdown(customer_profiles(spark, folder))
 
 
 def region_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The four KPIs per region, unrounded."""
     return reports.region_kpis(customer_profiles(spark, folder))
 
 
 def category_revenue_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per product category from the raw orders of each region's customers."""
     e = exports(spark, folder)
     return dashboard.category_revenue_by_region(e.orders, cleaning.clean_customers(e.customers))
 
 
 def unattributed_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated orders that reach no profile, by cause, with their revenue."""
     e = exports(spark, folder)
     return reports.unattributed_orders(cleaning.deduplicated_orders(e.orders), cleaning.clean_customers(e.customers))
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue totals of the published outputs and the pieces that explain their gaps."""
     e = exports(spark, folder)
     orders = cleaning.deduplicated_orders(e.orders)
     customers = cleaning.clean_customers(e.customers)
@@ -166,25 +183,30 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 # ---- data quality -----------------------------------------------------------------------------
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten pre-cleaning data-quality counts over the raw exports."""
     e = exports(spark, folder)
     return quality.data_quality_report(e.customers, e.orders, e.tickets)
 
 
 def extended_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid dates, quantities and discounts, excluded duplicates and unattributed orders."""
     e = exports(spark, folder)
     return quality.extended_quality_counts(e.customers, e.orders, e.tickets, cleaning.deduplicated_orders(e.orders),
                                            cleaning.clean_customers(e.customers))
 
 
 def duplicate_order_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids on two or more raw rows, with their versions."""
     return quality.duplicate_order_ids(exports(spark, folder).orders)
 
 
 def duplicate_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids on two or more customer records, with their versions and regions."""
     return quality.duplicate_customer_ids(exports(spark, folder).customers)
 
 
 def _write_and_read_back(spark: SparkSession, df: DataFrame, purpose: str, name: str) -> DataFrame:
+    """Publish ``df`` as Parquet under a fresh scratch folder and read it back."""
     root = scratch_folder(spark, purpose)
     folder = publish(df, root, name, fmt="parquet")
     return spark.read.parquet(folder)
@@ -207,14 +229,17 @@ def quarantine_invalid_tickets(spark: SparkSession, folder: str) -> DataFrame:
 # ---- approximate counts -----------------------------------------------------------------------
 
 def approx_customer_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct customer ids (HyperLogLog++)."""
     return approximate.approx_customer_count(exports(spark, folder).customers)
 
 
 def approx_region_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customer ids per region (HyperLogLog++)."""
     return approximate.approx_region_customers(cleaning.clean_customers(exports(spark, folder).customers))
 
 
 def approx_duplicate_order_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact row count and estimated duplicate order rows."""
     return approximate.approx_duplicate_order_ids(exports(spark, folder).orders)
 
 
@@ -222,32 +247,38 @@ def approx_duplicate_order_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_customers(spark: SparkSession, folder: str, regions: Selection = (), tiers: Selection = (),
                      risk_only: bool = False) -> DataFrame:
+    """Profiles narrowed by regions, value tiers and an at-risk switch; empty lists filter nothing."""
     return dashboard.filter_customers(customer_profiles(spark, folder), regions, tiers, risk_only)
 
 
 def segment_industry_filter(spark: SparkSession, folder: str, regions: Selection = (), tiers: Selection = (),
                             risk_only: bool = False, segments: Selection = (),
                             industries: Selection = ()) -> DataFrame:
+    """Profiles narrowed by region, tier, risk, segment and industry."""
     return dashboard.filter_customers(customer_profiles(spark, folder), regions, tiers, risk_only, segments,
                                       industries)
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
+    """The region and value tier choices present in the profiles."""
     return dashboard.filter_options(customer_profiles(spark, folder))
 
 
 def filtered_kpis(spark: SparkSession, folder: str, regions: Selection = (), tiers: Selection = (),
                   risk_only: bool = False) -> DataFrame:
+    """The four KPIs over the filtered profiles, rounded half-even to two places."""
     return dashboard.filtered_kpis(filter_customers(spark, folder, regions, tiers, risk_only))
 
 
 def filtered_region_revenue(spark: SparkSession, folder: str, regions: Selection = (), tiers: Selection = (),
                             risk_only: bool = False) -> DataFrame:
+    """Revenue per region over the filtered profiles."""
     return dashboard.filtered_region_revenue(filter_customers(spark, folder, regions, tiers, risk_only))
 
 
 def orders_of_filtered_customers(spark: SparkSession, folder: str, regions: Selection = (),
                                  tiers: Selection = (), risk_only: bool = False) -> DataFrame:
+    """Raw orders whose untrimmed customer key belongs to a filtered profile."""
     e = exports(spark, folder)
     filtered = dashboard.filter_customers(profiles_of(e), regions, tiers, risk_only)
     return dashboard.orders_of_customers(e.orders, filtered)
@@ -255,6 +286,7 @@ def orders_of_filtered_customers(spark: SparkSession, folder: str, regions: Sele
 
 def filtered_category_revenue(spark: SparkSession, folder: str, regions: Selection = (), tiers: Selection = (),
                               risk_only: bool = False) -> DataFrame:
+    """Revenue per category over the raw orders of the filtered profiles."""
     e = exports(spark, folder)
     filtered = dashboard.filter_customers(profiles_of(e), regions, tiers, risk_only)
     return dashboard.filtered_category_revenue(e.orders, filtered)
@@ -262,10 +294,12 @@ def filtered_category_revenue(spark: SparkSession, folder: str, regions: Selecti
 
 def risk_customer_count(spark: SparkSession, folder: str, regions: Selection = (), tiers: Selection = (),
                         risk_only: bool = False) -> DataFrame:
+    """Number of filtered profile rows flagged at risk."""
     return dashboard.risk_customer_count(filter_customers(spark, folder, regions, tiers, risk_only))
 
 
 def _published_profiles(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
+    """Run the batch job into a fresh scratch folder; returns the folder and the published profiles."""
     root = scratch_folder(spark, "published")
     result = run_batch(spark, exports(spark, folder), root)
     return root, result.profiles
