@@ -101,3 +101,10 @@ def test_batch_run_names_a_missing_export(spark, tmp_path):
     from custlens.plans.batch import read_parquet_exports
     with pytest.raises(FileNotFoundError, match="customers"):
         read_parquet_exports(spark, str(tmp_path))
+
+
+def test_a_header_that_does_not_match_the_schema_fails(spark, tmp_path):
+    df = spark.createDataFrame([(1, "x")], "source_row bigint, b string")
+    write_delimited(df, str(tmp_path / "out"))
+    with pytest.raises(Exception):
+        read_delimited(spark, str(tmp_path / "out"), "source_row bigint, a string").collect()
