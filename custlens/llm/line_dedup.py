@@ -171,7 +171,12 @@ def kept_lines(docs: DataFrame) -> DataFrame:
     first = F.min(F.struct("doc", "hash", "line")).alias("first")
     lines = texts.mapInPandas(each(candidates), kind + ", keys array<long>, places array<int>").groupBy("set", "n")
     near = checkpointed(lines.agg(first, F.any_value("keys").alias("keys"), F.any_value("places").alias("places")))
-    a = near.select("set", "n", "first", "keys", F.explode("places").alias("at")).withColumn("key", F.get("keys", F.col("at")))
+    # Shingles that the very same lines share say the same; one of them is enough.
+    at = F.transform("places", lambda p: F.struct(p.alias("at"), F.get("keys", p).alias("key")))
+    slim = near.select("set", F.inline(at))
+    groups = slim.groupBy("key").agg(F.count("*").alias("c"), F.bit_xor(F.xxhash64("set")).alias("x"), F.min("set").alias("a"), F.max("set").alias("b"))
+    telling = groups.where("a <> b").groupBy("c", "x", "a", "b").agg(F.min("key").alias("key")).select("key")
+    a = slim.join(telling, "key").join(near.drop("places"), "set")
     b = a.select(*[F.col(c).alias(f"{c}2") for c in a.columns])
     similar = F.expr("""key = key2 AND first2 < first AND 5 * n >= 4 * n2 AND 5 * n2 >= 4 * n
         AND 9 * (least(at, at2) + least(n - at, n2 - at2)) >= 4 * (n + n2)
