@@ -143,9 +143,9 @@ def kept_lines(docs: DataFrame) -> DataFrame:
     def prefixes(part: pd.DataFrame) -> pd.DataFrame:
         lines, begin, rows = _line_rows(part, rarity)
         at, size = _prefix(begin, rows["n"].to_numpy("i8"))
-        return pd.DataFrame({"key": lines.key[at].view("i8"), "set": np.repeat(rows["set"].to_numpy(), size)})
+        return pd.DataFrame({"key": lines.key[at].view("i8"), "set": np.repeat(rows["set"].to_numpy().astype("i4"), size)})
 
-    seen = texts.mapInPandas(each(prefixes), "key long, set long").groupBy("key").agg(F.min("set").alias("a"), F.max("set").alias("b"))
+    seen = texts.mapInPandas(each(prefixes), "key long, set int").groupBy("key").agg(F.min("set").alias("a"), F.max("set").alias("b"))
     key, mask = F.col("key"), (1 << FILTER_BITS) - 1
     slots = F.array(key.bitwiseAND(mask), F.shiftrightunsigned(key, 64 - RARITY_BITS - FILTER_BITS).bitwiseAND(mask))
     shared = seen.where("a <> b").select(F.explode(slots).alias("slot"))
@@ -169,14 +169,13 @@ def kept_lines(docs: DataFrame) -> DataFrame:
 
     kind = "doc long, hash long, line int, set long, n int"
     first = F.min(F.struct("doc", "hash", "line")).alias("first")
-    lines = texts.mapInPandas(each(candidates), kind + ", keys array<long>, places array<int>").groupBy("set", "n")
-    near = checkpointed(lines.agg(first, F.any_value("keys").alias("keys"), F.any_value("places").alias("places")))
+    lines = texts.mapInPandas(each(candidates), kind + ", keys array<int>, places array<int>, shared array<long>").groupBy("set", "n")
+    near = checkpointed(lines.agg(first, *[F.any_value(c).alias(c) for c in ("keys", "places", "shared")]))
     # Shingles that the very same lines share say the same; one of them is enough.
-    at = F.transform("places", lambda p: F.struct(p.alias("at"), F.get("keys", p).alias("key")))
-    slim = near.select("set", F.inline(at))
+    slim = near.select("set", F.inline(F.arrays_zip(F.col("places").alias("at"), F.col("shared").alias("key"))))
     groups = slim.groupBy("key").agg(F.count("*").alias("c"), F.bit_xor(F.xxhash64("set")).alias("x"), F.min("set").alias("a"), F.max("set").alias("b"))
     telling = groups.where("a <> b").groupBy("c", "x", "a", "b").agg(F.min("key").alias("key")).select("key")
-    a = slim.join(telling, "key").join(near.drop("places"), "set")
+    a = slim.join(telling, "key").join(near.drop("places", "shared"), "set")
     b = a.select(*[F.col(c).alias(f"{c}2") for c in a.columns])
     similar = F.expr("""key = key2 AND first2 < first AND 5 * n >= 4 * n2 AND 5 * n2 >= 4 * n
         AND 9 * (least(at, at2) + least(n - at, n2 - at2)) >= 4 * (n + n2)
