@@ -161,11 +161,14 @@ def kept_lines(docs: DataFrame) -> DataFrame:
         owner = np.repeat(np.arange(len(rows)), size)[may]
         place = at[may] - begin[owner]
         some, first = np.unique(owner, return_index=True)
-        values = lines.key.view("i8")
-        found = rows.iloc[some]
-        keys = [values[begin[i] : begin[i] + n] for i, n in zip(some, found["n"], strict=True)]
-        places = np.split(place.astype("i4"), first[1:]) if keys else []
-        return found.assign(keys=pd.Series(keys, found.index, object), places=pd.Series(places, found.index, object))
+        # Half of a hash is enough to compare two sets.
+        found, values = rows.iloc[some], lines.key.astype("u4").view("i4")
+        columns = {
+            "keys": [values[begin[i] : begin[i] + n] for i, n in zip(some, found["n"], strict=True)],
+            "places": np.split(place.astype("i4"), first[1:])[: len(some)],
+            "shared": np.split(lines.key[at[may]].view("i8"), first[1:])[: len(some)],
+        }
+        return found.assign(**{name: pd.Series(lists, found.index, object) for name, lists in columns.items()})
 
     kind = "doc long, hash long, line int, set long, n int"
     first = F.min(F.struct("doc", "hash", "line")).alias("first")
