@@ -114,13 +114,14 @@ def range_search(unit: np.ndarray, graph: tuple[np.ndarray, np.ndarray], queries
         narrow = best >= np.minimum(best.max(1), least - slack)[:, None]
         q, v = np.nonzero(open_ & narrow)
         done[q, v] = True
-        to = lists[v]
-        new = to >= 0
-        seen = np.zeros(near.shape, bool)
-        seen[np.repeat(q, new.sum(1)), to[new]] = True
+        seen, step = np.zeros(near.shape, bool), 1 + 1_000_000 // lists.shape[1]
+        for at in range(0, len(q), step):
+            to = lists[v[at : at + step]]
+            new = to >= 0
+            seen[np.repeat(q[at : at + step], new.sum(1)), to[new]] = True
         q, v = np.nonzero(seen & (near == -2))
-        for at in range(0, len(q), 100_000):
-            a, b = q[at : at + 100_000], v[at : at + 100_000]
+        for at in range(0, len(q), 50_000):
+            a, b = q[at : at + 50_000], v[at : at + 50_000]
             near[a, b] = np.einsum("ij,ij->i", queries[a], unit[b])
 
 
