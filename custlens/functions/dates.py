@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from custlens.functions import sql_text
 from custlens.functions.text import MISSING_TOKENS, as_column, null_if_missing
 
-ISO_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
-MONTH_FIRST_FORM = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+# \z rather than $, which also matches before a final line break.
+ISO_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
+MONTH_FIRST_FORM = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def _make(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:

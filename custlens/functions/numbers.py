@@ -27,6 +27,17 @@ PERCENT_TYPE = DecimalType(16, 8)
 EXACT_SUM_TYPE = DecimalType(38, 12)
 
 
+def exact_sum(c: str | Column) -> Column:
+    """Sum of a column of doubles as a decimal, the same in any order of rows; null when there are none."""
+    return F.sum((F.col(c) if isinstance(c, str) else c).try_cast(EXACT_SUM_TYPE))
+
+
+def exact_mean(c: str | Column) -> Column:
+    """Mean of a column of doubles, the same in any order of rows; null when there are none."""
+    exact = (F.col(c) if isinstance(c, str) else c).try_cast(EXACT_SUM_TYPE)
+    return F.when(F.count(exact) > 0, F.sum(exact).cast("double") / F.count(exact))
+
+
 def number_text(c: str | Column) -> Column:
     """The trimmed text when it is a plain decimal, else null."""
     if isinstance(c, str):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from custlens.functions.numbers import AMOUNT_TYPE, PERCENT_TYPE, parse_decimal
 from custlens.functions.rules import net_revenue
 from custlens.functions.text import MISSING_TOKENS, null_if_missing
-from custlens.operators.reports import exact_sum, kpi_values, kpis_long
+from custlens.operators.reports import exact_total, kpi_values, kpis_long
 
 Selection = Iterable[str] | DataFrame | None
 
@@ -81,7 +81,7 @@ def filtered_region_revenue(filtered: DataFrame) -> DataFrame:
     return (
         filtered.where(F.col("region").isNotNull())
         .groupBy("region")
-        .agg(exact_sum("total_net_revenue").alias("total_net_revenue"))
+        .agg(exact_total("total_net_revenue").alias("total_net_revenue"))
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custlens.functions.numbers import exact_mean
 from custlens.functions.rules import (
     HIGH_REVENUE, LOW_SATISFACTION, MEDIUM_REVENUE, SLOW_DAYS, risk_flag, value_tier,
 )
@@ -88,7 +89,7 @@ def ticket_summary(tickets: DataFrame) -> DataFrame:
         .agg(
             F.count("ticket_id").alias("ticket_count"),
             F.avg("resolution_days").alias("avg_resolution_days"),
-            F.avg("satisfaction_score").alias("avg_satisfaction_score"),
+            exact_mean("satisfaction_score").alias("avg_satisfaction_score"),
         )
     )
 

@@ -9,30 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custlens.functions.numbers import EXACT_SUM_TYPE
+from custlens.functions.numbers import EXACT_SUM_TYPE, exact_mean, exact_sum
 from custlens.functions.rules import is_inactive, low_satisfaction, slow_resolution
 
 KPI_METRICS = ("customers", "total_net_revenue", "average_order_value", "average_satisfaction_score")
 
 
-def exact_sum(c: str | Column) -> Column:
-    """Sum of a double column through decimals (exact and order independent), 0 when empty."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.sum(c.try_cast(EXACT_SUM_TYPE)).cast("double"), F.lit(0.0))
-
-
-def exact_mean(c: str | Column) -> Column:
-    """Mean of a double column summed through decimals, so it does not depend on partitioning; null when empty."""
-    c = F.col(c) if isinstance(c, str) else c
-    exact = c.try_cast(EXACT_SUM_TYPE)
-    return F.when(F.count(exact) > 0, F.sum(exact).cast("double") / F.count(exact))
+def exact_total(c: str | Column) -> Column:
+    """Sum of a column of doubles, the same in any order of rows; 0 when there are none."""
+    return F.coalesce(exact_sum(c).cast("double"), F.lit(0.0))
 
 
 def kpi_values(profiles: DataFrame, group_by: tuple[str, ...] = ()) -> DataFrame:
     """The four KPIs as columns, overall or per group."""
     aggs = [
         F.count_distinct("customer_id").cast("double").alias("customers"),
-        exact_sum("total_net_revenue").alias("total_net_revenue"),
+        exact_total("total_net_revenue").alias("total_net_revenue"),
         exact_mean("average_order_value").alias("average_order_value"),
         exact_mean("avg_satisfaction_score").alias("average_satisfaction_score"),
     ]
@@ -60,7 +52,7 @@ def region_revenue(profiles: DataFrame) -> DataFrame:
     return (
         profiles.where(F.col("region").isNotNull())
         .groupBy("region")
-        .agg(exact_sum("total_net_revenue").alias("total_net_revenue"), F.count(F.lit(1)).alias("customers"))
+        .agg(exact_total("total_net_revenue").alias("total_net_revenue"), F.count(F.lit(1)).alias("customers"))
     )
 
 
@@ -102,7 +94,7 @@ def dashboard_outputs(kpi: DataFrame, region: DataFrame, category: DataFrame) ->
 def value_tier_counts(profiles: DataFrame) -> DataFrame:
     """Profile rows and revenue per value tier."""
     return profiles.groupBy("value_tier").agg(
-        F.count(F.lit(1)).alias("customers"), exact_sum("total_net_revenue").alias("total_net_revenue")
+        F.count(F.lit(1)).alias("customers"), exact_total("total_net_revenue").alias("total_net_revenue")
     )
 
 
@@ -113,7 +105,7 @@ def region_tier_counts(profiles: DataFrame) -> DataFrame:
         .groupBy("region", "value_tier")
         .agg(
             F.count(F.lit(1)).alias("customers"),
-            exact_sum("total_net_revenue").alias("total_net_revenue"),
+            exact_total("total_net_revenue").alias("total_net_revenue"),
             F.count_if(F.col("risk_flag")).alias("at_risk"),
         )
     )
@@ -179,11 +171,11 @@ def revenue_reconciliation(profiles: DataFrame, orders: DataFrame, customers: Da
     category_total + no_category_total = kpi_total - repeat_customer_total + unattributed_total.
     Each measure is a global aggregate; they are stacked, never joined.
     """
-    exact_total = F.col("total_net_revenue").try_cast(EXACT_SUM_TYPE)
+    revenue = F.col("total_net_revenue").try_cast(EXACT_SUM_TYPE)
     p = profiles.agg(
-        exact_sum("total_net_revenue").alias("kpi_total"),
-        exact_sum(F.when(F.col("region").isNotNull(), F.col("total_net_revenue"))).alias("region_total"),
-        exact_sum(F.when(F.col("region").isNull(), F.col("total_net_revenue"))).alias("no_region_total"),
+        exact_total("total_net_revenue").alias("kpi_total"),
+        exact_total(F.when(F.col("region").isNotNull(), F.col("total_net_revenue"))).alias("region_total"),
+        exact_total(F.when(F.col("region").isNull(), F.col("total_net_revenue"))).alias("no_region_total"),
     )
     o = orders.agg(
         F.coalesce(F.sum(F.when(F.col("product_category").isNotNull(), F.col("net_revenue"))).cast("double"),
@@ -191,11 +183,11 @@ def revenue_reconciliation(profiles: DataFrame, orders: DataFrame, customers: Da
         F.coalesce(F.sum(F.when(F.col("product_category").isNull(), F.col("net_revenue"))).cast("double"),
                    F.lit(0.0)).alias("no_category_total"),
     )
-    u = unattributed_orders(orders, customers).agg(exact_sum("total_net_revenue").alias("unattributed_total"))
+    u = unattributed_orders(orders, customers).agg(exact_total("total_net_revenue").alias("unattributed_total"))
     repeats = (
         profiles.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg((F.sum(exact_total) - F.min_by(exact_total, F.col("source_row"))).alias("extra"))
+        .agg((F.sum(revenue) - F.min_by(revenue, F.col("source_row"))).alias("extra"))
         .agg(F.coalesce(F.sum("extra").cast("double"), F.lit(0.0)).alias("repeat_customer_total"))
     )
     return (

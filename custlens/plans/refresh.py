@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from custlens.operators.cleaning import clean_customers, clean_tickets, first_raw_orders, typed_orders
 from custlens.operators.profiles import attach_metrics, finish_order_summary, order_revenue_parts
+from custlens.functions.numbers import exact_sum
 from custlens.functions.text import null_if_missing
 from custlens.sources.published import publish, read_published
 from custlens.sources.storage import new_version
@@ -33,7 +34,7 @@ def ticket_parts(tickets: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.count("ticket_id").alias("ticket_count"),
              F.sum("resolution_days").alias("days_sum"), F.count("resolution_days").alias("days_n"),
-             F.sum("satisfaction_score").alias("score_sum"), F.count("satisfaction_score").alias("score_n"))
+             exact_sum("satisfaction_score").alias("score_sum"), F.count("satisfaction_score").alias("score_n"))
     )
 
 
@@ -41,7 +42,7 @@ def finish_ticket_parts(parts: DataFrame) -> DataFrame:
     return parts.select(
         "customer_id", F.col("ticket_count").cast("bigint").alias("ticket_count"),
         F.when(F.col("days_n") > 0, F.col("days_sum") / F.col("days_n")).alias("avg_resolution_days"),
-        F.when(F.col("score_n") > 0, F.col("score_sum") / F.col("score_n")).alias("avg_satisfaction_score"))
+        F.when(F.col("score_n") > 0, F.col("score_sum").cast("double") / F.col("score_n")).alias("avg_satisfaction_score"))
 
 
 def _add_order_parts(old: DataFrame, delta: DataFrame) -> DataFrame:

@@ -67,28 +67,20 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a thinly split input at least the session's default parallelism.
+def read_export(spark: SparkSession, folder: str, table: str, partitions: int | None = None) -> DataFrame:
+    """Read one Parquet export ``<folder>/<table>.parquet`` with its declared all-text schema.
 
-    A large export arrives in many splits and is returned unchanged. A small file with a single
-    row group would otherwise push every per-row parse through one task; it is hash-partitioned on
-    ``source_row``, which keeps the placement of every row deterministic if a task is retried.
+    ``partitions`` deals the rows out by ``source_row``, for a file with too few row groups to keep the
+    cluster busy; by default the file's own splits are used and nothing is shuffled.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, "source_row")
-
-
-def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one Parquet export ``<folder>/<table>.parquet`` with its declared all-text schema."""
-    return spread(spark.read.schema(SCHEMA_OF_TABLE[table]).parquet(f"{folder.rstrip('/')}/{table}.parquet"))
+    df = spark.read.schema(SCHEMA_OF_TABLE[table]).parquet(f"{folder.rstrip('/')}/{table}.parquet")
+    return df.repartition(partitions, "source_row") if partitions else df
 
 
-def read_exports(spark: SparkSession, folder: str) -> Exports:
+def read_exports(spark: SparkSession, folder: str, partitions: int | None = None) -> Exports:
     """The three raw exports of one folder."""
     return Exports(
-        customers=read_export(spark, folder, CUSTOMERS_TABLE),
-        orders=read_export(spark, folder, ORDERS_TABLE),
-        tickets=read_export(spark, folder, TICKETS_TABLE),
+        customers=read_export(spark, folder, CUSTOMERS_TABLE, partitions),
+        orders=read_export(spark, folder, ORDERS_TABLE, partitions),
+        tickets=read_export(spark, folder, TICKETS_TABLE, partitions),
     )

@@ -1,10 +1,12 @@
 """Cleaning, deduplication, profiles and summaries on small tables built by the tests."""
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import functions as F
 
 from custlens.operators import cleaning, dashboard, profiles, quality, reports
+from custlens.plans import refresh
 from custlens.sources.exports import CUSTOMERS_SCHEMA, ORDERS_SCHEMA, TICKETS_SCHEMA, conform
 
 
@@ -24,27 +26,28 @@ def tickets_df(spark, rows, columns):
 
 
 def test_quality_counts(spark):
-    # Made-up rows: a repeated order id, a missing customer key and two invalid amounts.
-    orders = orders_df(spark, [(0, "1", "C1", "100", "10"), (1, "1", None, "-50", "0"), (2, "2", "C2", "abc", "0")])
-    customers = customers_df(spark, [(0, "C1"), (1, "C2")], ("source_row", "customer_id"))
-    tickets = tickets_df(spark, [(0, "10", "C1", "2020-01-06", "5"), (1, "11", "C2", None, "bad")],
+    # Made-up rows: SO-7 three times, two orders without a buyer, a refund, a word and a missing amount.
+    orders = orders_df(spark, [
+        (0, "SO-7", "K-4", "12.50", None), (1, "SO-7", "K-4", "12.50", None), (2, "SO-8", "N/A", "-3", "5"),
+        (3, "SO-7", None, "TBD", "5"), (4, "SO-9", "K-5", "0", "5"), (5, "SO-10", "K-5", None, "5"),
+    ])
+    customers = customers_df(spark, [(0, "K-4"), (1, "K-5"), (2, "K-4"), (3, None)], ("source_row", "customer_id"))
+    tickets = tickets_df(spark, [(0, "T-1", "K-4", "pending", "4.5"), (1, "T-2", "K-5", "", "9"), (2, "T-3", "K-5", "2024-03-09", None)],
                          ("source_row", "ticket_id", "customer_id", "resolved_date", "satisfaction_score"))
     report = {(r["dataset"], r["check"]): r["count"]
               for r in quality.data_quality_report(customers, orders, tickets).collect()}
-    assert len(report) == 10
-    assert report[("orders", "duplicate_order_id")] == 1
-    assert report[("orders", "missing_customer_id")] == 1
-    assert report[("orders", "invalid_order_amounts")] == 2
-    assert report[("tickets", "missing_resolved_date")] == 1
-    assert report[("tickets", "invalid_satisfaction_score")] == 1
+    assert report == {
+        ("orders", "total_rows"): 6, ("orders", "duplicate_order_id"): 2, ("orders", "missing_customer_id"): 2,
+        ("orders", "invalid_order_amounts"): 3, ("customers", "total_rows"): 4, ("customers", "duplicate_customer_id"): 1,
+        ("customers", "missing_customer_id"): 1, ("tickets", "total_rows"): 3, ("tickets", "missing_resolved_date"): 1,
+        ("tickets", "invalid_satisfaction_score"): 1,
+    }
 
 
-def test_order_cleaning_keeps_the_first_row(spark):
-    orders = orders_df(spark, [(0, "1", "C1", "100", "10"), (1, "1", "C1", "200", "0"), (2, "2", "C2", "50", "0")])
-    clean = cleaning.clean_orders(orders.repartition(7))
-    rows = {r["order_id"]: r for r in clean.collect()}
-    assert clean.count() == 2
-    assert rows["1"]["net_revenue"] == 90.0 and rows["1"]["source_row"] == 0
+def test_first_row_of_an_order_wins_even_if_a_later_one_looks_better(spark):
+    orders = orders_df(spark, [(9, "SO-3", "K-1", "80", "25"), (4, "SO-3", "K-1", "see invoice", "x"), (6, "SO-5", "K-2", "64", "12.5")])
+    found = {r["source_row"]: (r["order_amount"], r["discount_pct"], r["net_revenue"]) for r in cleaning.clean_orders(orders).collect()}
+    assert found == {4: (None, 0.0, None), 6: (64.0, 12.5, 56.0)}
 
 
 def test_dedupe_is_by_export_order_under_any_partitioning(spark):
@@ -63,20 +66,38 @@ def test_missing_order_ids_form_one_group(spark):
     assert [(r["order_id"], r["source_row"]) for r in clean] == [(None, 3)]
 
 
-def test_customer_cleaning(spark):
-    customers = customers_df(spark, [(0, "c1", "alice smith", "2021-05-01")],
+def test_customer_names_and_signup_dates(spark):
+    customers = customers_df(spark, [(0, " k-9", "  VORNA d'esk", "7/4/2022"), (1, "k-9", None, "2022-02-30")],
                              ("source_row", "customer_id", "customer_name", "signup_date"))
-    row = cleaning.clean_customers(customers).first()
-    assert row["customer_name"] == "Alice Smith"
-    assert row["signup_date"] == dt.datetime(2021, 5, 1)
+    rows = {r["source_row"]: (r["customer_id"], r["customer_name"], r["signup_date"]) for r in cleaning.clean_customers(customers).collect()}
+    assert rows == {0: (" k-9", "  Vorna D'Esk", dt.datetime(2022, 7, 4)), 1: ("k-9", None, None)}
+
+
+def test_resolution_days_are_whole_days_rounded_down(spark):
+    tickets = tickets_df(spark, [
+        (0, "2023-06-10 18:00:00", "2023-06-14 17:59:59"), (1, "2023-06-10T18:00:00", "2023-06-10 17:00:00"), (2, "2023-06-10", "pending"),
+    ], ("source_row", "created_date", "resolved_date"))
+    assert {r["source_row"]: r["resolution_days"] for r in cleaning.clean_tickets(tickets).collect()} == {0: 3, 1: -1, 2: None}
+
+
+def test_text_after_a_date_gives_null(spark):
+    ends = ["", "\n", "\r", "\u2028", "\r\n"]
+    customers = customers_df(spark, [(i, day + end) for i, (day, end) in enumerate((d, e) for d in ("2024-01-01", "5/1/2021") for e in ends)],
+                             ("source_row", "signup_date"))
+    found = cleaning.clean_customers(customers).where("signup_date IS NOT NULL").collect()
+    assert sorted(r["source_row"] for r in found) == [0, 5]
 
 
-def test_ticket_cleaning(spark):
-    tickets = tickets_df(spark, [(0, "1", "2021-01-01", "2021-01-03", "5"), (1, "2", "2021-01-05", None, "bad")],
-                         ("source_row", "ticket_id", "created_date", "resolved_date", "satisfaction_score"))
-    rows = {r["ticket_id"]: r for r in cleaning.clean_tickets(tickets).collect()}
-    assert rows["1"]["resolution_days"] == 2
-    assert rows["2"]["satisfaction_score"] is None
+def test_mean_satisfaction_is_the_same_in_any_order(spark):
+    # These four scores have a mean of exactly 3, which doubles miss when they are added in this order.
+    for scores in itertools.permutations(("2.3", "4.1", "2.0", "3.6")):
+        tickets = tickets_df(spark, [(i, f"T-{i}", "K-1", s) for i, s in enumerate(scores)],
+                             ("source_row", "ticket_id", "customer_id", "satisfaction_score")).coalesce(1)
+        clean = cleaning.clean_tickets(tickets)
+        assert profiles.ticket_summary(clean).first()["avg_satisfaction_score"] == 3.0
+        assert refresh.finish_ticket_parts(refresh.ticket_parts(clean)).first()["avg_satisfaction_score"] == 3.0
+        if scores[0] == "4.1":
+            break
 
 
 def _profiles(spark, customers, orders, tickets):
@@ -84,14 +105,14 @@ def _profiles(spark, customers, orders, tickets):
                                       cleaning.clean_tickets(tickets))
 
 
-def test_tier_and_risk(spark):
-    customers = customers_df(spark, [(0, "A", "True"), (1, "B", "False"), (2, "C", "True")],
+def test_tier_bounds_and_inactive_accounts(spark):
+    customers = customers_df(spark, [(0, "K-1", " No "), (1, "K-2", "0"), (2, "K-3", "Yes"), (3, "K-4", None)],
                              ("source_row", "customer_id", "active_flag"))
-    orders = orders_df(spark, [(0, "1", "A", "15000", None), (1, "2", "B", "500", None), (2, "3", "C", "2000", None)])
+    orders = orders_df(spark, [(0, "a", "K-1", "9999.99", None), (1, "b", "K-2", "10000", None), (2, "c", "K-3", "1000", None),
+                               (3, "d", "K-4", "999.99", None)])
     tickets = tickets_df(spark, [], ("source_row", "ticket_id", "customer_id"))
-    rows = {r["customer_id"]: r for r in _profiles(spark, customers, orders, tickets).collect()}
-    assert {k: v["value_tier"] for k, v in rows.items()} == {"A": "High", "B": "Low", "C": "Medium"}
-    assert {k: v["risk_flag"] for k, v in rows.items()} == {"A": False, "B": True, "C": False}
+    rows = {r["customer_id"]: (r["value_tier"], r["risk_flag"]) for r in _profiles(spark, customers, orders, tickets).collect()}
+    assert rows == {"K-1": ("Medium", True), "K-2": ("High", True), "K-3": ("Medium", False), "K-4": ("Low", False)}
 
 
 def test_profile_edge_cases(spark):

@@ -65,7 +65,7 @@ def test_date_forms(spark, text, expected):
     ("  VORNOß gmbh ", "  Vornoß Gmbh "),
     ("ßtraße", "ßtraße"),
     ("LUMÉUM SYSTEMS", "Luméum Systems"),
-    ("alice smith", "Alice Smith"),
+    ("tolvane quarry", "Tolvane Quarry"),
     ("3rd wave", "3Rd Wave"),
     (None, None),
 ])
