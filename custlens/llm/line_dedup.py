@@ -62,10 +62,10 @@ def shingles(texts: list[str], rarity: np.ndarray | None) -> Lines:
     size = len(word)
     key, whole = np.zeros(size, "u8"), np.ones(size, bool)
     for k in range(WORDS):
-        same = np.zeros(size, bool)
-        same[: size - k] = line[k:] == line[: size - k]
-        near = np.zeros(size, "u8")
-        near[: size - k] = word[k:]
+        left = max(size - k, 0)
+        same, near = np.zeros(size, bool), np.zeros(size, "u8")
+        same[:left] = line[k:] == line[:left]
+        near[:left] = word[k:]
         key = _mixed(key * np.uint64(STEP) + np.where(same, near, 0).astype("u8"))
         whole &= same
     used = whole | np.concatenate([[True], line[1:] != line[:-1]])[:size]
