@@ -111,7 +111,7 @@ def read_page(html: str) -> PageTree:
     while not named and (inner := [p for p in main.parts if isinstance(p, Element) and p.tag not in INLINE and p.tag != "p" and p.chars > 0.6 * main.chars]):
         main = inner[0]
     for element in tree.elements:
-        if any(e is main for e in element.above()):
+        if element is main or element.parent and element.parent.main:
             element.main = True
             # An article's own header holds its title.
             element.aside = element.aside and element.tag != "header"
