@@ -1,9 +1,9 @@
-"""Parsing of numbers typed as text.
+"""Parsing of numbers typed as text, and sums that do not depend on the order of rows.
 
 A number is the text with surrounding Unicode white space removed, read as a plain decimal:
 an optional minus sign, digits, and an optional point followed by digits. Thousands separators,
-words, percent signs, exponents, infinities and missing values give null. Money is parsed into
-decimals so sums are exact and do not depend on how the data is partitioned.
+words, percent signs, exponents, infinities and missing values give null. There is no limit on the
+number of digits.
 """
 
 from __future__ import annotations
@@ -20,46 +20,38 @@ from custlens.functions.text import MISSING_TOKENS, WHITESPACE_CHARS, as_column,
 
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 
-# Amounts keep 8 decimal places and up to 18 integer digits; percentages 8 places and 8 digits.
-AMOUNT_TYPE = DecimalType(26, 8)
-PERCENT_TYPE = DecimalType(16, 8)
-# Scores and per-customer means are summed through this type so the result is order independent.
-EXACT_SUM_TYPE = DecimalType(38, 12)
+# Doubles are summed through this type. Spark widens the sum by ten digits, so it cannot overflow below 10^10 rows.
+EXACT_SUM_TYPE = DecimalType(28, 12)
 
 
 def exact_sum(c: str | Column) -> Column:
-    """Sum of a column of doubles as a decimal, the same in any order of rows; null when there are none."""
-    return F.sum((F.col(c) if isinstance(c, str) else c).try_cast(EXACT_SUM_TYPE))
+    """Sum of a column of doubles, the same in any order of rows; null when there are none.
+
+    Values of 10^16 and more do not fit the exact type and are added as doubles.
+    """
+    value = F.col(c) if isinstance(c, str) else c
+    exact = value.try_cast(EXACT_SUM_TYPE)
+    fitting, beyond = F.sum(exact).cast("double"), F.sum(F.when(exact.isNull(), value))
+    return F.coalesce(fitting + beyond, fitting, beyond)
 
 
 def exact_mean(c: str | Column) -> Column:
     """Mean of a column of doubles, the same in any order of rows; null when there are none."""
-    exact = (F.col(c) if isinstance(c, str) else c).try_cast(EXACT_SUM_TYPE)
-    return F.when(F.count(exact) > 0, F.sum(exact).cast("double") / F.count(exact))
+    return F.when(F.count(c) > 0, exact_sum(c) / F.count(c))
 
 
-def number_text(c: str | Column) -> Column:
-    """The trimmed text when it is a plain decimal, else null."""
+def number_text(c: str | Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
+    """The trimmed text when it is a plain decimal and no missing value, else null."""
+    # No default missing token is a plain decimal, so those need no separate check; a custom token
+    # list that contains a number gets one.
+    if any(re.fullmatch(PLAIN_DECIMAL, t.strip()) for t in tokens):
+        c = null_if_missing(c, tokens)
     if isinstance(c, str):
         return F.expr(sql_text.number_text(sql_text.quote_name(c), WHITESPACE_CHARS, PLAIN_DECIMAL))
     trimmed = trim_whitespace(as_column(c))
     return F.when(trimmed.rlike(PLAIN_DECIMAL), trimmed)
 
 
-def _number_source(c: str | Column, tokens: Iterable[str]) -> str | Column:
-    # No default missing token is a plain decimal, so those need no separate check; a custom token
-    # list that contains a number gets one.
-    if any(re.fullmatch(PLAIN_DECIMAL, t.strip()) for t in tokens):
-        return null_if_missing(c, tokens)
-    return c
-
-
-def parse_decimal(c: str | Column, dtype: DecimalType = AMOUNT_TYPE,
-                  tokens: Iterable[str] = MISSING_TOKENS) -> Column:
-    """Parse a plain decimal exactly; missing values and values too large for ``dtype`` give null."""
-    return number_text(_number_source(c, tokens)).try_cast(dtype)
-
-
 def parse_double(c: str | Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     """Parse a plain decimal as a double; missing values give null."""
-    return number_text(_number_source(c, tokens)).try_cast("double")
+    return number_text(c, tokens).try_cast("double")

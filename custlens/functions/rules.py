@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,8 +22,17 @@ INACTIVE_FLAGS = ("false", "0", "n", "no")
 
 
 def net_revenue(amount: str | Column, discount_pct: str | Column) -> Column:
-    """amount x (100 - discount) / 100 in exact decimal arithmetic; null when amount is null."""
-    return as_column(amount) * (F.lit(100) - as_column(discount_pct)) / F.lit(100)
+    """amount x (100 - discount) / 100 of two plain-decimal texts, as a double; null when the amount is null.
+
+    A null discount counts as 0. The product is exact up to 11 digits before and 9 after the point of the amount, and
+    5 and 8 of the discount; longer numbers are multiplied as doubles.
+    """
+    amount, discount = as_column(amount), F.coalesce(as_column(discount_pct), F.lit("0"))
+    short_amount, short_discount = amount.try_cast("decimal(20,9)"), discount.try_cast("decimal(13,8)")
+    long_amount, long_discount = amount.cast("double"), discount.cast("double")
+    nothing_lost = ((short_amount.cast("double") == long_amount) & (short_discount.cast("double") == long_discount))
+    exact = short_amount * ((F.lit(100) - short_discount) * F.lit(Decimal("0.01")))
+    return F.when(nothing_lost, exact.cast("double")).otherwise(long_amount - long_amount * long_discount / 100)
 
 
 def resolution_days(created: str | Column, resolved: str | Column) -> Column:

@@ -35,7 +35,7 @@ def exports(spark: SparkSession, folder: str) -> Exports:
 
 def profiles_of(e: Exports) -> DataFrame:
     """Customer profiles built from raw exports."""
-    return build_profiles(cleaning.clean_customers(e.customers), cleaning.deduplicated_orders(e.orders),
+    return build_profiles(cleaning.clean_customers(e.customers), cleaning.clean_orders(e.orders),
                           cleaning.clean_tickets(e.tickets))
 
 
@@ -43,9 +43,7 @@ def profiles_of(e: Exports) -> DataFrame:
 
 def coerce_order_numerics(spark: SparkSession, folder: str) -> DataFrame:
     """Amount, discount (0 when absent) and quantity of every raw order as numbers."""
-    n = cleaning.order_numbers(exports(spark, folder).orders)
-    return n.select("source_row", F.col("order_amount").cast("double"), F.col("discount_pct").cast("double"),
-                    "quantity")
+    return cleaning.order_numbers(exports(spark, folder).orders)
 
 
 def parse_source_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,8 +65,7 @@ def trim_order_customer_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_net_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Net revenue of every raw order."""
-    return cleaning.typed_orders(exports(spark, folder).orders).select(
-        "source_row", F.col("net_revenue").cast("double"))
+    return cleaning.typed_orders(exports(spark, folder).orders).select("source_row", "net_revenue")
 
 
 def ticket_resolution_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +102,7 @@ def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer key: order count, revenue total and mean, latest order date."""
-    return build_order_summary(cleaning.deduplicated_orders(exports(spark, folder).orders))
+    return build_order_summary(cleaning.clean_orders(exports(spark, folder).orders))
 
 
 def ticket_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,13 +122,13 @@ def region_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Net revenue and order count per product category over deduplicated orders."""
-    return reports.category_revenue(cleaning.deduplicated_orders(exports(spark, folder).orders))
+    return reports.category_revenue(cleaning.clean_orders(exports(spark, folder).orders))
 
 
 def dashboard_outputs(spark: SparkSession, folder: str) -> DataFrame:
     """kpi_summary, region_revenue and category_revenue stacked in one long table."""
     e = exports(spark, folder)
-    pairs = order_parts_by_customer_category(cleaning.deduplicated_orders(e.orders))
+    pairs = order_parts_by_customer_category(cleaning.clean_orders(e.orders))
     order_sum = finish_order_summary(customer_parts_from_pairs(pairs))
     profiles = attach_metrics(cleaning.clean_customers(e.customers), order_sum,
                               build_ticket_summary(cleaning.clean_tickets(e.tickets)))
@@ -168,13 +165,13 @@ def category_revenue_by_region(spark: SparkSession, folder: str) -> DataFrame:
 def unattributed_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated orders that reach no profile, by cause, with their revenue."""
     e = exports(spark, folder)
-    return reports.unattributed_orders(cleaning.deduplicated_orders(e.orders), cleaning.clean_customers(e.customers))
+    return reports.unattributed_orders(cleaning.clean_orders(e.orders), cleaning.clean_customers(e.customers))
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue totals of the published outputs and the pieces that explain their gaps."""
     e = exports(spark, folder)
-    orders = cleaning.deduplicated_orders(e.orders)
+    orders = cleaning.clean_orders(e.orders)
     customers = cleaning.clean_customers(e.customers)
     profiles = build_profiles(customers, orders, cleaning.clean_tickets(e.tickets))
     return reports.revenue_reconciliation(profiles, orders, customers)
@@ -191,7 +188,7 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def extended_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid dates, quantities and discounts, excluded duplicates and unattributed orders."""
     e = exports(spark, folder)
-    return quality.extended_quality_counts(e.customers, e.orders, e.tickets, cleaning.deduplicated_orders(e.orders),
+    return quality.extended_quality_counts(e.customers, e.orders, e.tickets, cleaning.clean_orders(e.orders),
                                            cleaning.clean_customers(e.customers))
 
 
@@ -384,4 +381,4 @@ def quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
 def customer_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, revenue and tickets per customer key and month, for trend panels."""
     e = exports(spark, folder)
-    return reports.customer_monthly_activity(cleaning.deduplicated_orders(e.orders), cleaning.clean_tickets(e.tickets))
+    return reports.customer_monthly_activity(cleaning.clean_orders(e.orders), cleaning.clean_tickets(e.tickets))

@@ -5,8 +5,7 @@
 * Customers: names are title-cased and signup dates parsed; nothing is trimmed or deduplicated.
 * Tickets: dates and the satisfaction score are parsed and resolution days added; no deduplication.
 
-Missing-value tokens become null everywhere. Money stays decimal inside the library
-(:func:`typed_orders`) so revenue sums are exact; the published clean order table carries doubles.
+Missing-value tokens become null everywhere. Net revenue is worked out in decimals and kept as a double.
 """
 
 from __future__ import annotations
@@ -17,16 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custlens.functions.dates import parse_date
-from custlens.functions.numbers import AMOUNT_TYPE, PERCENT_TYPE, parse_decimal, parse_double
+from custlens.functions.numbers import number_text, parse_double
 from custlens.functions.rules import net_revenue, resolution_days
 from custlens.functions.text import MISSING_TOKENS, null_if_missing, title_case, trim_whitespace
 from custlens.sources.exports import CUSTOMERS_SCHEMA, ORDERS_SCHEMA, TICKETS_SCHEMA, conform
 
-ORDER_OUTPUT_COLUMNS = (
-    "source_row", "order_id", "customer_id", "order_date", "order_amount", "currency", "product_category",
-    "quantity", "discount_pct", "sales_channel", "payment_status", "delivery_status", "sales_rep",
-    "source_system", "net_revenue",
-)
 _ORDER_PASS_THROUGH = ("currency", "product_category", "sales_channel", "payment_status", "delivery_status",
                        "sales_rep", "source_system")
 _TICKET_PASS_THROUGH = ("ticket_id", "customer_id", "severity", "status", "ticket_type", "product_area",
@@ -38,34 +32,34 @@ def order_customer_key(c: str | Column, tokens: Iterable[str] = MISSING_TOKENS)
     return trim_whitespace(null_if_missing(c, tokens))
 
 
+def with_number_texts(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
+    """Raw orders whose amount and discount hold only plain decimals: trimmed text, or null."""
+    return raw.withColumns({c: number_text(c, tokens) for c in ("order_amount", "discount_pct")})
+
+
 def order_numbers(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
-    """Per raw order row: amount and discount as exact decimals (discount defaults to 0), quantity as double."""
+    """Per raw order row: amount, discount (0 by default) and quantity as doubles."""
     return raw.select(
         "source_row",
-        parse_decimal("order_amount", AMOUNT_TYPE, tokens).alias("order_amount"),
-        F.coalesce(parse_decimal("discount_pct", PERCENT_TYPE, tokens),
-                   F.lit(0).cast(PERCENT_TYPE)).alias("discount_pct"),
+        parse_double("order_amount", tokens).alias("order_amount"),
+        F.coalesce(parse_double("discount_pct", tokens), F.lit(0.0)).alias("discount_pct"),
         parse_double("quantity", tokens).alias("quantity"),
     )
 
 
 def typed_orders(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
-    """Every raw order row typed, not yet deduplicated, with decimal money columns."""
-    raw = conform(raw, ORDERS_SCHEMA)
-    amount = parse_decimal("order_amount", AMOUNT_TYPE, tokens)
-    discount = F.coalesce(parse_decimal("discount_pct", PERCENT_TYPE, tokens),
-                          F.lit(0).cast(PERCENT_TYPE))
-    return raw.select(
+    """Every raw order row typed, with its net revenue, not yet deduplicated."""
+    return with_number_texts(conform(raw, ORDERS_SCHEMA), tokens).select(
         "source_row",
         null_if_missing("order_id", tokens).alias("order_id"),
         order_customer_key("customer_id", tokens).alias("customer_id"),
         parse_date("order_date", tokens).alias("order_date"),
-        amount.alias("order_amount"),
+        F.col("order_amount").cast("double").alias("order_amount"),
         *[null_if_missing(c, tokens).alias(c) for c in _ORDER_PASS_THROUGH[:2]],
         parse_double("quantity", tokens).alias("quantity"),
-        discount.alias("discount_pct"),
+        F.coalesce(F.col("discount_pct").cast("double"), F.lit(0.0)).alias("discount_pct"),
         *[null_if_missing(c, tokens).alias(c) for c in _ORDER_PASS_THROUGH[2:]],
-        net_revenue(amount, discount).alias("net_revenue"),
+        net_revenue("order_amount", "discount_pct").alias("net_revenue"),
     )
 
 
@@ -93,8 +87,8 @@ def first_raw_orders(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) ->
     return keep_first(keyed, "_order_key").drop("_order_key")
 
 
-def deduplicated_orders(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
-    """Typed orders, first row per order id, money still decimal.
+def clean_orders(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
+    """Typed orders, the first row of every order id; nothing else is dropped.
 
     Deduplication runs on the raw key first, so only surviving rows are parsed, and parsing runs
     after the shuffle, spread over all shuffle partitions.
@@ -102,21 +96,6 @@ def deduplicated_orders(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS)
     return typed_orders(first_raw_orders(raw, tokens), tokens)
 
 
-def publish_orders(typed: DataFrame) -> DataFrame:
-    """The published clean order layout: money columns as doubles, in published column order."""
-    return typed.select(
-        *[
-            F.col(c).cast("double").alias(c) if c in ("order_amount", "discount_pct", "net_revenue") else F.col(c)
-            for c in ORDER_OUTPUT_COLUMNS
-        ]
-    )
-
-
-def clean_orders(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
-    """Typed, deduplicated order table; nothing but repeated order ids is dropped."""
-    return publish_orders(deduplicated_orders(raw, tokens))
-
-
 def clean_customers(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
     """Typed customer master: title-cased names, parsed signup dates, nothing trimmed or removed."""
     raw = conform(raw, CUSTOMERS_SCHEMA)

@@ -12,9 +12,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlens.functions.numbers import AMOUNT_TYPE, PERCENT_TYPE, parse_decimal
+from custlens.functions.numbers import exact_sum
 from custlens.functions.rules import net_revenue
 from custlens.functions.text import MISSING_TOKENS, null_if_missing
+from custlens.operators.cleaning import with_number_texts
 from custlens.operators.reports import exact_total, kpi_values, kpis_long
 
 Selection = Iterable[str] | DataFrame | None
@@ -97,13 +98,10 @@ def orders_of_customers(raw_orders: DataFrame, filtered: DataFrame) -> DataFrame
 
 def raw_order_revenue(raw_orders: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
     """Per raw order row: its customer key and category as exported, and its exact net revenue."""
-    amount = parse_decimal("order_amount", AMOUNT_TYPE, tokens)
-    discount = F.coalesce(parse_decimal("discount_pct", PERCENT_TYPE, tokens),
-                          F.lit(0).cast(PERCENT_TYPE))
-    return raw_orders.select(
+    return with_number_texts(raw_orders, tokens).select(
         "customer_id",
         null_if_missing("product_category", tokens).alias("product_category"),
-        net_revenue(amount, discount).alias("net_revenue"),
+        net_revenue("order_amount", "discount_pct").alias("net_revenue"),
     )
 
 
@@ -121,7 +119,7 @@ def category_revenue_of_customers(raw_orders: DataFrame, customer_groups: DataFr
         raw_order_revenue(raw_orders, tokens)
         .where(F.col("customer_id").isNotNull() & F.col("product_category").isNotNull())
         .groupBy("customer_id", "product_category")
-        .agg(F.sum("net_revenue").alias("revenue"))
+        .agg(exact_sum("net_revenue").alias("revenue"))
     )
     groups = customer_groups.select("customer_id", *group_columns).where(F.col("customer_id").isNotNull())
     for g in group_columns:
@@ -130,7 +128,7 @@ def category_revenue_of_customers(raw_orders: DataFrame, customer_groups: DataFr
     how = "inner" if group_columns else "left_semi"
     joined = per_key.join(groups, "customer_id", how)
     return joined.groupBy(*group_columns, "product_category").agg(
-        F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("total_net_revenue")
+        exact_total("revenue").alias("total_net_revenue")
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlens.functions.numbers import exact_mean
+from custlens.functions.numbers import exact_mean, exact_sum
 from custlens.functions.rules import (
     HIGH_REVENUE, LOW_SATISFACTION, MEDIUM_REVENUE, SLOW_DAYS, risk_flag, value_tier,
 )
@@ -25,7 +25,7 @@ PROFILE_METRIC_COLUMNS = (
 def order_revenue_parts(orders: DataFrame) -> DataFrame:
     """Per non-null customer key of typed, deduplicated orders: the additive parts of the order metrics.
 
-    ``revenue_sum`` is the exact decimal sum of non-null net revenue and ``revenue_n`` the number
+    ``revenue_sum`` is the sum of non-null net revenue and ``revenue_n`` the number
     of such values; both can be merged across batches by addition.
     """
     return (
@@ -33,7 +33,7 @@ def order_revenue_parts(orders: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             F.count("order_id").alias("order_count"),
-            F.sum("net_revenue").alias("revenue_sum"),
+            exact_sum("net_revenue").alias("revenue_sum"),
             F.count("net_revenue").alias("revenue_n"),
             F.max("order_date").alias("last_order_date"),
         )
@@ -48,7 +48,7 @@ def order_parts_by_customer_category(orders: DataFrame) -> DataFrame:
     """
     return orders.groupBy("customer_id", "product_category").agg(
         F.count("order_id").alias("order_count"),
-        F.sum("net_revenue").alias("revenue_sum"),
+        exact_sum("net_revenue").alias("revenue_sum"),
         F.count("net_revenue").alias("revenue_n"),
         F.max("order_date").alias("last_order_date"),
     )
@@ -59,14 +59,14 @@ def customer_parts_from_pairs(pairs: DataFrame) -> DataFrame:
     return (
         pairs.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(F.sum("order_count").alias("order_count"), F.sum("revenue_sum").alias("revenue_sum"),
+        .agg(F.sum("order_count").alias("order_count"), exact_sum("revenue_sum").alias("revenue_sum"),
              F.sum("revenue_n").alias("revenue_n"), F.max("last_order_date").alias("last_order_date"))
     )
 
 
 def finish_order_summary(parts: DataFrame) -> DataFrame:
     """Turn additive order parts into the published order summary (mean null when no revenue)."""
-    total = F.col("revenue_sum").cast("double")
+    total = F.col("revenue_sum")
     return parts.select(
         "customer_id",
         F.col("order_count").cast("bigint").alias("order_count"),

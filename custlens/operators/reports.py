@@ -1,7 +1,6 @@
 """Summaries over customer profiles and clean orders: KPIs, regional and category revenue, tiers and risk.
 
-Money totals are summed as decimals and converted to double once, so a total does not depend on
-how rows are partitioned. Rows with a null group key form no group.
+Money totals are summed as decimals, so a total does not depend on how rows are partitioned. Rows with a null group key form no group.
 """
 
 from __future__ import annotations
@@ -9,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custlens.functions.numbers import EXACT_SUM_TYPE, exact_mean, exact_sum
+from custlens.functions.numbers import exact_mean, exact_sum
 from custlens.functions.rules import is_inactive, low_satisfaction, slow_resolution
 
 KPI_METRICS = ("customers", "total_net_revenue", "average_order_value", "average_satisfaction_score")
@@ -17,7 +16,7 @@ KPI_METRICS = ("customers", "total_net_revenue", "average_order_value", "average
 
 def exact_total(c: str | Column) -> Column:
     """Sum of a column of doubles, the same in any order of rows; 0 when there are none."""
-    return F.coalesce(exact_sum(c).cast("double"), F.lit(0.0))
+    return F.coalesce(exact_sum(c), F.lit(0.0))
 
 
 def kpi_values(profiles: DataFrame, group_by: tuple[str, ...] = ()) -> DataFrame:
@@ -62,7 +61,7 @@ def category_revenue(orders: DataFrame) -> DataFrame:
         orders.where(F.col("product_category").isNotNull())
         .groupBy("product_category")
         .agg(
-            F.coalesce(F.sum("net_revenue").cast("double"), F.lit(0.0)).alias("total_net_revenue"),
+            exact_total("net_revenue").alias("total_net_revenue"),
             F.count("order_id").alias("orders"),
         )
     )
@@ -73,7 +72,7 @@ def category_revenue_from_pairs(pairs: DataFrame) -> DataFrame:
     return (
         pairs.where(F.col("product_category").isNotNull())
         .groupBy("product_category")
-        .agg(F.coalesce(F.sum("revenue_sum").cast("double"), F.lit(0.0)).alias("total_net_revenue"),
+        .agg(exact_total("revenue_sum").alias("total_net_revenue"),
              F.sum("order_count").cast("bigint").alias("orders"))
     )
 
@@ -141,7 +140,7 @@ def unattributed_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """
     per_key = (
         orders.groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("net_revenue").alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("orders"), exact_sum("net_revenue").alias("revenue"))
     )
     known = known_customer_ids(customers).withColumn("_known", F.lit(True))
     flagged = per_key.join(known, "customer_id", "left").select(
@@ -152,11 +151,11 @@ def unattributed_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     causes = flagged.sparkSession.createDataFrame(
         [("missing_customer_id",), ("unknown_customer",)], "cause string"
     )
-    totals = flagged.groupBy("cause").agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    totals = flagged.groupBy("cause").agg(F.sum("orders").alias("orders"), exact_sum("revenue").alias("revenue"))
     return causes.join(totals, "cause", "left").select(
         "cause",
         F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
-        F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("total_net_revenue"),
+        F.coalesce(F.col("revenue"), F.lit(0.0)).alias("total_net_revenue"),
     )
 
 
@@ -171,24 +170,21 @@ def revenue_reconciliation(profiles: DataFrame, orders: DataFrame, customers: Da
     category_total + no_category_total = kpi_total - repeat_customer_total + unattributed_total.
     Each measure is a global aggregate; they are stacked, never joined.
     """
-    revenue = F.col("total_net_revenue").try_cast(EXACT_SUM_TYPE)
     p = profiles.agg(
         exact_total("total_net_revenue").alias("kpi_total"),
         exact_total(F.when(F.col("region").isNotNull(), F.col("total_net_revenue"))).alias("region_total"),
         exact_total(F.when(F.col("region").isNull(), F.col("total_net_revenue"))).alias("no_region_total"),
     )
     o = orders.agg(
-        F.coalesce(F.sum(F.when(F.col("product_category").isNotNull(), F.col("net_revenue"))).cast("double"),
-                   F.lit(0.0)).alias("category_total"),
-        F.coalesce(F.sum(F.when(F.col("product_category").isNull(), F.col("net_revenue"))).cast("double"),
-                   F.lit(0.0)).alias("no_category_total"),
+        exact_total(F.when(F.col("product_category").isNotNull(), F.col("net_revenue"))).alias("category_total"),
+        exact_total(F.when(F.col("product_category").isNull(), F.col("net_revenue"))).alias("no_category_total"),
     )
     u = unattributed_orders(orders, customers).agg(exact_total("total_net_revenue").alias("unattributed_total"))
     repeats = (
         profiles.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg((F.sum(revenue) - F.min_by(revenue, F.col("source_row"))).alias("extra"))
-        .agg(F.coalesce(F.sum("extra").cast("double"), F.lit(0.0)).alias("repeat_customer_total"))
+        .agg((exact_sum("total_net_revenue") - F.min_by("total_net_revenue", "source_row")).alias("extra"))
+        .agg(exact_total("extra").alias("repeat_customer_total"))
     )
     return (
         _measures(p).unionByName(_measures(o)).unionByName(_measures(u)).unionByName(_measures(repeats))
@@ -204,12 +200,12 @@ def customer_monthly_activity(orders: DataFrame, tickets: DataFrame) -> DataFram
     """
     o = (orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
          .groupBy("customer_id", F.date_trunc("month", "order_date").alias("month"))
-         .agg(F.count("order_id").alias("orders"), F.sum("net_revenue").alias("revenue")))
+         .agg(F.count("order_id").alias("orders"), exact_sum("net_revenue").alias("revenue")))
     t = (tickets.where(F.col("customer_id").isNotNull() & F.col("created_date").isNotNull())
          .groupBy("customer_id", F.date_trunc("month", "created_date").alias("month"))
          .agg(F.count("ticket_id").alias("tickets")))
     return o.join(t, ["customer_id", "month"], "full").select(
         "customer_id", F.col("month").cast("date").alias("month"),
         F.coalesce(F.col("orders"), F.lit(0)).alias("orders"),
-        F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("total_net_revenue"),
+        F.coalesce(F.col("revenue"), F.lit(0.0)).alias("total_net_revenue"),
         F.coalesce(F.col("tickets"), F.lit(0)).alias("tickets"))

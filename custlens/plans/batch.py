@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from custlens.operators.cleaning import clean_customers, clean_tickets, deduplicated_orders
+from custlens.operators.cleaning import clean_customers, clean_tickets, clean_orders
 from custlens.operators.profiles import (
     attach_metrics, customer_parts_from_pairs, finish_order_summary, order_parts_by_customer_category, ticket_summary,
 )
@@ -55,7 +55,7 @@ def run_batch(spark: SparkSession, exports: Exports, output_root: str) -> BatchR
     report = data_quality_report(exports.customers, exports.orders, exports.tickets)
     folders["data_quality_report"] = publish(report, output_root, "data_quality_report")
 
-    pairs = order_parts_by_customer_category(deduplicated_orders(exports.orders))
+    pairs = order_parts_by_customer_category(clean_orders(exports.orders))
     pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         order_sum = finish_order_summary(customer_parts_from_pairs(pairs))

@@ -42,18 +42,19 @@ def finish_ticket_parts(parts: DataFrame) -> DataFrame:
     return parts.select(
         "customer_id", F.col("ticket_count").cast("bigint").alias("ticket_count"),
         F.when(F.col("days_n") > 0, F.col("days_sum") / F.col("days_n")).alias("avg_resolution_days"),
-        F.when(F.col("score_n") > 0, F.col("score_sum").cast("double") / F.col("score_n")).alias("avg_satisfaction_score"))
+        F.when(F.col("score_n") > 0, F.col("score_sum") / F.col("score_n")).alias("avg_satisfaction_score"))
 
 
 def _add_order_parts(old: DataFrame, delta: DataFrame) -> DataFrame:
     return old.unionByName(delta).groupBy("customer_id").agg(
-        F.sum("order_count").alias("order_count"), F.sum("revenue_sum").alias("revenue_sum"),
+        F.sum("order_count").alias("order_count"), exact_sum("revenue_sum").alias("revenue_sum"),
         F.sum("revenue_n").alias("revenue_n"), F.max("last_order_date").alias("last_order_date"))
 
 
 def add_ticket_parts(old: DataFrame, delta: DataFrame) -> DataFrame:
     return old.unionByName(delta).groupBy("customer_id").agg(
-        *[F.sum(c).alias(c) for c in ("ticket_count", "days_sum", "days_n", "score_sum", "score_n")])
+        *[F.sum(c).alias(c) for c in ("ticket_count", "days_sum", "days_n", "score_n")],
+        exact_sum("score_sum").alias("score_sum"))
 
 
 def _profiles(customers: DataFrame, orders: DataFrame, tickets: DataFrame) -> DataFrame:

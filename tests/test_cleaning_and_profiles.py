@@ -101,7 +101,7 @@ def test_mean_satisfaction_is_the_same_in_any_order(spark):
 
 
 def _profiles(spark, customers, orders, tickets):
-    return profiles.customer_profiles(cleaning.clean_customers(customers), cleaning.deduplicated_orders(orders),
+    return profiles.customer_profiles(cleaning.clean_customers(customers), cleaning.clean_orders(orders),
                                       cleaning.clean_tickets(tickets))
 
 

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from custlens.functions.dates import parse_date
-from custlens.functions.numbers import parse_decimal, parse_double
-from custlens.functions.rules import is_inactive, resolution_days, risk_flag, value_tier
+from custlens.functions.numbers import exact_mean, exact_sum, parse_double
+from custlens.functions.rules import is_inactive, net_revenue, resolution_days, risk_flag, value_tier
 from custlens.functions.text import MISSING_TOKENS, is_missing, null_if_missing, title_case, trim_whitespace
 
 
@@ -40,9 +40,27 @@ def test_plain_decimal_numbers(spark, text, expected):
     assert one_column(spark, [text], parse_double) == [expected]
 
 
-def test_decimal_parse_is_exact(spark):
-    got = one_column(spark, ["394.58", "0.1"], parse_decimal)
-    assert [str(v.normalize()) for v in got] == ["394.58", "0.1"]
+@pytest.mark.parametrize("amount, discount, expected", [
+    ("12345678901234567890", None, 12345678901234567890.0),
+    ("0.123456789", "0", 0.123456789),
+    ("0.12345678901234", None, 0.12345678901234),
+    ("100", "123456789", -123456689.0),
+    ("33.333333", "33.3333", 22.222233111111),
+    ("-20", "150", 10.0),
+    (None, "10", None),
+])
+def test_net_revenue_of_any_number_of_digits(spark, amount, discount, expected):
+    df = spark.createDataFrame([(amount, discount)], "a string, d string")
+    assert df.select(net_revenue("a", "d")).first()[0] == expected
+
+
+def test_sums_ignore_row_order_and_keep_large_values(spark):
+    for values in ([2.3, 4.1, 2.0, 3.6], [3.6, 2.0, 2.3, 4.1], [4.1, 3.6, 2.3, 2.0]):
+        df = spark.createDataFrame([(v,) for v in values], "v double").coalesce(1)
+        assert df.agg(exact_mean("v")).first()[0] == 3.0
+    large = spark.createDataFrame([(1e30,), (2.5,), (None,)], "v double")
+    assert large.agg(exact_sum("v"), exact_mean("v")).first()[:] == (1e30, 5e29)
+    assert large.where("v is null").agg(exact_sum("v"), exact_mean("v")).first()[:] == (None, None)
 
 
 @pytest.mark.parametrize("text, expected", [

@@ -49,7 +49,7 @@ def test_order_streams_equal_batch_results_after_restart(spark, tmp_path):
             assert q.exception() is None
     raw = _orders(spark, all_rows)
     assert _rows(spark.read.parquet(table)) == _rows(cleaning.clean_orders(raw))
-    typed = cleaning.deduplicated_orders(raw)
+    typed = cleaning.clean_orders(raw)
     assert _rows(jobs.read_category_revenue(spark, out)) == _rows(reports.category_revenue(typed))
     assert _rows(jobs.read_order_summary(spark, out)) == _rows(profiles.order_summary(typed))
 
