@@ -132,14 +132,12 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, part_chars: int = PART_CH
                 some = batch.slice(at, 500)
                 yield _as_batch(some.column(0), [words.encode(t) for t in some.column(1).to_pylist()])
 
-    cuts = F.ceil(F.col("size") / part_chars)
-    long = docs.where(size > part_chars).select("doc_id", "text", size.alias("size"), F.xxhash64("text").alias("hash"))
-    marks = long.select("*", cuts.cast("int").alias("parts")).select(
-        "doc_id", "hash", "size", "parts", "text", F.explode(F.expr("sequence(0, parts - 1)")).alias("part")
+    # One pass over a text yields all its parts, so its length is never multiplied by their number.
+    parts = (
+        docs.where(size > part_chars)
+        .select("doc_id", F.xxhash64("text").alias("hash"), size.alias("size"), F.posexplode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{part_chars}}}"), F.lit(0))).alias("part", "text"))
+        .repartition("doc_id", "hash", "part")
     )
-    parts = marks.select(
-        "doc_id", "hash", "size", "parts", "part", F.expr(f"substring(text, part * {part_chars} + 1, {part_chars})").alias("text")
-    ).repartition("doc_id", "hash", "part")
 
     def encode_parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = WordEncoder(load_tokenizer(tokenizer_json))
@@ -165,7 +163,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, part_chars: int = PART_CH
         text = " ".join(t for t in [*texts, done[1]] if t)
         return pd.DataFrame({"doc_id": [frame["doc_id"].iloc[0]] * copies, "ids": [joined] * copies, "decoded": [text] * copies})
 
-    columns = "doc_id long, hash long, size int, parts int, part int, head string, ids binary, decoded string, tail string, split boolean"
+    columns = "doc_id long, hash long, size int, part int, head string, ids binary, decoded string, tail string, split boolean"
     joined = parts.mapInPandas(encode_parts, columns).groupBy("doc_id", "hash", "size").applyInPandas(join_parts, schema)
     return short.mapInArrow(encode, schema).unionByName(joined)
 
