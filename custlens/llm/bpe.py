@@ -7,6 +7,7 @@ in parallel, and around each cut a window is encoded again and grown until it me
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from typing import TYPE_CHECKING
 
@@ -20,9 +21,8 @@ if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
 PART_CHARS = 65_536
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 500_000
 AGREE = 4
-SPACES = str.maketrans("\t\n\r", "   ")
 
 
 def load_tokenizer(json_text: str) -> Tokenizer:
@@ -47,23 +47,27 @@ class WordEncoder:
 
     def encode(self, text: str) -> tuple[bytes, str]:
         """The ids as little-endian int32 bytes, and the tokens' text joined by single spaces."""
-        words = [w for w in text.translate(SPACES).split(" ") if w]
+        words = [w for w in _spaced(text).split(" ") if w]
         known = self.known
         new = [w for w in set(words) if w not in known]
         if new:
             if len(known) + len(new) > KNOWN_WORDS:
                 known.clear()
                 new = list(set(words))
-            encoded = [self.ids(w) for w in new]
-            texts = self.tokenizer.decode_batch([x.tolist() for x in encoded], skip_special_tokens=False)
-            known.update((w, (x.tobytes(), t)) for w, x, t in zip(new, encoded, texts, strict=True))
-        found = [known[w] for w in words]
-        return b"".join([x for x, _ in found]), " ".join([t for x, t in found if x])
+            short = [w for w in new if len(w) <= PART_CHARS]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(short, add_special_tokens=False)]
+            for word in new if len(short) < len(new) else ():
+                if len(word) > PART_CHARS:
+                    short.append(word)
+                    found.append(encode_halves(self.tokenizer, word, PART_CHARS)[0].tolist())
+            texts = self.tokenizer.decode_batch(found, skip_special_tokens=False)
+            known.update((w, (array("i", x).tobytes(), t)) for w, x, t in zip(short, found, texts, strict=True))
+        pairs = [known[w] for w in words]
+        return b"".join([x for x, _ in pairs]), " ".join([t for x, t in pairs if x])
 
-    def ids(self, word: str) -> np.ndarray:
-        if len(word) <= PART_CHARS:
-            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<i4")
-        return encode_halves(self.tokenizer, word, PART_CHARS)[0]
+
+def _spaced(text: str) -> str:
+    return text.replace("\t", " ").replace("\n", " ").replace("\r", " ")
 
 
 def spans(tokenizer: Tokenizer, text: str, start: int, end: int) -> np.ndarray:
@@ -170,7 +174,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, part_chars: int = PART_CH
 
 def _inner(words: WordEncoder, text: str) -> tuple[str, bytes, str, str, bool]:
     """The part's open first word, ids and text of the whole words within, open last word, and whether it has white space."""
-    flat = text.translate(SPACES)
+    flat = _spaced(text)
     first, last = flat.find(" "), flat.rfind(" ")
     if first < 0:
         return text, b"", "", "", False
