@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -47,10 +47,32 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, multi_lin
     return spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).schema(schema).csv(path)
 
 
+def _numbered(df: DataFrame) -> DataFrame:
+    """``df`` with ``source_row`` in the order of file names, and of the rows in each file.
+
+    A row is numbered by where its split of the file begins plus its place in the split. Rows take a byte or more, so
+    numbers never meet. Finding the first row of every split reads the files a second time.
+    """
+    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+                       F.monotonically_increasing_id().alias("_id"))
+    # One row per split, so ranking the files stays small.
+    splits = placed.groupBy("_file", "_start").agg(F.min("_id").alias("_first")).withColumn(
+        "_file_no", F.dense_rank().over(Window.orderBy("_file")) - 1)
+    number = F.shiftleft(F.col("_file_no").cast("long"), 40) + F.col("_start") + F.col("_id") - F.col("_first")
+    return placed.join(splits, ["_file", "_start"]).select(number.alias("source_row"), *df.columns)
+
+
 def read_text_export(spark: SparkSession, path: str, schema: StructType,
                      tokens: Iterable[str] = MISSING_TOKENS, multi_line: bool = True) -> DataFrame:
-    """Read a raw export as text; every missing-value token (and an empty field) becomes null."""
-    df = read_delimited(spark, path, schema, multi_line)
+    """Read a raw export as text; every missing-value token (and an empty field) becomes null.
+
+    An export without a ``source_row`` column gets one that follows the order of its rows.
+    """
+    header = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path).columns
+    if "source_row" in schema.names and "source_row" not in header:
+        df = _numbered(read_delimited(spark, path, StructType([f for f in schema if f.name != "source_row"]), multi_line))
+    else:
+        df = read_delimited(spark, path, schema, multi_line)
     return df.select(
         [null_if_missing(f.name, tokens).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
          for f in schema.fields]

@@ -5,6 +5,7 @@ import zipfile
 
 import pytest
 
+from custlens.operators.cleaning import clean_orders
 from custlens.operators.schemas import PROFILE_SCHEMA
 from custlens.sources.delimited import read_delimited, read_text_export, write_delimited
 from custlens.sources.exports import CUSTOMERS_SCHEMA, ORDERS_SCHEMA, conform
@@ -48,12 +49,14 @@ def test_profiles_survive_a_csv_round_trip(spark, sf_small, tmp_path):
     assert back.exceptAll(p).count() == 0 and p.exceptAll(back).count() == 0
 
 
-def _workbook(rows_xml: str, shared: list[str]) -> bytes:
+def _workbook(rows_xml: str, shared: list[str], settings: str = "", styles: str = "") -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
         z.writestr("xl/workbook.xml", '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
                    'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
-                   '<sheets><sheet name="a" sheetId="1" r:id="rId7"/></sheets></workbook>')
+                   + settings + '<sheets><sheet name="a" sheetId="1" r:id="rId7"/></sheets></workbook>')
+        z.writestr("xl/styles.xml", '<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+                   + styles + "</styleSheet>")
         z.writestr("xl/_rels/workbook.xml.rels",
                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
                    '<Relationship Id="rId7" Target="worksheets/first.xml"/></Relationships>')
@@ -70,11 +73,40 @@ def test_workbook_decoding_handles_shared_inline_sparse_and_numbers():
         '<row r="2"><c r="A2"><v>7</v></c><c r="C2" t="inlineStr"><is><t> East</t></is></c></row>'
         '<row r="4"><c r="A4"><v>8.0</v></c><c r="B4" t="b"><v>1</v></c></row>',
         ["source_row", "customer_id", "region"])
-    rows = first_sheet_rows(content)
-    assert rows[0] == ["source_row", "customer_id", "region"]
-    assert rows[1] == ["7", None, " East"]
-    assert rows[2] == []
-    assert rows[3] == ["8", "TRUE"]
+    assert list(first_sheet_rows(content)) == [
+        (1, ["source_row", "customer_id", "region"]), (2, ["7", None, " East"]), (4, ["8", "TRUE"])]
+
+
+@pytest.mark.parametrize("settings, day", [("", "2024-01-01"), ('<workbookPr date1904="1"/>', "2028-01-02")])
+def test_workbook_dates_and_stored_numbers(settings, day):
+    content = _workbook(
+        '<row r="1"><c r="A1" s="1"><v>45292</v></c><c r="B1" s="2"><v>45292.5</v></c><c r="C1" s="0"><v>45292</v></c></row>'
+        '<row r="2"><c><v>7.0000000000000007E-2</v></c><c><v>1.5E+20</v></c><c s="3"><v>-12.50</v></c><c t="str"><v>1E5</v></c></row>',
+        [], settings, '<numFmts><numFmt numFmtId="170" formatCode="yyyy\\-mm\\-dd hh:mm"/><numFmt numFmtId="171" '
+        'formatCode="[Red]0.00&quot; days&quot;"/></numFmts><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/>'
+        '<xf numFmtId="170"/><xf numFmtId="171"/></cellXfs>')
+    assert [cells for _, cells in first_sheet_rows(content)] == [
+        [day, f"{day} 12:00:00", "45292"], ["0.07", "150000000000000000000", "-12.5", "1E5"]]
+
+
+def test_rows_of_text_exports_without_numbers_follow_file_order(spark, tmp_path):
+    # Made-up orders: every id occurs twice, the first time with the smaller amount.
+    folder = tmp_path / "orders.csv"
+    folder.mkdir()
+    names = ",".join(ORDERS_SCHEMA.names[1:])
+    for part in range(2):
+        rows = [f"SO-{i % 150},C-1,2024-01-01,{part * 300 + i},,,,,,,,," for i in range(300)]
+        (folder / f"{part}.csv").write_text("\n".join([names, *rows]) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        df = load_source(spark, str(folder), "none", "billing_orders", multi_line=False)
+        assert df.rdd.getNumPartitions() > 4
+        amounts = [int(r["order_amount"]) for r in df.orderBy("source_row").collect()]
+        kept = {r["order_id"]: r["order_amount"] for r in clean_orders(df).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert amounts == list(range(600))
+    assert kept == {f"SO-{i}": i for i in range(150)}
 
 
 def test_workbook_folder_reads_with_declared_schema(spark, tmp_path):
