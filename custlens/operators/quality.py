@@ -159,8 +159,9 @@ def quarantine_tickets(tickets: DataFrame, customers: DataFrame,
 
 
 def _versions(df: DataFrame, key: str, tokens: Iterable[str]) -> Column:
+    """Distinct contents of a key's rows. Only a 128-bit digest of each row is shuffled, not its columns."""
     others = [null_if_missing(c, tokens).alias(c) for c in df.columns if c not in ("source_row", key)]
-    return F.count_distinct(F.struct(*others))
+    return F.count_distinct(F.unhex(F.md5(F.to_json(F.struct(*others)))))
 
 
 def duplicate_order_ids(orders: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
