@@ -1,14 +1,16 @@
 """Near-duplicate vectors through a robust-pruned neighbour graph.
 
-Vectors are routed to overlapping regions around centroids. In a region, a flat graph is built over smaller
+Vectors are routed to regions around centroids, which overlap so far that no link is cut. In a region, a flat graph is built over smaller
 overlapping shards: each vector keeps few neighbours, chosen so that none of them is much nearer to another one that
 was kept, and the shards' adjacency lists are united. Every vector then searches its home region: greedily from the
-shards' medoids until it stands among its nearest neighbours, then outwards through all that lie within range. A part of the searches
-is repeated by comparing with the whole region; where links were missed, the region is searched more widely.
+shards' medoids, and from one vector of each connected part of the graph, until it stands among its nearest neighbours, then outwards
+through all that lie within range. A part of the searches is repeated by comparing with the whole region; where links were missed,
+the region is searched more widely, and in the end compared as a whole.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +23,7 @@ from custlens.llm.shared import checkpointed
 
 #: Vectors from which centroids are fitted, at most. Every vector is indexed.
 SAMPLE = 20_000
-PER_CENTROID = 40
-OVERLAP = 3
+PER_CENTROID = 120
 REGION = 2_000
 SHARD = 256
 DEGREE = 12
@@ -69,8 +70,22 @@ def robust_prune(near: np.ndarray) -> np.ndarray:
     return kept
 
 
+def smallest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` nodes, the smallest one that the edges between ``a`` and ``b`` connect it with."""
+    roots, before = np.arange(count), None
+    while before is None or (roots != before).any():
+        before = roots.copy()
+        np.minimum.at(roots, a, before[b])
+        np.minimum.at(roots, b, before[a])
+        roots = roots[roots]
+    return roots
+
+
 def build_graph(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Adjacency lists, padded with -1, and the medoids of the shards."""
+    """Adjacency lists, padded with -1, and where searches start: the shards' medoids and a vector of each connected part.
+
+    Vectors of a dense group may have neighbours only among themselves, so medoids alone would not lead to every group.
+    """
     count = -(-len(unit) // (SHARD // 2))
     near = unit @ fit_centroids(unit, count, 3).T
     shards = np.argsort(-near, axis=1)[:, :2] if count > 1 else np.zeros((len(unit), 1), int)
@@ -88,21 +103,21 @@ def build_graph(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                 at, k = np.nonzero(kept >= 0)
                 ends.append(np.column_stack([part[at], part[kept[at, k]]]))
     if not ends:
-        return np.full((len(unit), 1), -1), np.array(medoids)
+        return np.full((len(unit), 1), -1), np.arange(len(unit))
     pairs = np.concatenate(ends)
     pairs = np.unique(np.concatenate([pairs, pairs[:, ::-1]]), axis=0)
     first = np.searchsorted(pairs[:, 0], np.arange(len(unit)))
     place = np.arange(len(pairs)) - first[pairs[:, 0]]
     lists = np.full((len(unit), place.max() + 1), -1)
     lists[pairs[:, 0], place] = pairs[:, 1]
-    return lists, np.array(medoids)
+    return lists, np.union1d(medoids, smallest_connected(*pairs.T, len(unit)))
 
 
 def range_search(unit: np.ndarray, graph: tuple[np.ndarray, np.ndarray], queries: np.ndarray, least: float, beam: int, slack: float) -> np.ndarray:
     """Boolean matrix of (query, vector) with a similarity of at least ``least``, as far as the graph leads there."""
-    lists, medoids = graph
+    lists, starts = graph
     near = np.full((len(queries), len(unit)), -2.0)
-    near[:, medoids] = queries @ unit[medoids].T
+    near[:, starts] = queries @ unit[starts].T
     done = np.zeros(near.shape, bool)
     while True:
         # Expand, for each query, what is open among its nearest few or within the widened range.
@@ -131,22 +146,19 @@ def region_links(ids: np.ndarray, unit: np.ndarray, ask_ids: np.ndarray, ask: np
     graph, audit = build_graph(unit), ask[::AUDIT_EVERY]
     beam, slack = BEAM, 0.02
     truth = (audit @ unit.T >= least).sum()
-    while beam < len(unit) and range_search(unit, graph, audit, least, beam, slack).sum() < RECALL * truth:
+    while (short := range_search(unit, graph, audit, least, beam, slack).sum() < RECALL * truth) and beam < len(unit):
         beam, slack = 2 * beam, 2 * slack
     counts, ends = [], []
     for at in range(0, len(ask), 256):
-        found = range_search(unit, graph, ask[at : at + 256], least, beam, slack) & (ask_ids[at : at + 256, None] != ids)
+        some = ask[at : at + 256]
+        found = some @ unit.T >= least if short else range_search(unit, graph, some, least, beam, slack)
+        found &= ask_ids[at : at + 256, None] != ids
         counts.append(found.sum(1))
         q, v = np.nonzero(found)
         ends.append(np.column_stack([ask_ids[at + q], ids[v]]))
     nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
     a, b = places.reshape(-1, 2).T
-    roots, before = np.arange(len(nodes)), None
-    while before is None or (roots != before).any():
-        before = roots.copy()
-        np.minimum.at(roots, a, before[b])
-        np.minimum.at(roots, b, before[a])
-        roots = roots[roots]
+    roots = smallest_connected(a, b, len(nodes))
     linked = pd.DataFrame({"vec_id": ask_ids, "links": np.concatenate(counts), "root": ask_ids})
     return pd.concat([linked[linked["links"] > 0], pd.DataFrame({"vec_id": nodes, "links": 0, "root": nodes[roots]})])
 
@@ -173,15 +185,20 @@ def link_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     unit = F.transform(value, lambda x: x / F.col("norm")).alias("unit")
     usable = usable.where(F.size("embedding") == typical.width).select("vec_id", F.col("label").cast("string").alias("label"), unit)
     sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
-    centres = {k: fit_centroids(np.stack(g["unit"]), max(1, len(g) // PER_CENTROID // OVERLAP)) for k, g in sample.groupby("label")}
+    centres = {k: fit_centroids(np.stack(g["unit"]), max(1, len(g) // PER_CENTROID)) for k, g in sample.groupby("label")}
+
+    # A vector linked to one of another region is at most this far, as a sine, beyond the plane between both centroids.
+    reach = math.sqrt(1 - max(least, 0.0) ** 2)
 
     def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for label, rows in frame.groupby("label"):
-                near = np.stack(rows["unit"]) @ centres[label].T if label in centres else np.zeros((len(rows), 1))
-                order = np.argsort(-near, axis=1)[:, :OVERLAP]
-                for k in range(order.shape[1]):
-                    yield rows.assign(region=order[:, k], home=k == 0)
+                centre = centres.get(label, np.zeros((1, typical.width)))
+                near = np.stack(rows["unit"]) @ centre.T
+                home = near.argmax(1)
+                apart = np.linalg.norm(centre[:, None] - centre, axis=2)[home]
+                row, region = np.nonzero(near.max(1)[:, None] - near <= reach * apart + 1e-9)
+                yield rows.iloc[row].assign(region=region, home=region == home[row])
 
     routed = usable.mapInPandas(route, "vec_id long, label string, unit array<double>, region int, home boolean")
     sizes = routed.groupBy("label", "region").agg(F.ceil(F.count("*") / REGION).cast("int").alias("parts"))
