@@ -1,8 +1,7 @@
 """Main text of web pages: what the pages of a site repeat around their articles is found and removed.
 
-Every element subtree outside a page's main element is hashed twice, by its whole content and by its place in the
-page's structure. Spark counts both over the pages of a host; subtrees that recur on many of them are the site's
-template.
+Element subtrees are hashed by their content and, where they hold no prose, by their place in the page's structure.
+Spark counts both over the pages of a host; subtrees that recur on pages with different articles are the site's template.
 """
 
 from __future__ import annotations
@@ -16,10 +15,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custlens.llm.shared import checkpointed
 from custlens.llm.url_rules import host_of
 
 MIN_PAGES = 3
-MIN_SHARE = 0.1
+#: So many characters outside links are prose.
+PROSE = 100
 #: Text in these elements is never shown as prose.
 HIDDEN = {"head", "script", "style", "noscript", "template", "iframe", "object", "svg", "math", "canvas", "select", "button", "textarea", "datalist"}
 #: These elements, and elements whose class, id or role has one of the words, say themselves that they are no article text.
@@ -44,7 +45,10 @@ class Element:
     hidden: bool = False
     parts: list = field(default_factory=list)
     chars: int = 0
+    link_chars: int = 0
+    #: Whether it is a main element or around one, and whether it is within one.
     main: bool = False
+    inside: bool = False
 
     def above(self) -> Iterator[Element]:
         at: Element | None = self
@@ -60,6 +64,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.top = self.open = Element("", "", None)
         self.elements = [self.top]
+        self.named = False
         self.feed(html)
         self.close()
 
@@ -72,7 +77,7 @@ class PageTree(HTMLParser):
             self.open.parts.append(" " if tag in INLINE else None)
             return
         name = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        aside = tag in ASIDE or bool(name and ASIDE_WORDS.search(name))
+        aside = tag in ASIDE or tag not in ("html", "body") and bool(name and ASIDE_WORDS.search(name))
         element = Element(tag, name, self.open, aside, tag in HIDDEN or "hidden" in dict(attrs))
         self.open.parts.append(element)
         self.elements.append(element)
@@ -95,51 +100,92 @@ class PageTree(HTMLParser):
 
 
 def read_page(html: str) -> PageTree:
-    """The tree, with text lengths and the main element marked.
+    """The tree, with text lengths and the main elements marked.
 
-    The main element is the ``article`` or ``main`` with the most text; without one, the innermost element that
-    holds most of the text outside links and asides.
+    These are the outermost ``article`` elements, or the longest ``main`` if it holds more text beside articles than in them.
+    Without either, it is the innermost element beside which no prose stands, outside links and asides.
     """
     tree = PageTree(html)
     for element in reversed(tree.elements):
-        own = sum(len(p.strip()) for p in element.parts if isinstance(p, str))
-        element.chars = 0 if element.hidden or element.aside or element.tag == "a" else element.chars + own
+        element.chars += sum(len(p.strip()) for p in element.parts if isinstance(p, str))
+        if element.hidden or element.aside:
+            element.chars = element.link_chars = 0
+        elif element.tag == "a":
+            element.chars, element.link_chars = 0, element.chars + element.link_chars
         if element.parent:
             element.parent.chars += element.chars
-    named = [e for e in tree.elements if e.tag in ("article", "main") and e.chars]
-    main = max(named, key=lambda e: e.chars, default=tree.top)
-    while not named and (inner := [p for p in main.parts if isinstance(p, Element) and p.tag not in INLINE and p.tag != "p" and p.chars > 0.6 * main.chars]):
-        main = inner[0]
+            element.parent.link_chars += element.link_chars
+    named = [e for e in tree.elements if e.tag in ("article", "main") and e.chars and not any(x.hidden for x in e.above())]
+    articles = [e for e in named if e.tag == "article" and not any(x.tag == "article" for x in e.parent.above())]
+    longest = max((e for e in named if e.tag == "main"), key=lambda e: e.chars, default=None)
+    if longest and 2 * sum(e.chars for e in articles) < longest.chars:
+        articles = [longest]
+    tree.named = bool(articles)
+    if not articles:
+        main = tree.top
+        while inner := [p for p in main.parts if isinstance(p, Element) and p.tag not in INLINE and p.tag != "p" and p.chars > max(0.6 * main.chars, main.chars - PROSE)]:
+            main = inner[0]
+        articles = [main]
+    for main in sorted(articles, key=lambda e: -e.chars):
+        # The longest one is shown whatever the elements around it are called; others can be asides.
+        if tree.top.main and any(x.aside for x in main.above()):
+            continue
+        for element in main.above():
+            element.main, element.aside = True, False
+        main.inside = True
     for element in tree.elements:
-        if element is main or element.parent and element.parent.main:
-            element.main = True
+        if element.parent and element.parent.inside:
+            element.inside = True
             # An article's own header holds its title.
             element.aside = element.aside and element.tag != "header"
-    for element in main.above():
-        element.main, element.aside = True, False
     return tree
 
 
-def subtree_hashes(tree: PageTree) -> dict[int, tuple[int, int]]:
-    """For each element outside the main one, by ``id``: hash of its content and of its place in the structure."""
+def subtree_hashes(tree: PageTree, host: str) -> tuple[dict[int, tuple[int, ...]], dict[int, int]]:
+    """Hashes of the elements that can belong to the template of ``host``, by ``id``; and for each hash, one of the article.
+
+    The article's hash tells whether a subtree recurs with different articles or only with copies of one. For subtrees within
+    the article it is that of the longest passage, which changed copies mostly share.
+    """
     from xxhash import xxh64_intdigest
 
-    signed = lambda text: xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
-    place, content, found = {}, {}, {}
+    seed = xxh64_intdigest(host.encode("utf-8", "replace"))
+    signed = lambda text: xxh64_intdigest(text.encode("utf-8", "replace"), seed) - (1 << 63)
+    place, content, found, articles, shown = {}, {}, {}, {}, []
     for element in tree.elements:
-        place[id(element)] = f"{place.get(id(element.parent), '')}/{element.tag}.{element.name}"
-    for element in reversed(tree.elements):
-        if not element.main:
-            inner = "\x1f".join(p if isinstance(p, str) else str(content.get(id(p))) for p in element.parts)
-            content[id(element)] = signed(f"{element.tag}.{element.name}\x1e{inner}")
-            found[id(element)] = (content[id(element)], signed(place[id(element)]))
-    return found
-
-
-def main_text(html: str, template: set[int]) -> str:
+        if not element.hidden and not element.aside and (element.parent is None or id(element.parent) in place):
+            shown.append(element)
+            place[id(element)] = f"{place.get(id(element.parent), '')}/{element.tag}.{element.name}"
+    longest, whole = "", []
+    for element in reversed(shown):
+        if element.main and not element.inside:
+            continue
+        inner = "\x1f".join(p if isinstance(p, str) else str(content.get(id(p))) for p in element.parts)
+        content[id(element)] = signed(f"{element.tag}.{element.name}\x1e{inner}")
+        if element.inside:
+            longest = max(longest, *(p for p in element.parts if isinstance(p, str)), "", key=len)
+        if element.main:
+            whole.append(content[id(element)])
+        elif not element.chars + element.link_chars:
+            continue
+        elif element.inside:
+            continue
+        elif element.tag not in INLINE:
+            bare = element.link_chars > element.chars or tree.named and element.chars < PROSE
+            found[id(element)] = (content[id(element)], signed(place[id(element)])) if bare else (content[id(element)],)
+        elif element.parent.main:
+            found[id(element)] = (content[id(element)],)
+    within, around = signed(longest), signed(str(whole))
+    for element in shown:
+        for h in found.get(id(element), ()):
+            articles[h] = within if element.inside else around
+    return found, articles
+
+
+def main_text(html: str, host: str, template: set[int]) -> str:
     """Blocks of the page in order, without hidden elements, asides and subtrees whose hash is in ``template``."""
     tree = read_page(html)
-    hashes, blocks, block = subtree_hashes(tree), [], []
+    hashes, blocks, block = subtree_hashes(tree, host)[0] if template else {}, [], []
 
     def end_block() -> None:
         if text := " ".join("".join(block).split()):
@@ -163,35 +209,37 @@ def main_text(html: str, template: set[int]) -> str:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` without ``html``, with ``text``: the main text of each page, empty for a null or empty page.
 
-    A subtree belongs to the template if it recurs, by content or by place, on at least ``MIN_PAGES`` pages and a
-    share of ``MIN_SHARE`` of its host's pages. Elements that name themselves as menus, adverts, forms or comments
-    go on any page, since a host with one page shows no recurrence. Pages without a host are treated as one host.
-    A host's template is a short list: at most the elements of a page divided by ``MIN_SHARE``. Existing columns stay,
-    but for ``text``, which is replaced.
+    A subtree belongs to the template if it recurs on at least ``MIN_PAGES`` pages of its host, however many there are, and
+    not only with copies of one article. Its content must recur; a recurring place is enough only for blocks outside the
+    article that hold mostly links or, where the page names its article, no prose. Within an article, everything
+    stays. Elements that name themselves as menus, adverts, forms or comments go on any page, since a host with one page
+    shows no recurrence. Pages without a host are treated as one host. Existing columns stay, but for ``text``, which is
+    replaced.
     """
-    hosted = pages.withColumn("__host", host_of(F.col("url")))
+    hosted = pages.withColumns({"__host": host_of(F.col("url")), "__page": F.xxhash64("url", "html")})
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for host, html in zip(frame["__host"], frame["html"], strict=True):
-                found = subtree_hashes(read_page(html or ""))
-                rows += [(host, h) for h in {0, *(h for pair in found.values() for h in pair)}]
-            yield pd.DataFrame(rows, columns=["__host", "hash"])
-
-    seen = hosted.select("__host", "html").mapInPandas(count, "__host string, hash long").groupBy("__host", "hash").agg(F.count("*").alias("n"))
-    totals = seen.where("hash = 0").select("__host", F.col("n").alias("pages"))
-    often = seen.where(f"hash <> 0 AND n >= {MIN_PAGES}").join(totals, "__host").where(f"n >= {MIN_SHARE} * pages")
-    templates = often.groupBy("__host").agg(F.collect_list("hash").alias("__template"))
+            for page, host, html in zip(frame["__page"], frame["__host"], frame["html"], strict=True):
+                rows += [(page, h, article) for h, article in subtree_hashes(read_page(html or ""), host or "")[1].items()]
+            yield pd.DataFrame(rows, columns=["__page", "hash", "article"], dtype="int64")
+
+    seen = checkpointed(hosted.select("__page", "__host", "html").mapInPandas(find, "__page long, hash long, article long"))
+    counts = seen.groupBy("hash").agg(F.count("*").alias("n"), F.min("article").alias("a1"), F.max("article").alias("a2"))
+    often = counts.where(f"n >= {MIN_PAGES} AND a1 < a2").select("hash")
+    # Each page gets only what it holds itself, so a large host's template never meets in one place.
+    templates = seen.join(often, "hash").groupBy("__page").agg(F.collect_set("hash").alias("__template"))
     kept = [c for c in pages.columns if c not in ("html", "text")]
-    joined = hosted.select("__host", "html", *kept).join(templates, "__host", "left")
+    joined = hosted.select("__page", "__host", "html", *kept).join(templates, "__page", "left")
 
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [main_text(h or "", set() if t is None else set(t)) for h, t in zip(frame["html"], frame["__template"], strict=True)]
+            rows = zip(frame["html"], frame["__host"], frame["__template"], strict=True)
+            found = [main_text(html or "", host or "", set() if t is None else set(t)) for html, host, t in rows]
             yield frame[kept].assign(text=found)
 
     from pyspark.sql.types import StringType, StructType
 
     schema = StructType([joined.schema[c] for c in kept]).add("text", StringType())
-    return joined.select("html", "__template", *kept).mapInPandas(extract, schema)
+    return joined.select("html", "__host", "__template", *kept).mapInPandas(extract, schema)
