@@ -32,6 +32,8 @@ ASIDE_WORDS = re.compile(
 )
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: In an article these elements are its text, even if they recur.
+TEXT = set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot caption figcaption blockquote pre header hgroup summary".split())
 #: An opening block element ends an open paragraph; these also end an open element of their own kind.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -169,7 +171,8 @@ def subtree_hashes(tree: PageTree, host: str) -> tuple[dict[int, tuple[int, ...]
         elif not element.chars + element.link_chars:
             continue
         elif element.inside:
-            continue
+            if element.tag not in INLINE and element.tag not in TEXT:
+                found[id(element)] = (content[id(element)],)
         elif element.tag not in INLINE:
             bare = element.link_chars > element.chars or tree.named and element.chars < PROSE
             found[id(element)] = (content[id(element)], signed(place[id(element)])) if bare else (content[id(element)],)
@@ -211,8 +214,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     A subtree belongs to the template if it recurs on at least ``MIN_PAGES`` pages of its host, however many there are, and
     not only with copies of one article. Its content must recur; a recurring place is enough only for blocks outside the
-    article that hold mostly links or, where the page names its article, no prose. Within an article, everything
-    stays. Elements that name themselves as menus, adverts, forms or comments go on any page, since a host with one page
+    article that hold mostly links or, where the page names its article, no prose. Within an article, paragraphs and the like
+    stay. Elements that name themselves as menus, adverts, forms or comments go on any page, since a host with one page
     shows no recurrence. Pages without a host are treated as one host. Existing columns stay, but for ``text``, which is
     replaced.
     """
