@@ -45,21 +45,46 @@ def address(url: Column) -> Column:
     return F.concat(F.translate(head, UPPER, LOWER), F.substring(bare, F.length(head) + 1, F.length(bare)))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that starts with ``/``, with its ``.`` and ``..`` steps taken."""
+    steps = F.aggregate(
+        F.split(path, "/"),
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done)
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    return F.concat(F.array_join(steps, "/"), F.when(path.rlike(r"/\.\.?$"), "/").otherwise(""))
+
+
+def resolve(url: Column, to: Column) -> Column:
+    """The address that the link target ``to`` means on the page ``url``; null for an empty one or one without a host."""
+    scheme, path = F.regexp_extract(url, r"^[^:/?#]+:", 0), path_of(url)
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, r"^.*/", 0))
+    to_path, to_rest = F.regexp_extract(to, r"^[^?#]*", 0), F.regexp_extract(to, r"[?#].*$", 0)
+    full = (
+        F.when(to_path == "", F.when(path == "", "/").otherwise(path))
+        .when(to.startswith("/"), _without_dots(to_path))
+        .otherwise(_without_dots(F.concat(folder, to_path)))
+    )
+    return (
+        F.when(to == "", None)
+        .when(to.startswith("#"), url)
+        .when(to.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(to.rlike("^[^:]+://"), to))
+        .when(to.startswith("//"), F.concat(scheme, to))
+        .when(host_of(url) != "", F.concat(scheme, F.lit("//"), host_of(url), full, to_rest))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``(a, b)``: each page's address and the one that its canonical link or refresh redirect names.
 
-    Only absolute, ``//host`` and ``/path`` targets count; pages without such a link give no row.
+    Relative targets start from the folder of the page's own address. Pages without such a link give no row.
     """
     canonical = F.regexp_extract(F.regexp_extract("html", CANONICAL, 0), r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(F.regexp_extract("html", REFRESH, 0), r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    scheme = F.regexp_extract("url", r"^[^:/?#]+:", 0)
-    links = pages.select("url", scheme.alias("scheme"), F.explode(F.array(canonical, refresh)).alias("to"))
-    to = F.replace("to", F.lit("&amp;"), F.lit("&"))
-    target = (
-        F.when(to.startswith("//"), F.concat("scheme", to))
-        .when(to.startswith("/"), F.concat("scheme", F.lit("//"), host_of(F.col("url")), to))
-        .when(to.contains("://"), to)
-    )
+    links = pages.select("url", F.explode(F.array(canonical, refresh)).alias("to")).where("to <> ''")
+    target = resolve(F.col("url"), F.replace("to", F.lit("&amp;"), F.lit("&")))
     return links.select(address(F.col("url")).alias("a"), address(target).alias("b")).where("a <> b")
 
 
