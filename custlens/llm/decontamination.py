@@ -1,7 +1,8 @@
 """Benchmark passages in training documents, found by spaced seeds.
 
 A seed compares some of the words in a short window and ignores the others, so it still hits where a few words were
-replaced. Every hit is checked by laying the benchmark passage over the document there and counting equal words.
+replaced. Every hit is checked by laying the benchmark passage over the document there and counting equal words in every
+window around the hit.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from custlens.llm.shared import append_columns
 WORDS = re.compile(r"[^\W_]+")
 #: Word positions that each seed compares.
 SEEDS = ((0, 1, 2, 3, 4), (0, 1, 3, 6, 7), (0, 2, 5, 6, 9))
-SEGMENT = 64
+#: Words that are compared at once; shorter passages are compared whole.
+WINDOW = 64
 OVERLAP = 0.8
 BLOCK_BYTES = 32_000_000
 SLOTS = 20
@@ -41,64 +43,78 @@ def seed_keys(ids: np.ndarray, seed: tuple[int, ...]) -> tuple[np.ndarray, np.nd
 
 
 class Passages:
-    """Benchmark passages, cut into segments of at most ``SEGMENT`` words, and their seeds."""
+    """Benchmark passages, one behind the other, and their seeds."""
 
     def __init__(self, rows: list[Row]):
         self.vocabulary: dict[str, int] = {}
-        self.items, cut = [], []
+        self.items, flat, gap = [], [], [0] * SEEDS[-1][-1]
+        begins, ends = [], []
         for item_id, text in rows:
             words = WORDS.findall((text or "").lower())
             ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words]
-            # The last segment reaches back so that it is as long as the others.
-            for start in sorted({min(k, max(len(ids) - SEGMENT, 0)) for k in range(0, len(ids), SEGMENT)}):
+            if ids:
                 self.items.append(item_id)
-                cut.append(ids[start : start + SEGMENT])
-        self.lengths = np.array([len(c) for c in cut], "i8")
-        self.words = np.zeros((len(cut), SEGMENT), "i4")
-        for row, ids in zip(self.words, cut, strict=True):
-            row[: len(ids)] = ids
-        gap = np.hstack([self.words, np.zeros((len(cut), SEEDS[-1][-1]), "i4")])
+                begins.append(len(flat))
+                flat += ids
+                ends.append(len(flat))
+                flat += gap
+        self.words, self.begins, self.ends = np.array(flat, "i4"), np.array(begins, "i8"), np.array(ends, "i8")
         self.seeds = []
         for seed in SEEDS:
-            at, keys = seed_keys(gap.ravel(), seed)
+            at, keys = seed_keys(self.words, seed)
             order = np.argsort(keys, kind="stable")
             slots = np.zeros(1 << SLOTS, bool)
             slots[keys >> np.uint64(64 - SLOTS)] = True
-            self.seeds.append((keys[order], *np.divmod(at[order], gap.shape[1]), slots))
+            self.seeds.append((keys[order], at[order], slots))
 
     def find(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text, the passages that it holds and the share of their words that are equal."""
-        gap = np.zeros(SEGMENT, "i4")
+        # No window that is compared around a hit in one text reaches the next text.
+        gap = np.zeros(2 * WINDOW, "i4")
         found = [WORDS.findall((t or "").lower()) for t in texts]
         ids = np.concatenate([gap, *(x for w in found for x in (np.fromiter(map(self.vocabulary.get, w, repeat(0)), "i4", len(w)), gap))])
-        ends = np.cumsum([len(w) + SEGMENT for w in found])
-        starts = []
-        for seed, (keys, segments, offsets, slots) in zip(SEEDS, self.seeds, strict=True):
+        ends = np.cumsum([len(w) + len(gap) for w in found])
+        hit_places = []
+        for seed, (keys, places, slots) in zip(SEEDS, self.seeds, strict=True):
             at, mine = seed_keys(ids, seed)
             some = slots[mine >> np.uint64(64 - SLOTS)]
             at, mine = at[some], mine[some]
             first, last = np.searchsorted(keys, mine), np.searchsorted(keys, mine, "right")
             count = last - first
             hit = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-            starts.append(np.column_stack([np.repeat(at, count) - offsets[hit], segments[hit]]))
+            # Hits with the same shift between text and passage, and in the same stretch of the passage, are checked together.
+            place = places[hit]
+            item = np.searchsorted(self.begins, place, "right") - 1
+            stretch = place - (place - self.begins[item]) % WINDOW
+            hit_places.append(np.column_stack([np.repeat(at, count) - place, stretch, item]))
         hits: list[dict[int, float]] = [{} for _ in texts]
-        places = np.unique(np.concatenate(starts), axis=0)
-        for begin in range(0, len(places), 50_000):
-            start, segment = places[begin : begin + 50_000].T
-            over = ids[np.clip(start[:, None] + np.arange(SEGMENT), 0, len(ids) - 1)]
-            share = ((over == self.words[segment]) & (over > 0)).sum(1) / self.lengths[segment]
-            for k in np.flatnonzero(share >= OVERLAP):
-                middle = start[k] + self.lengths[segment[k]] // 2
-                mine, item = hits[int(np.searchsorted(ends, middle - SEGMENT, "right"))], self.items[segment[k]]
-                mine[item] = max(mine.get(item, 0.0), float(share[k]))
+        checks = np.unique(np.concatenate(hit_places), axis=0)
+        for begin in range(0, len(checks), 10_000):
+            shift, stretch, item = checks[begin : begin + 10_000].T
+            # All words of the windows that touch the stretch.
+            place = stretch[:, None] + np.arange(1 - WINDOW, 2 * WINDOW - 1)
+            within = (place >= self.begins[item][:, None]) & (place < self.ends[item][:, None])
+            over = ids[np.clip(place + shift[:, None], 0, len(ids) - 1)]
+            equal = within & (over > 0) & (over == self.words[np.clip(place, 0, len(self.words) - 1)])
+            length = np.minimum(self.ends[item] - self.begins[item], WINDOW)
+            some = np.flatnonzero(equal.sum(1) >= OVERLAP * length)
+            sums = np.pad(equal[some].cumsum(1), ((0, 0), (1, 0)))
+            first = np.arange(2 * WINDOW - 1)
+            share = (np.take_along_axis(sums, first + length[some, None], 1) - sums[:, first]) / length[some, None]
+            best = share.argmax(1)
+            for k, window, x in zip(some, best, share[np.arange(len(some)), best], strict=True):
+                if x >= OVERLAP:
+                    middle = place[k, window] + shift[k] + length[k] // 2
+                    mine, name = hits[int(np.searchsorted(ends, middle - len(gap), "right"))], self.items[item[k]]
+                    mine[name] = max(mine.get(name, 0.0), float(x))
         return [[{"item_id": i, "overlap": x} for i, x in sorted(h.items())] for h in hits]
 
 
 def mark_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> DataFrame:
     """The ``keep`` columns of every row with ``passages``: an array of ``item_id`` and ``overlap``.
 
-    A document holds a passage if ``OVERLAP`` of the words of any of its segments stand in the document in the same order
-    and distance. Case and signs don't count. Passages of fewer words than a seed compares, and null texts, match nothing.
+    A document holds a passage if ``OVERLAP`` of any ``WINDOW`` successive words of it, or of all if it is shorter, stand in the
+    document in the same order and distance. Case and signs don't count. Passages of fewer words than a seed compares, and null texts, match nothing.
 
     The benchmark reaches the tasks in blocks of at most ``BLOCK_BYTES`` of text, chosen by a hash, and each block passes over
     the documents once; documents are never shuffled. ``passages`` in ``docs`` is replaced.

@@ -98,6 +98,13 @@ def test_passages_with_replaced_words_are_found(spark):
     assert decontamination.drop_contaminated(documents(spark, rows), benchmark.limit(0)).count() == len(rows)
 
 
+def test_excerpts_of_long_passages_are_found_wherever_they_start():
+    item, other = [f"w{k}" for k in range(300)], [f"v{k}" for k in range(70)]
+    passages = decontamination.Passages([(1, " ".join(item[:128])), (2, " ".join(item[128:])), (3, " ".join(other))])
+    texts = [" ".join(["before", *part, "after"]) for part in (item[13:115], item[30:82], item[30:81], item[160:215], other[9:65] + item[:5])]
+    assert [[p["item_id"] for p in found] for found in passages.find([*texts, None, ""])] == [[1], [1], [], [2], [3], [], []]
+
+
 def test_long_and_short_texts_encode_like_the_tokenizer(spark, monkeypatch):
     tokenizer = bpe.load_tokenizer(word_tokenizer())
     r = random.Random(3)
