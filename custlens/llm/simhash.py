@@ -8,15 +8,13 @@ to all their labels, so the mask that it stands for leaves them out: the pair ag
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custlens.llm.components import connected_components
-from custlens.llm.shared import checkpointed
+from custlens.llm.shared import append_columns, checkpointed
 
 WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -47,14 +45,9 @@ def fingerprint(text: str, words: int) -> int:
     return int(np.packbits(counts * 2 > total, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int) -> DataFrame:
-    """``(doc_id, fingerprint)`` for every row; a null text counts as empty."""
-
-    def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "fingerprint": [fingerprint(t or "", words) for t in frame["text"]]})
-
-    return docs.select("doc_id", "text").mapInPandas(hashed, "doc_id long, fingerprint long")
+def fingerprints(docs: DataFrame, words: int, key: str = "doc_id") -> DataFrame:
+    """``(key, fingerprint)`` for every row; a null text counts as empty."""
+    return append_columns(docs, [key], "fingerprint long", lambda: lambda texts: [pa.array([fingerprint(t or "", words) for t in texts], pa.int64())])
 
 
 def close(a: str, b: str, radius: int) -> Column:
@@ -84,6 +77,16 @@ def linked_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     return connected_components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
 
 
+def first_of_groups(prints: DataFrame, radius: int, key: str) -> DataFrame:
+    """``(fingerprint, first)``: for every fingerprint, the smallest ``key`` of all that are linked with it."""
+    groups = linked_fingerprints(prints, radius).withColumnRenamed("node", "fingerprint")
+    least = prints.groupBy("fingerprint").agg(F.min(key).alias("least"))
+    group = F.coalesce("component", "fingerprint").alias("component")
+    named = checkpointed(least.join(groups, "fingerprint", "left").select("fingerprint", "least", group))
+    firsts = named.groupBy("component").agg(F.min("least").alias("first"))
+    return named.join(firsts, "component").select("fingerprint", "first")
+
+
 def near_duplicates(docs: DataFrame, words: int, radius: int) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``docs``.
 
@@ -92,18 +95,19 @@ def near_duplicates(docs: DataFrame, words: int, radius: int) -> DataFrame:
     component: theirs is null if no linked row has an id. Repeated rows stay; columns other than id and text are ignored.
     """
     prints = checkpointed(fingerprints(docs, words))
-    groups = linked_fingerprints(prints, radius).withColumnRenamed("node", "fingerprint")
-    least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    group = F.coalesce("component", "fingerprint").alias("component")
-    named = checkpointed(least.join(groups, "fingerprint", "left").select("fingerprint", "least", group))
-    ids = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    return prints.join(named.join(ids, "component").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = first_of_groups(prints, radius, "doc_id").withColumnRenamed("first", "component_id")
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int, radius: int) -> DataFrame:
-    """``docs`` with one document of each group, that with the smallest id.
+    """``docs`` with exactly one row of each group: that with the smallest id, or of several, the smallest hash of its text.
 
-    Rows that share an id share its fate; rows without an id stay.
+    Rows without an id come last. Of rows with the same id and text, any one stays.
     """
-    copies = near_duplicates(docs, words, radius).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("hash"))
+    keyed = docs.withColumn("__key", key)
+    prints = checkpointed(fingerprints(keyed, words, "__key").groupBy("__key", "fingerprint").agg(F.count("*").alias("rows")))
+    ranked = prints.join(first_of_groups(prints, radius, "__key"), "fingerprint")
+    other = checkpointed(ranked.where("__key <> first OR rows > 1").select("__key", (F.col("__key") == F.col("first")).alias("stays")))
+    repeated = keyed.join(other.where("stays").select("__key"), "__key", "left_semi").dropDuplicates(["__key"])
+    return keyed.join(other.select("__key"), "__key", "left_anti").select(docs.columns).union(repeated.select(docs.columns))

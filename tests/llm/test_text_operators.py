@@ -83,6 +83,13 @@ def test_simhash_groups_equal_all_pairs(spark):
     assert {r.doc_id for r in left.collect()} == {r.component_id for r in found} | {None}
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    text, other = " ".join(words(50, 90)), " ".join(words(51, 90))
+    rows = [(1, text), (1, text), (2, text), (None, text), (None, other), (None, other), (None, other + " "), (4, ""), (4, None), (5, "a b"), (5, "c d")]
+    left = [(r.doc_id, (r.text or "").strip()) for r in simhash.drop_near_duplicates(documents(spark, rows).repartition(3), 4, 4).collect()]
+    assert sorted(left, key=str) == sorted([(1, text), (None, other), (4, ""), (5, "a b"), (5, "c d")], key=str)
+
+
 def test_passages_with_replaced_words_are_found(spark):
     items = [(i, " ".join(words(100 + i, 20 + 30 * i))) for i in range(4)] + [(7, None), (8, "too short"), (None, "x")]
     rows = [*ODD]
