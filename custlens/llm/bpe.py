@@ -1,8 +1,8 @@
 """Byte-pair encoding of whole texts, with long texts encoded in parts and joined exactly.
 
 White space always ends a word of this kind of tokenizer, so texts are looked up word by word and only new words
-reach the tokenizer. A text too long for one task is halved until its parts are short enough; the parts are encoded
-in parallel, and around each cut a window is encoded again and grown until it meets both sides.
+reach the tokenizer. Parts of a long text are encoded in parallel and joined at white space. A long run without white space
+is encoded by one task: in halves, and around each cut a window is encoded again and grown until it meets both sides.
 """
 
 from __future__ import annotations
