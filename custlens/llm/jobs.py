@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.llm import bpe, decontamination, language, line_dedup, page_text, quality, sharding, simhash, url_rules, vector_graph
+from custlens.llm import (
+    bpe, decontamination, language, line_dedup, merkle, packing, page_text, phrases, quality, sharding, simhash, url_rules, vector_graph,
+)
 from custlens.llm.shared import held_out, table
 
 URL_RULES = (
@@ -18,12 +20,22 @@ URL_RULES = (
     url_rules.Rule("block", "com", "/de/"),
 )
 SHARDS = 40
+SEQUENCE_TOKENS = 2048
+
+
+def _tokenizer(folder: str | None, name: str) -> str:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
 
 
 def word_tokenizer(folder: str | None = None) -> str:
     """JSON text of the word-level BPE tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        return file.read()
+    return _tokenizer(folder, "word_bpe_49k.json")
+
+
+def byte_tokenizer(folder: str | None = None) -> str:
+    """JSON text of the byte-level BPE tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return _tokenizer(folder, "byte_bpe_50k.json")
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,3 +115,30 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     test = held_out("doc_id", 4, 2)
     found = language.label(docs, language.fit(docs.where(~test)), ["doc_id"])
     return found.select("doc_id", test.alias("held_out"), "lang_pred", "score")
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return phrases.collocations(table(spark, folder, "documents"), support=10, longest=3, absorb_percent=50, most=2000)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document, or piece of a long one, in training sequences of 2,048 tokens."""
+    pieces = packing.token_pieces(table(spark, folder, "documents"), byte_tokenizer(), SEQUENCE_TOKENS)
+    slim = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(slim, SEQUENCE_TOKENS)
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, checked against the root.
+
+    To show that the check works, it sees one document in seven with a wrong ``n_chars``.
+    """
+    docs = table(spark, folder, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    record = lambda n_chars: merkle.record_digest("doc_id", "source", "lang", n_chars, "text")
+    seen = F.when(changed, record(F.col("n_chars").cast("decimal(20,0)") + 1))
+    leaves = docs.select("doc_id", "lang", record("n_chars").alias("leaf"), seen.alias("seen"))
+    found = merkle.manifest(leaves, "doc_id", "lang").withColumn("seen", F.coalesce("seen", "leaf"))
+    checked = found.withColumns({"proof_sha256": merkle.digest(merkle.proof_text("path")), "folded_root": merkle.folded("seen", "path")})
+    return checked.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
