@@ -56,8 +56,13 @@ def numbered(df: DataFrame, order: list[str], folder: str) -> DataFrame:
     return ranked.drop("__range", "__at", "__start")
 
 
+def _parent(digests: Column) -> Column:
+    """Digest, as bytes, of the hex texts of digests that are given as bytes."""
+    return F.unhex(F.sha2(F.lower(F.hex(digests)).cast("binary"), HASH_BITS))
+
+
 def with_siblings(nodes: DataFrame, width: int) -> DataFrame:
-    """Nodes of one level with the digests of their siblings ``before`` and ``after`` them, empty if there are none.
+    """Nodes of one level with ``siblings``: the digests of the other nodes of their run, from left to right.
 
     A sibling's place follows from a node's own: with two nodes a run its last bit is flipped, else the slot
     within the run moves on by 1, 2 and so on, and starts anew at the run's end.
@@ -67,18 +72,29 @@ def with_siblings(nodes: DataFrame, width: int) -> DataFrame:
         sibling = F.col("place").bitwiseXOR(1) if width == 2 else F.col("place") - slot + (slot + step) % width
         others = nodes.select("tree", F.col("place").alias("__sibling"), F.col("digest").alias(f"__{step}"))
         found = found.withColumn("__sibling", sibling).join(others, ["tree", "__sibling"], "left").drop("__sibling")
-    none = F.lit("")
-    after = [F.when(slot + step < width, F.col(f"__{step}")) for step in range(1, width)]
-    before = [F.when(slot + step >= width, F.col(f"__{step}")) for step in range(1, width)]
-    joined = {"before": F.concat(*[F.coalesce(c, none) for c in before]), "after": F.concat(*[F.coalesce(c, none) for c in after])}
-    return found.select("tree", "place", "size", "digest", *[c.alias(name) for name, c in joined.items()])
+    none = F.lit(b"")
+    before = [F.coalesce(F.when(slot + step >= width, F.col(f"__{step}")), none) for step in range(1, width)]
+    after = [F.coalesce(F.when(slot + step < width, F.col(f"__{step}")), none) for step in range(1, width)]
+    return found.select(*nodes.columns, F.concat(*before, *after).alias("siblings"))
+
+
+def _sides(path: str, place: str, width: int) -> Column:
+    """The siblings on each level of a path as hex texts, divided into those before and after the node."""
+
+    def divide(siblings: Column, level: Column) -> Column:
+        slot = F.call_function("div", F.col(place), F.pow(F.lit(width), level).cast("long")) % width
+        text = F.lower(F.hex(siblings))
+        return F.struct(F.substring(text, F.lit(1), 64 * slot).alias("before"), F.substring(text, 64 * slot + 1, F.length(text)).alias("after"))
+
+    return F.transform(path, divide)
 
 
 def grow_trees(leaves: DataFrame, width: int, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Roots ``(tree, digest)`` and paths ``(tree, place, path)`` of trees given by their leaves ``(tree, place, size, digest)``.
+    """Roots ``(tree, digest)`` of trees given by their leaves ``(tree, place, size, digest)``, and the leaves with their ``path``.
 
     Every level is written and read again, so that a lost executor costs one level and plans stay short. A tree that has come
-    down to one node waits for the larger ones. Paths are then handed down from the roots, one join a level.
+    down to one node waits for the larger ones. Paths are then handed down from the roots, one join a level. Digests are
+    kept as bytes; other columns of the leaves stay with them.
     """
     most = leaves.agg(F.max("size")).first()[0] or 0
     nodes, levels = leaves, []
@@ -87,17 +103,17 @@ def grow_trees(leaves: DataFrame, width: int, folder: str) -> tuple[DataFrame, D
         if most <= 1:
             break
         most = -(-most // width)
-        parent = F.when(F.col("size") > 1, digest("digest", "after")).otherwise(F.col("digest")).alias("digest")
+        parent = F.when(F.col("size") > 1, _parent(F.concat("digest", "siblings"))).otherwise(F.col("digest")).alias("digest")
         size = F.ceil(F.col("size") / width).alias("size")
         nodes = levels[-1].where(F.col("place") % width == 0).select("tree", F.expr(f"place div {width}").alias("place"), size, parent)
-    step = F.array(F.struct("before", "after"))
-    above = levels[-1].select("tree", "place", F.filter(step, lambda s: F.lit(False)).alias("path"))
+    roots = levels[-1].select("tree", "digest")
+    below = levels[-1].withColumn("path", F.array().cast("array<binary>"))
     for level in reversed(levels[:-1]):
-        own = level.select("tree", "place", F.expr(f"place div {width}").alias("__parent"), F.when(F.col("size") > 1, step).alias("__own"))
-        up = above.select("tree", F.col("place").alias("__parent"), "path")
-        path = F.when(F.col("__own").isNull(), F.col("path")).otherwise(F.concat("__own", "path"))
-        above = own.join(up, ["tree", "__parent"]).select("tree", "place", path.alias("path"))
-    return levels[-1].select("tree", "digest"), above
+        up = below.select("tree", F.col("place").alias("__parent"), "path")
+        found = level.withColumn("__parent", F.expr(f"place div {width}")).join(up, ["tree", "__parent"])
+        path = F.when(F.col("size") > 1, F.concat(F.array("siblings"), "path")).otherwise(F.col("path"))
+        below = found.select(*[c for c in level.columns if c != "siblings"], path.alias("path"))
+    return roots, below.withColumn("path", _sides("path", "place", width)).drop("siblings")
 
 
 def manifest(leaves: DataFrame, key: str, group: str, width: int = 2) -> DataFrame:
@@ -108,26 +124,25 @@ def manifest(leaves: DataFrame, key: str, group: str, width: int = 2) -> DataFra
     their digests, and the last run may be shorter, until one is left: the ``subroot``. The subroots, in the order of their groups,
     give the ``root`` in the same way. Null groups and keys come first. ``path`` lists the siblings before and after a row's node,
     level by level up to the root; :func:`folded` recomputes the root from them. No rows give no rows. Other columns stay as
-    they are; their names must not begin with two underscores.
+    they are.
     """
     folder = scratch_folder(leaves.sparkSession, "manifest")
-    named = _written(leaves.withColumns({"__group": F.col(group), "__key": F.col(key)}), f"{folder}/leaves")
-    ranked = numbered(named, ["__group", "__key", "leaf"], f"{folder}/ranked")
+    row = F.struct(*[F.col(f"`{c}`") for c in leaves.columns]).alias("row")
+    named = leaves.select(F.col(group).alias("group"), F.col(key).alias("key"), F.unhex("leaf").alias("digest"), row)
+    ranked = numbered(_written(named, f"{folder}/leaves"), ["group", "key", "digest"], f"{folder}/ranked")
     # A group's tree is named by the rank of its first leaf.
-    groups = ranked.groupBy("__group").agg(F.min("__rank").alias("__tree"), F.count("*").alias("__size"))
+    groups = ranked.groupBy("group").agg(F.min("__rank").alias("tree"), F.count("*").alias("size"))
     trees = _written(groups, f"{folder}/groups")
-    same = ranked["__group"].eqNullSafe(trees["__group"])
-    placed = ranked.join(trees, same).drop("__group", "__key").withColumn("__place", F.col("__rank") - F.col("__tree"))
-    rows = _written(placed, f"{folder}/rows")
-    nodes = rows.select(*[F.col(f"__{c}").alias(c) for c in ("tree", "place", "size")], F.col("leaf").alias("digest"))
-    subroots, paths = grow_trees(nodes, width, f"{folder}/trees")
+    placed = ranked.join(trees, ranked["group"].eqNullSafe(trees["group"]))
+    nodes = _written(placed.select("tree", (F.col("__rank") - F.col("tree")).alias("place"), "size", "digest", "row"), f"{folder}/nodes")
+    subroots, rows = grow_trees(nodes, width, f"{folder}/trees")
 
     order = numbered(subroots, ["tree"], f"{folder}/subroots")
-    top = order.select(F.lit(0).cast("long").alias("tree"), F.col("__rank").alias("place"), F.lit(trees.count()).cast("long").alias("size"), "digest")
-    roots, top_paths = grow_trees(top, width, f"{folder}/top")
-    ends = order.select(F.col("tree").alias("__tree"), F.col("digest").alias("subroot"), F.col("__rank").alias("place"), F.lit(0).cast("long").alias("tree"))
-    ends = ends.join(top_paths, ["tree", "place"]).join(roots.withColumnRenamed("digest", "root"), "tree")
-    ends = ends.select("__tree", "subroot", "root", F.col("path").alias("__top"))
-    paths = paths.select(F.col("tree").alias("__tree"), F.col("place").alias("__place"), F.col("path").alias("__path"))
-    found = rows.join(paths, ["__tree", "__place"]).join(ends, "__tree")
-    return found.select(*leaves.columns, "subroot", "root", F.concat("__path", "__top").alias("path"))
+    whole = F.lit(trees.count()).cast("long").alias("size")
+    top = order.select(F.lit(0).cast("long").alias("tree"), F.col("__rank").alias("place"), whole, "digest", F.col("tree").alias("below"))
+    roots, ends = grow_trees(top, width, f"{folder}/top")
+    root = roots.first()
+    hex_ = lambda digest: F.lower(F.hex(digest))
+    ends = ends.select(F.col("below").alias("tree"), hex_("digest").alias("subroot"), F.col("path").alias("top"))
+    found = rows.join(ends, "tree")
+    return found.select("row.*", "subroot", hex_(F.lit(root and bytes(root.digest))).alias("root"), F.concat("path", "top").alias("path"))

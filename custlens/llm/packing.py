@@ -7,17 +7,20 @@ runs, so its plan is small too, and tasks look up every document's place in it.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from custlens.llm.bpe import KNOWN_WORDS, PART_CHARS, encode_halves, load_tokenizer
 from custlens.llm.shared import checkpointed
 
+MARKS = ".,;:!?"
+
 
 class OpenSequences:
     """Open sequences by the room left in them, in a segment tree whose leaves are the possible amounts of room.
@@ -164,25 +167,36 @@ class SpacedEncoder:
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         if max(map(len, texts), default=0) <= PART_CHARS:
-            return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return [encode_halves(self.tokenizer, t, PART_CHARS)[0].tobytes() if len(t) > PART_CHARS else self._ids([t])[0] for t in texts]
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of spaced words. Punctuation after a letter or digit has tokens of its own, so that a word
+        at the end of a sentence need not be encoded again."""
+        stems = [w.rstrip(MARKS) for w in words]
+        stems = [s if s and s[-1].isalnum() else w for s, w in zip(stems, words, strict=True)]
+        new = [s for s in set(stems) if self.known.get(s) is None]
+        self.known.update(zip(new, self._ids([" " + s for s in new]), strict=True))
+        ends = [w[len(s) :] for s, w in zip(stems, words, strict=True)]
+        marks = list(set(ends))
+        tails = dict(zip(marks, self._ids(marks), strict=True))
+        self.known.update({w: self.known[s] + tails[e] for w, s, e in zip(words, stems, ends, strict=True) if e})
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         pieces = [t.split(" ") for t in texts]
-        known = self.known
-        new = list({w for words in pieces for w in words[1:] if w not in known})
+        first = self._ids([words[0] for words in pieces])
+        spaced = [words[1:] for words in pieces]
+        known, new = self.known, set().union(*spaced).difference(self.known)
         if len(known) + len(new) > KNOWN_WORDS:
             known.clear()
-            new = list({w for words in pieces for w in words[1:]})
+            new = set().union(*spaced)
         # A space before white space or at the end belongs to what is before it.
-        apart = [w for w in new if w and not w[0].isspace()]
         known.update(dict.fromkeys(new))
-        known.update(zip(apart, self._ids([" " + w for w in apart]), strict=True))
-        first = self._ids([words[0] for words in pieces])
+        self._learn([w for w in new if w and not w[0].isspace()])
         found = []
-        for head, words in zip(first, pieces, strict=True):
-            parts = list(map(known.__getitem__, words[1:]))
+        for head, words, rest in zip(first, pieces, spaced, strict=True):
+            parts = list(map(known.__getitem__, rest))
             found.append(self._glued(words) if None in parts else head + b"".join(parts))
         return found
 

@@ -20,7 +20,7 @@ from custlens.llm.shared import checkpointed
 
 SHARDS = 8
 #: Bytes of text whose phrases one task merges.
-MERGED = 32_000_000
+MERGED = 8_000_000
 FILTER_BITS = 27
 CHUNK = 1_000_000
 HELD = 4_000_000
