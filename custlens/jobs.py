@@ -8,10 +8,12 @@ Jobs that publish files write them under a fresh folder of the session's shared
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.operators import approximate, cleaning, dashboard, quality, reports
+from custlens.operators import approximate, cleaning, dashboard, lapse, links, quality, reports
 from custlens.operators.profiles import customer_profiles as build_profiles
 from custlens.operators.profiles import order_summary as build_order_summary
 from custlens.operators.profiles import ticket_summary as build_ticket_summary
@@ -23,6 +25,7 @@ from custlens.operators.schemas import PROFILE_SCHEMA, QUALITY_REPORT_SCHEMA, RE
 from custlens.plans.batch import read_parquet_exports, run_batch
 from custlens.plans.dashboard import dashboard_view as run_dashboard_view
 from custlens.plans.dashboard import export_customers, read_export
+from custlens.plans.normalise import normalise_exports
 from custlens.sources.exports import Exports
 from custlens.sources.published import publish, read_published
 from custlens.sources.storage import scratch_folder
@@ -382,3 +385,43 @@ def customer_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, revenue and tickets per customer key and month, for trend panels."""
     e = exports(spark, folder)
     return reports.customer_monthly_activity(cleaning.clean_orders(e.orders), cleaning.clean_tickets(e.tickets))
+
+
+def quarantine_by_source_system(spark: SparkSession, folder: str) -> DataFrame:
+    """How many raw order rows of each exporting system are quarantined for each reason."""
+    e = exports(spark, folder)
+    return quality.quarantine_by_source_system(e.orders, e.customers)
+
+
+def ticket_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets that took longer than their target hours, per assigned team and severity."""
+    return quality.ticket_sla_breaches(exports(spark, folder).tickets)
+
+
+def signup_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers of each signup month who still order, month by month."""
+    e = exports(spark, folder)
+    return reports.signup_cohort_retention(cleaning.clean_customers(e.customers), cleaning.clean_orders(e.orders))
+
+
+def tickets_after_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ticket with the customer's latest earlier order of the same product."""
+    e = exports(spark, folder)
+    return links.tickets_after_orders(cleaning.clean_tickets(e.tickets), cleaning.clean_orders(e.orders))
+
+
+def repair_customer_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and tickets that miss their customer by padding or case, with the customer meant."""
+    return links.repair_customer_links(*exports(spark, folder))
+
+
+def normalise_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the exports with one spelling per category; returns every spelling and its standard."""
+    return normalise_exports(spark, exports(spark, folder), scratch_folder(spark, "normalised")).spellings
+
+
+def customer_lapse_model(spark: SparkSession, folder: str, cutoff: date = date(2026, 4, 1)) -> DataFrame:
+    """How likely each customer is to stop ordering after the cutoff, by a model of earlier orders and tickets."""
+    e = exports(spark, folder)
+    return lapse.score_lapses(cleaning.clean_customers(e.customers), cleaning.clean_orders(e.orders),
+                              cleaning.clean_tickets(e.tickets), cutoff, scratch_folder(spark, "lapse-model"))

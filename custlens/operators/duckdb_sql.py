@@ -8,6 +8,8 @@ compares each job with its statement on the test tables.
 
 from __future__ import annotations
 
+from custlens.operators.categories import CATEGORY_FIELDS
+
 # Texts that mean "no value" (exact match, case matters).
 _MISSING = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A')"
 # Unicode White_Space, RE2 syntax.
@@ -411,7 +413,61 @@ UNION ALL SELECT 'kpi_summary', 4
 UNION ALL SELECT 'region_revenue', count(DISTINCT region) FROM profiles
 UNION ALL SELECT 'category_revenue', count(DISTINCT product_category) FROM dedup_orders"""
 
+QUARANTINE_BY_SOURCE_SYSTEM = f"""WITH q AS ({QUARANTINE_INVALID_ORDERS})
+SELECT reason, {_nm('source_system')} AS source_system, count(*) AS order_rows
+FROM (SELECT source_row, unnest(reasons) AS reason FROM q) JOIN billing_orders USING (source_row) GROUP BY 1, 2"""
+
+TICKET_SLA_BREACHES = f"""SELECT {_nm('assigned_team')} AS assigned_team, {_nm('severity')} AS severity, count(*) AS measured_tickets,
+  count(*) FILTER (WHERE date_diff('second', {_date('created_date')}, {_date('resolved_date')}) > 3600 * {_dec('sla_hours', 'DECIMAL(18,6)')})
+    AS breached_tickets
+FROM support_tickets
+WHERE {_date('created_date')} IS NOT NULL AND {_date('resolved_date')} IS NOT NULL AND {_num_text('sla_hours')} IS NOT NULL GROUP BY 1, 2"""
+
+SIGNUP_COHORT_RETENTION = _with(_TYPED_ORDERS, _DEDUP_ORDERS, _CLEAN_CUSTOMERS) + """, signup AS (
+  SELECT customer_id, date_trunc('month', min(signup_date)) AS m FROM clean_customers
+  WHERE customer_id IS NOT NULL GROUP BY 1 HAVING min(signup_date) IS NOT NULL)
+SELECT CAST(m AS DATE) AS signup_month, date_diff('month', m, date_trunc('month', order_date)) AS months_since,
+  (SELECT count(*) FROM signup s WHERE s.m = signup.m) AS cohort_customers, count(DISTINCT customer_id) AS active_customers
+FROM signup JOIN dedup_orders USING (customer_id) WHERE date_trunc('month', order_date) >= m GROUP BY 1, 2, m"""
+
+TICKETS_AFTER_ORDERS = _with(_TYPED_ORDERS, _DEDUP_ORDERS, _CLEAN_TICKETS) + """SELECT t.source_row, o.source_row AS order_source_row, o.order_id,
+  CAST(floor(date_diff('second', o.order_date, t.created_date) / 86400) AS BIGINT) AS days_since_order
+FROM clean_tickets t LEFT JOIN dedup_orders o
+  ON o.customer_id = t.customer_id AND o.product_category = t.product_area AND o.order_date <= t.created_date
+QUALIFY row_number() OVER (PARTITION BY t.source_row ORDER BY o.order_date DESC NULLS LAST, o.source_row DESC) = 1"""
+
+
+def _lost_links(table: str, key: str) -> str:
+    return f"""SELECT '{table}' AS dataset, source_row, x.customer_id AS exported_id, ids.customer_id
+FROM {table} x JOIN ids ON lower({_trim('x.customer_id')}) = ids.plain AND ids.n = 1
+WHERE NOT {_is_missing('x.customer_id')} AND {key} NOT IN (SELECT customer_id FROM known)"""
+
+
+REPAIR_CUSTOMER_LINKS = f"""WITH known AS (SELECT DISTINCT customer_id FROM crm_customers WHERE NOT {_is_missing('customer_id')}),
+ids AS (SELECT lower({_trim('customer_id')}) AS plain, count(*) AS n, min(customer_id) AS customer_id FROM known GROUP BY 1)
+{_lost_links('billing_orders', _trim('x.customer_id'))}
+UNION ALL {_lost_links('support_tickets', 'x.customer_id')}"""
+
+
+def _spellings(table: str, field: str) -> str:
+    return f"""SELECT '{table}' AS dataset, '{field}' AS field, {field} AS exported,
+  first({_trim(field)}) AS t, count(*) AS "rows" FROM {table} WHERE NOT {_is_missing(field)} GROUP BY {field}"""
+
+
+NORMALISE_CATEGORIES = "WITH texts AS (" + "\nUNION ALL ".join(
+    _spellings(table, field) for table, fields in CATEGORY_FIELDS.items() for field in fields) + """),
+trimmed AS (SELECT dataset, field, t, sum("rows") AS n FROM texts GROUP BY ALL),
+best AS (SELECT dataset, field, lower(t) AS g, t AS standard FROM trimmed
+  QUALIFY row_number() OVER (PARTITION BY dataset, field, lower(t) ORDER BY n DESC, t) = 1)
+SELECT dataset, field, exported, standard, "rows" FROM texts JOIN best USING (dataset, field) WHERE lower(t) = g"""
+
 STATEMENTS: dict[str, str] = {
+    "quarantine_by_source_system": QUARANTINE_BY_SOURCE_SYSTEM,
+    "ticket_sla_breaches": TICKET_SLA_BREACHES,
+    "signup_cohort_retention": SIGNUP_COHORT_RETENTION,
+    "tickets_after_orders": TICKETS_AFTER_ORDERS,
+    "repair_customer_links": REPAIR_CUSTOMER_LINKS,
+    "normalise_categories": NORMALISE_CATEGORIES,
     "customer_profiles": CUSTOMER_PROFILES,
     "clean_orders": CLEAN_ORDERS,
     "clean_customers": CLEAN_CUSTOMERS,

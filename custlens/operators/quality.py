@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custlens.functions.dates import parse_date
-from custlens.functions.numbers import parse_double
+from custlens.functions.numbers import number_text, parse_double
 from custlens.functions.text import MISSING_TOKENS, is_missing, null_if_missing
 from custlens.operators.cleaning import dedupe_orders_keep_first, order_customer_key
 from custlens.operators.reports import known_customer_ids, unattributed_orders
@@ -91,35 +91,46 @@ def _reasons(*flags: tuple[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in flags]))
 
 
-def quarantine_orders(orders: DataFrame, customers: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
-    """Every raw order row with at least one problem, and its reasons in a fixed order.
+def order_problems(orders: DataFrame, customers: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
+    """Every raw order row with at least one problem: its reasons in a fixed order, and the system it came from.
 
-    The first row of each order id comes from an aggregate (partial, skew tolerant) joined back
-    on the key; known customers are a distinct key set joined on the trimmed order key.
+    The first row of each order id comes from an aggregate and is found again by its row number, so the many rows
+    without an id never meet in one task. Known customers are a distinct key set joined on the trimmed order key.
     """
     keyed = orders.select(
         "*",
         null_if_missing("order_id", tokens).alias("_order_key"),
         order_customer_key("customer_id", tokens).alias("_customer_key"),
     )
-    firsts = dedupe_orders_keep_first(orders, tokens).select(
-        F.col("order_id").alias("_first_key"), F.col("source_row").alias("_first_row"))
+    firsts = dedupe_orders_keep_first(orders, tokens).select("source_row", F.lit(True).alias("_first"))
     known = known_customer_ids(customers.select(null_if_missing("customer_id", tokens).alias("customer_id")))
     known = known.select(F.col("customer_id").alias("_known_key"))
     joined = (
-        keyed.join(firsts, keyed["_order_key"].eqNullSafe(firsts["_first_key"]), "left")
+        keyed.join(firsts, "source_row", "left")
         .join(known, F.col("_customer_key") == F.col("_known_key"), "left")
     )
     amount = parse_double("order_amount", tokens)
     reasons = _reasons(
         ("missing_order_id", F.col("_order_key").isNull()),
-        ("duplicate_order_id", F.col("source_row") != F.col("_first_row")),
+        ("duplicate_order_id", F.col("_first").isNull()),
         ("missing_customer_id", F.col("_customer_key").isNull()),
         ("unknown_customer", F.col("_customer_key").isNotNull() & F.col("_known_key").isNull()),
         ("invalid_order_amount", amount.isNull() | (amount < 0)),
         ("invalid_order_date", parse_date("order_date", tokens).isNull()),
     )
-    return joined.select("source_row", reasons.alias("reasons")).where(F.size("reasons") > 0)
+    found = joined.select("source_row", null_if_missing("source_system", tokens).alias("source_system"), reasons.alias("reasons"))
+    return found.where(F.size("reasons") > 0)
+
+
+def quarantine_orders(orders: DataFrame, customers: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
+    """Every raw order row with at least one problem, and its reasons in a fixed order."""
+    return order_problems(orders, customers, tokens).select("source_row", "reasons")
+
+
+def quarantine_by_source_system(orders: DataFrame, customers: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
+    """Quarantined order rows per reason and exporting system; a row counts under each of its reasons."""
+    return (order_problems(orders, customers, tokens).select(F.explode("reasons").alias("reason"), "source_system")
+            .groupBy("reason", "source_system").agg(F.count(F.lit(1)).alias("order_rows")))
 
 
 def quarantine_tickets(tickets: DataFrame, customers: DataFrame,
@@ -207,3 +218,18 @@ def quarantine_reason_counts(order_quarantine: DataFrame, ticket_quarantine: Dat
         return (q.select(F.explode("reasons").alias("reason")).groupBy("reason")
                 .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(dataset).alias("dataset"), "reason", "rows"))
     return per_reason(order_quarantine, "orders").unionByName(per_reason(ticket_quarantine, "tickets"))
+
+
+def ticket_sla_breaches(tickets: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
+    """Resolved tickets with a target time, and those that took longer, per assigned team and severity.
+
+    Whole hours and the rest are compared apart, so that a target with many digits is not rounded.
+    """
+    seconds = F.timestamp_diff("SECOND", parse_date("created_date", tokens), parse_date("resolved_date", tokens))
+    target = number_text("sla_hours", tokens)
+    hours = target.try_cast("decimal(38,28)")
+    rest = (hours - F.floor(hours)).cast("decimal(29,28)")
+    longer = F.when(hours.isNull(), seconds > 3600 * target.cast("double")).otherwise(seconds - 3600 * F.floor(hours) > 3600 * rest)
+    return (tickets.where(seconds.isNotNull() & target.isNotNull())
+            .groupBy(*[null_if_missing(c, tokens).alias(c) for c in ("assigned_team", "severity")])
+            .agg(F.count(F.lit(1)).alias("measured_tickets"), F.count_if(longer).alias("breached_tickets")))

@@ -209,3 +209,20 @@ def customer_monthly_activity(orders: DataFrame, tickets: DataFrame) -> DataFram
         F.coalesce(F.col("orders"), F.lit(0)).alias("orders"),
         F.coalesce(F.col("revenue"), F.lit(0.0)).alias("total_net_revenue"),
         F.coalesce(F.col("tickets"), F.lit(0)).alias("tickets"))
+
+
+def signup_cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """How many customers of each signup month ordered in that month and in each later one.
+
+    A customer's signup month is that of the earliest signup date on their records. Orders are first reduced to one row per
+    customer and month, so a customer with many orders weighs no more than others.
+    """
+    signup = (customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+              .agg(F.trunc(F.min("signup_date"), "month").alias("signup_month")).where(F.col("signup_month").isNotNull()))
+    sizes = signup.groupBy("signup_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    months = (orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+              .select("customer_id", F.trunc("order_date", "month").alias("_month")).distinct())
+    since = (12 * (F.year("_month") - F.year("signup_month")) + F.month("_month") - F.month("signup_month")).cast("bigint")
+    active = (signup.join(months, "customer_id").where(F.col("_month") >= F.col("signup_month"))
+              .groupBy("signup_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("active_customers")))
+    return active.join(sizes, "signup_month").select("signup_month", "months_since", "cohort_customers", "active_customers")
