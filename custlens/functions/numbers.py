@@ -20,19 +20,23 @@ from custlens.functions.text import MISSING_TOKENS, WHITESPACE_CHARS, as_column,
 
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 
-# Doubles are summed through this type. Spark widens the sum by ten digits, so it cannot overflow below 10^10 rows.
-EXACT_SUM_TYPE = DecimalType(28, 12)
+# Doubles are summed as decimals, those of each size by themselves: below the bound, with so many decimal places. Spark widens
+# a sum by ten digits, so it cannot overflow below 10^10 rows.
+EXACT_SUM_PLACES = ((1e-4, 28), (1e13, 15), (1e22, 6), (1e28, 0))
 
 
 def exact_sum(c: str | Column) -> Column:
     """Sum of a column of doubles, the same in any order of rows; null when there are none.
 
-    Values of 10^16 and more do not fit the exact type and are added as doubles.
+    Only values of 10^28 and more are added as doubles.
     """
     value = F.col(c) if isinstance(c, str) else c
-    exact = value.try_cast(EXACT_SUM_TYPE)
-    fitting, beyond = F.sum(exact).cast("double"), F.sum(F.when(exact.isNull(), value))
-    return F.coalesce(fitting + beyond, fitting, beyond)
+    size, sums, below = F.abs(value), [], F.lit(False)
+    for bound, places in EXACT_SUM_PLACES:
+        sums.append(F.sum(F.when(~below & (size < bound), value).cast(DecimalType(28, places))).cast("double"))
+        below = size < bound
+    sums.append(F.sum(F.when(~below, value)))
+    return F.when(F.count(value) > 0, sum((F.coalesce(s, F.lit(0.0)) for s in sums[1:]), F.coalesce(sums[0], F.lit(0.0))))
 
 
 def exact_mean(c: str | Column) -> Column:

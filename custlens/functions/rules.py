@@ -24,15 +24,22 @@ INACTIVE_FLAGS = ("false", "0", "n", "no")
 def net_revenue(amount: str | Column, discount_pct: str | Column) -> Column:
     """amount x (100 - discount) / 100 of two plain-decimal texts, as a double; null when the amount is null.
 
-    A null discount counts as 0. The product is exact up to 11 digits before and 9 after the point of the amount, and
-    5 and 8 of the discount; longer numbers are multiplied as doubles.
+    A null discount counts as 0. The product is exact for numbers of up to 34 digits together, and then rounded once. Most are short
+    and multiplied as they are; of others, the digits are multiplied as whole numbers and the point is set afterwards.
+    Still longer ones are multiplied as doubles, once the discount is taken from 100.
     """
     amount, discount = as_column(amount), F.coalesce(as_column(discount_pct), F.lit("0"))
-    short_amount, short_discount = amount.try_cast("decimal(20,9)"), discount.try_cast("decimal(13,8)")
-    long_amount, long_discount = amount.cast("double"), discount.cast("double")
-    nothing_lost = ((short_amount.cast("double") == long_amount) & (short_discount.cast("double") == long_discount))
-    exact = short_amount * ((F.lit(100) - short_discount) * F.lit(Decimal("0.01")))
-    return F.when(nothing_lost, exact.cast("double")).otherwise(long_amount - long_amount * long_discount / 100)
+    # Texts this short lose no digit in these types.
+    short = (F.length(amount) <= 10) & (F.length(discount) <= 9)
+    exact = amount.try_cast("decimal(20,9)") * ((F.lit(100) - discount.try_cast("decimal(17,8)")) * F.lit(Decimal("0.01")))
+    whole = lambda text: F.replace(text, F.lit("."), F.lit("")).try_cast("decimal(38,0)")
+    places = lambda text: F.when(F.contains(text, F.lit(".")), F.length(text) - F.instr(text, ".")).otherwise(0)
+    hundred = F.rpad(F.lit("100"), places(discount) + 3, "0").try_cast("decimal(38,0)")
+    fits = F.length(amount) + F.length(discount) + 3 <= 38
+    digits = F.try_multiply(whole(amount), hundred - whole(discount)).cast("string")
+    by_digits = F.concat(digits, F.lit("E-"), (places(amount) + places(discount) + 2).cast("string")).try_cast("double")
+    rest = F.coalesce((F.lit(100) - discount.try_cast("decimal(38,28)")).cast("double"), 100 - discount.cast("double"))
+    return F.when(short, exact.cast("double")).otherwise(F.coalesce(F.when(fits, by_digits), amount.cast("double") * rest / 100))
 
 
 def resolution_days(created: str | Column, resolved: str | Column) -> Column:

@@ -5,7 +5,7 @@
 * Customers: names are title-cased and signup dates parsed; nothing is trimmed or deduplicated.
 * Tickets: dates and the satisfaction score are parsed and resolution days added; no deduplication.
 
-Missing-value tokens become null everywhere. Net revenue is worked out in decimals and kept as a double.
+Columns that an export has beyond its schema are carried along behind the known ones. Missing-value tokens become null everywhere. Net revenue is worked out in decimals and kept as a double.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
+from custlens.functions import sql_text
 from custlens.functions.dates import parse_date
 from custlens.functions.numbers import number_text, parse_double
 from custlens.functions.rules import net_revenue, resolution_days
@@ -27,6 +29,17 @@ _TICKET_PASS_THROUGH = ("ticket_id", "customer_id", "severity", "status", "ticke
                         "assigned_team", "reopened_flag", "sla_hours")
 
 
+def _others(raw: DataFrame, schema: StructType, made: str, tokens: Iterable[str]) -> list[Column]:
+    """The columns of an export that its schema doesn't name, but for one that cleaning ``made`` itself."""
+    out = []
+    for field in raw.schema.fields:
+        if field.name not in (*schema.names, made):
+            plain = F.col(sql_text.quote_name(field.name))
+            value = null_if_missing(field.name, tokens) if isinstance(field.dataType, StringType) else plain
+            out.append((title_case(value) if field.name == "customer_name" else value).alias(field.name))
+    return out
+
+
 def order_customer_key(c: str | Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     """The order's customer key: null when missing, else stripped of surrounding Unicode white space."""
     return trim_whitespace(null_if_missing(c, tokens))
@@ -49,7 +62,7 @@ def order_numbers(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> Dat
 
 def typed_orders(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
     """Every raw order row typed, with its net revenue, not yet deduplicated."""
-    return with_number_texts(conform(raw, ORDERS_SCHEMA), tokens).select(
+    return with_number_texts(conform(raw, ORDERS_SCHEMA, others=True), tokens).select(
         "source_row",
         null_if_missing("order_id", tokens).alias("order_id"),
         order_customer_key("customer_id", tokens).alias("customer_id"),
@@ -60,6 +73,7 @@ def typed_orders(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> Data
         F.coalesce(F.col("discount_pct").cast("double"), F.lit(0.0)).alias("discount_pct"),
         *[null_if_missing(c, tokens).alias(c) for c in _ORDER_PASS_THROUGH[2:]],
         net_revenue("order_amount", "discount_pct").alias("net_revenue"),
+        *_others(raw, ORDERS_SCHEMA, "net_revenue", tokens),
     )
 
 
@@ -98,9 +112,8 @@ def clean_orders(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> Data
 
 def clean_customers(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
     """Typed customer master: title-cased names, parsed signup dates, nothing trimmed or removed."""
-    raw = conform(raw, CUSTOMERS_SCHEMA)
-    cols = []
-    for name in raw.columns:
+    known, cols = conform(raw, CUSTOMERS_SCHEMA, others=True), []
+    for name in CUSTOMERS_SCHEMA.names:
         if name == "source_row":
             cols.append(F.col(name))
         elif name == "customer_name":
@@ -109,12 +122,13 @@ def clean_customers(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> D
             cols.append(parse_date(name, tokens).alias(name))
         else:
             cols.append(null_if_missing(name, tokens).alias(name))
-    return raw.select(cols)
+    return known.select(*cols, *_others(raw, CUSTOMERS_SCHEMA, "", tokens))
 
 
 def clean_tickets(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
     """Typed ticket table with ``resolution_days``; keys are kept as exported, rows are not deduplicated."""
-    raw = conform(raw, TICKETS_SCHEMA)
+    others = _others(raw, TICKETS_SCHEMA, "resolution_days", tokens)
+    raw = conform(raw, TICKETS_SCHEMA, others=True)
     created = parse_date("created_date", tokens)
     resolved = parse_date("resolved_date", tokens)
     return raw.select(
@@ -127,6 +141,7 @@ def clean_tickets(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> Dat
         parse_double("satisfaction_score", tokens).alias("satisfaction_score"),
         *[null_if_missing(c, tokens).alias(c) for c in _TICKET_PASS_THROUGH[7:]],
         resolution_days(created, resolved).alias("resolution_days"),
+        *others,
     )
 
 

@@ -14,9 +14,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from custlens.functions.text import MISSING_TOKENS, null_if_missing
+from custlens.sources.exports import conform
 
 READ_OPTIONS = {
     "header": "true",
@@ -63,13 +64,20 @@ def _numbered(df: DataFrame) -> DataFrame:
 
 
 def read_text_export(spark: SparkSession, path: str, schema: StructType,
-                     tokens: Iterable[str] = MISSING_TOKENS, multi_line: bool = True) -> DataFrame:
+                     tokens: Iterable[str] = MISSING_TOKENS, multi_line: bool = True, others: bool = False) -> DataFrame:
     """Read a raw export as text; every missing-value token (and an empty field) becomes null.
 
-    An export without a ``source_row`` column gets one that follows the order of its rows.
+    An export without a ``source_row`` column gets one that follows the order of its rows. With ``others``, the columns may come
+    in any order and may lack some of the schema's; those that it doesn't name follow as text.
     """
     header = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path).columns
-    if "source_row" in schema.names and "source_row" not in header:
+    if others:
+        known = {f.name: f for f in schema.fields}
+        unknown = [StructField(c, StringType()) for c in header if c not in known]
+        df = read_delimited(spark, path, StructType([known.get(c, StructField(c, StringType())) for c in header]), multi_line)
+        df = conform(df if "source_row" in header else _numbered(df), schema, others=True)
+        schema = StructType(schema.fields + unknown)
+    elif "source_row" in schema.names and "source_row" not in header:
         df = _numbered(read_delimited(spark, path, StructType([f for f in schema if f.name != "source_row"]), multi_line))
     else:
         df = read_delimited(spark, path, schema, multi_line)

@@ -54,8 +54,11 @@ class Exports(NamedTuple):
     tickets: DataFrame
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select the schema's columns in order; absent columns become null of the declared type."""
+def conform(df: DataFrame, schema: StructType, others: bool = False) -> DataFrame:
+    """Select the schema's columns in order; absent columns become null of the declared type.
+
+    With ``others``, the remaining columns follow in their own order.
+    """
     if [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]:
         return df
     present = set(df.columns)
@@ -63,7 +66,7 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
         [
             (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in schema.fields
-        ]
+        ] + [F.col(f"`{c}`") for c in df.columns if others and c not in schema.names]
     )
 
 

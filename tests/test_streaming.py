@@ -48,7 +48,7 @@ def test_order_streams_equal_batch_results_after_restart(spark, tmp_path):
             q.awaitTermination()
             assert q.exception() is None
     raw = _orders(spark, all_rows)
-    assert _rows(spark.read.parquet(table)) == _rows(cleaning.clean_orders(raw))
+    assert _rows(jobs.read_clean_orders(spark, table)) == _rows(cleaning.clean_orders(raw))
     typed = cleaning.clean_orders(raw)
     assert _rows(jobs.read_category_revenue(spark, out)) == _rows(reports.category_revenue(typed))
     assert _rows(jobs.read_order_summary(spark, out)) == _rows(profiles.order_summary(typed))
@@ -97,3 +97,29 @@ def test_at_risk_table_follows_flags_and_ignores_a_replayed_batch(spark, tmp_pat
     assert sorted(r["source_row"] for r in at_risk.read_at_risk(spark, root).collect()) == [1, 3]
     parts = {r["customer_id"]: r["ticket_count"] for r in at_risk.read_state(spark, root)["ticket_parts"].collect()}
     assert parts == {"C-1": 3, "C-3": 1}
+
+
+def test_kept_orders_survive_stops_and_replays(spark, tmp_path):
+    from custlens.streaming.tables import append_batches, read_batches
+
+    landing, table, checkpoint = str(tmp_path / "landing"), str(tmp_path / "clean"), str(tmp_path / "checkpoint")
+    for batch in BATCHES:
+        _land(spark, landing, batch)
+    query = jobs.clean_orders_incremental(_stream(spark, landing), table, checkpoint)
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "StateStoreSave" in plan and "Python" not in plan and "Pandas" not in plan
+    kept = _rows(jobs.read_clean_orders(spark, table))
+    assert kept == _rows(cleaning.clean_orders(_orders(spark, [r for b in BATCHES for r in b])))
+    # A later export repeats every row under new row numbers; none of them is new.
+    _land(spark, landing, [(100 + r[0], *r[1:]) for b in BATCHES for r in b])
+    jobs.clean_orders_incremental(_stream(spark, landing), table, checkpoint).awaitTermination()
+    assert _rows(jobs.read_clean_orders(spark, table)) == kept
+    # An attempt that stopped before its commit is not read, and a committed batch is not added twice.
+    rows = spark.createDataFrame([(1,)], "x long")
+    sink, root = append_batches(str(tmp_path / "t")), str(tmp_path / "t")
+    rows.write.parquet(f"{root}/rows/attempt=stopped")
+    assert read_batches(spark, root, rows.schema).count() == 0
+    sink(rows, 0)
+    sink(rows, 0)
+    assert read_batches(spark, root, rows.schema).count() == 1
