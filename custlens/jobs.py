@@ -131,12 +131,12 @@ def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_outputs(spark: SparkSession, folder: str) -> DataFrame:
     """kpi_summary, region_revenue and category_revenue stacked in one long table."""
     e = exports(spark, folder)
-    pairs = order_parts_by_customer_category(cleaning.clean_orders(e.orders))
+    # Written once, so that orders are deduplicated once for all three tables.
+    pairs = _write_and_read_back(spark, order_parts_by_customer_category(cleaning.clean_orders(e.orders)), "dashboard", "order_parts")
     order_sum = finish_order_summary(customer_parts_from_pairs(pairs))
     profiles = attach_metrics(cleaning.clean_customers(e.customers), order_sum,
                               build_ticket_summary(cleaning.clean_tickets(e.tickets)))
-    return reports.dashboard_outputs(reports.kpi_summary(profiles), reports.region_revenue(profiles),
-                                     reports.category_revenue_from_pairs(pairs))
+    return reports.dashboard_outputs(profiles, reports.category_revenue_from_pairs(pairs))
 
 
 def value_tier_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,17 +19,18 @@ def exact_total(c: str | Column) -> Column:
     return F.coalesce(exact_sum(c), F.lit(0.0))
 
 
-def kpi_values(profiles: DataFrame, group_by: tuple[str, ...] = ()) -> DataFrame:
-    """The four KPIs as columns, overall or per group."""
-    aggs = [
+def _kpi_columns() -> list[Column]:
+    return [
         F.count_distinct("customer_id").cast("double").alias("customers"),
         exact_total("total_net_revenue").alias("total_net_revenue"),
         exact_mean("average_order_value").alias("average_order_value"),
         exact_mean("avg_satisfaction_score").alias("average_satisfaction_score"),
     ]
-    if group_by:
-        return profiles.groupBy(*group_by).agg(*aggs)
-    return profiles.agg(*aggs)
+
+
+def kpi_values(profiles: DataFrame, group_by: tuple[str, ...] = ()) -> DataFrame:
+    """The four KPIs as columns, overall or per group."""
+    return profiles.groupBy(*group_by).agg(*_kpi_columns()) if group_by else profiles.agg(*_kpi_columns())
 
 
 def kpis_long(kpis: DataFrame, round_means: bool = False) -> DataFrame:
@@ -77,17 +78,21 @@ def category_revenue_from_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_outputs(kpi: DataFrame, region: DataFrame, category: DataFrame) -> DataFrame:
-    """The three dashboard tables stacked as (output, name, value, count)."""
-    return (
-        kpi.select(F.lit("kpi_summary").alias("output"), F.col("metric").alias("name"), "value",
-                   F.lit(None).cast("bigint").alias("count"))
-        .unionByName(region.select(F.lit("region_revenue").alias("output"), F.col("region").alias("name"),
-                                   F.col("total_net_revenue").alias("value"), F.col("customers").alias("count")))
-        .unionByName(category.select(F.lit("category_revenue").alias("output"),
-                                     F.col("product_category").alias("name"),
-                                     F.col("total_net_revenue").alias("value"), F.col("orders").alias("count")))
-    )
+def dashboard_outputs(profiles: DataFrame, category: DataFrame) -> DataFrame:
+    """KPIs, regional and category revenue stacked as (output, name, value, count).
+
+    KPIs and regions come from one pass over the profiles: a grouping over all rows, and one per region.
+    """
+    sets = profiles.groupingSets([[], [F.col("region")]], "region")
+    groups = sets.agg(F.grouping("region").alias("_overall"), F.count(F.lit(1)).alias("_rows"), *_kpi_columns())
+    overall = F.col("_overall") == 1
+    none = F.lit(None).cast("bigint").alias("count")
+    kpis = F.array(*[F.struct(F.lit("kpi_summary").alias("output"), F.lit(m).alias("name"), F.col(m).alias("value"), none) for m in KPI_METRICS])
+    region = F.array(F.struct(F.lit("region_revenue").alias("output"), F.col("region").alias("name"),
+                              F.col("total_net_revenue").alias("value"), F.col("_rows").alias("count")))
+    found = groups.where(overall | F.col("region").isNotNull()).select(F.explode(F.when(overall, kpis).otherwise(region)).alias("r")).select("r.*")
+    return found.unionByName(category.select(F.lit("category_revenue").alias("output"), F.col("product_category").alias("name"),
+                                             F.col("total_net_revenue").alias("value"), F.col("orders").alias("count")))
 
 
 def value_tier_counts(profiles: DataFrame) -> DataFrame:

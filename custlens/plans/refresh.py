@@ -1,31 +1,38 @@
 """Keep customer profiles current by merging new export rows instead of rebuilding everything.
 
-State of one refresh round, stored together under ``<root>/rounds/<round>``:
+State tables under ``<root>``:
 
-* ``kept_orders``: the order key of every order already counted (missing ids as one null key),
+* ``kept_orders``: the order key of every order already counted (missing ids as one null key); rounds only add to it,
 * ``order_parts`` and ``ticket_parts``: additive per-customer sums and counts,
 * ``customers``: the clean customer rows,
 * ``profiles``: the published profile table.
 
-A round deduplicates the new orders against the kept keys, adds their parts to the old parts,
-recomputes only the customers the new rows touch and copies every other profile unchanged. All
-five tables of a round are written to a fresh folder and the round becomes current only when its
-commit marker is published, so a round that stops half way is never seen and simply runs again.
+All but the first are divided into buckets by customer. A round deduplicates the new orders against the kept keys and rewrites the
+buckets of the customers that the new rows touch; the files of all others stay as they are. A commit says which round wrote each
+bucket last. A round becomes current when its commit is published, so one that stops half way is never seen and simply runs again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cache, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from custlens.operators.cleaning import clean_customers, clean_tickets, first_raw_orders, typed_orders
 from custlens.operators.profiles import attach_metrics, finish_order_summary, order_revenue_parts
 from custlens.functions.numbers import exact_sum
 from custlens.functions.text import null_if_missing
+from custlens.sources.exports import CUSTOMERS_SCHEMA, ORDERS_SCHEMA, TICKETS_SCHEMA
 from custlens.sources.published import publish, read_published
 from custlens.sources.storage import new_version
 
-STATE_TABLES = ("kept_orders", "order_parts", "ticket_parts", "customers", "profiles")
+BUCKETS = 32
+BUCKETED = ("order_parts", "ticket_parts", "customers", "profiles")
+#: The bucket number under which a commit lists the rounds that added kept order keys.
+KEPT_ORDERS = -1
+COMMIT = "bucket int, round string"
 
 
 def ticket_parts(tickets: DataFrame) -> DataFrame:
@@ -61,91 +68,112 @@ def _profiles(customers: DataFrame, orders: DataFrame, tickets: DataFrame) -> Da
     return attach_metrics(customers, finish_order_summary(orders), finish_ticket_parts(tickets))
 
 
-def initial_tables(customers: DataFrame, orders: DataFrame, tickets: DataFrame) -> dict[str, DataFrame]:
-    """State tables built from scratch from raw export rows."""
-    firsts = first_raw_orders(orders)
-    typed = typed_orders(firsts)
-    order_parts = order_revenue_parts(typed)
-    ticket_sums = ticket_parts(clean_tickets(tickets))
-    clean = clean_customers(customers)
-    return {
-        "kept_orders": firsts.select(null_if_missing("order_id").alias("order_key")),
-        "order_parts": order_parts,
-        "ticket_parts": ticket_sums,
-        "customers": clean,
-        "profiles": _profiles(clean, order_parts, ticket_sums),
-    }
-
-
-def current_round(spark: SparkSession, root: str) -> str | None:
-    """Id of the newest committed round, or None before the first one."""
-    marker = read_published(spark, root, "round_commits", "round string", fmt="parquet")
-    if marker is None:
-        return None
-    return marker.first()["round"]
-
-
-def read_state(spark: SparkSession, root: str, round_id: str | None = None) -> dict[str, DataFrame]:
-    round_id = round_id or current_round(spark, root)
-    if round_id is None:
-        raise FileNotFoundError(f"No committed refresh round under {root}")
-    return {name: spark.read.parquet(f"{root}/rounds/{round_id}/{name}") for name in STATE_TABLES}
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int")
+
+
+def _spread_bucket(buckets: int) -> Column:
+    """Customer rows without an id share no metrics, so they are dealt out by row."""
+    return F.pmod(F.coalesce(F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id")), F.col("source_row")), F.lit(buckets)).cast("int")
+
+
+def _new_parts(customers: DataFrame, orders: DataFrame, tickets: DataFrame) -> dict[str, DataFrame]:
+    """What raw rows, whose orders all count, add to the state."""
+    return {"order_parts": order_revenue_parts(typed_orders(orders)), "ticket_parts": ticket_parts(clean_tickets(tickets)),
+            "customers": clean_customers(customers)}
 
 
-def round_tables(spark: SparkSession, root: str, new_customers: DataFrame, new_orders: DataFrame,
-                 new_tickets: DataFrame) -> dict[str, DataFrame]:
-    """The state tables after merging new raw rows into the current round."""
-    state = read_state(spark, root)
+@cache
+def _schemas(spark: SparkSession) -> dict[str, StructType]:
+    none = [spark.createDataFrame([], schema) for schema in (CUSTOMERS_SCHEMA, ORDERS_SCHEMA, TICKETS_SCHEMA)]
+    parts = _new_parts(*none)
+    parts["profiles"] = _profiles(parts["customers"], parts["order_parts"], parts["ticket_parts"])
+    return {name: df.schema for name, df in parts.items()} | {"kept_orders": StructType([StructField("order_key", StringType())])}
+
+
+def committed_rounds(spark: SparkSession, root: str) -> dict[int, list[str]]:
+    """The round that wrote each bucket last, and all rounds that added kept order keys; empty before the first commit."""
+    marker = read_published(spark, root, "round_commits", COMMIT, fmt="parquet")
+    found: dict[int, list[str]] = {}
+    for row in marker.collect() if marker is not None else ():
+        found.setdefault(row["bucket"], []).append(row["round"])
+    return found
+
+
+def read_state(spark: SparkSession, root: str, name: str, buckets: list[int] | None = None) -> DataFrame:
+    """A state table as of the last commit, or some of its buckets; only their files are read."""
+    rounds = committed_rounds(spark, root)
+    if not rounds:
+        raise FileNotFoundError(f"No committed refresh round under {root}")
+    schema = _schemas(spark)[name]
+    if name == "kept_orders":
+        return spark.read.schema(schema).parquet(*[f"{root}/{name}/round={r}" for r in rounds[KEPT_ORDERS]])
+    written: dict[str, list[int]] = {}
+    for bucket, (last,) in ((b, r) for b, r in rounds.items() if b != KEPT_ORDERS):
+        if buckets is None or bucket in buckets:
+            written.setdefault(last, []).append(bucket)
+    if not written:
+        return spark.createDataFrame([], schema)
+    placed = StructType(schema.fields + [StructField("round", StringType()), StructField("bucket", IntegerType())])
+    files = spark.read.schema(placed).option("basePath", f"{root}/{name}").parquet(*[f"{root}/{name}/round={r}" for r in written])
+    current = reduce(Column.__or__, [(F.col("round") == r) & F.col("bucket").isin(b) for r, b in written.items()])
+    return files.where(current).select(*schema.names)
+
+
+def write_round(spark: SparkSession, root: str, new_customers: DataFrame, new_orders: DataFrame, new_tickets: DataFrame,
+                buckets: int = BUCKETS) -> dict[int, list[str]]:
+    """Write what a round changes, next to the current state; returns the commit that would make it current."""
+    rounds, round_id = committed_rounds(spark, root), new_version()
     firsts = first_raw_orders(new_orders).withColumn("order_key", null_if_missing("order_id"))
-    fresh = firsts.join(state["kept_orders"],
-                        firsts["order_key"].eqNullSafe(state["kept_orders"]["order_key"]), "left_anti")
-    delta_orders = order_revenue_parts(typed_orders(fresh.drop("order_key")))
-    delta_tickets = ticket_parts(clean_tickets(new_tickets))
-    added_customers = clean_customers(new_customers)
-    order_parts = _add_order_parts(state["order_parts"], delta_orders)
-    ticket_sums = add_ticket_parts(state["ticket_parts"], delta_tickets)
-    customers = state["customers"].unionByName(added_customers)
-
-    affected = (delta_orders.select("customer_id").unionByName(delta_tickets.select("customer_id"))
-                .unionByName(added_customers.select("customer_id"))
-                .where(F.col("customer_id").isNotNull()).distinct())
-    columns = state["profiles"].columns
-    recompute = (customers.join(affected, "customer_id", "left_semi")
-                 .unionByName(added_customers.where(F.col("customer_id").isNull())))
-    recomputed = _profiles(recompute, order_parts.join(affected, "customer_id", "left_semi"),
-                           ticket_sums.join(affected, "customer_id", "left_semi"))
-    # Merge by source_row: a recomputed row replaces the stored row with the same source_row.
-    untouched = state["profiles"].join(recomputed.select("source_row"), "source_row", "left_anti")
-    return {
-        "kept_orders": state["kept_orders"].unionByName(fresh.select("order_key")),
-        "order_parts": order_parts,
-        "ticket_parts": ticket_sums,
-        "customers": customers,
-        "profiles": untouched.select(*columns).unionByName(recomputed.select(*columns)),
-    }
-
-
-def write_round(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
-    """Write a round's tables to a fresh folder, then publish its commit marker; returns the round id."""
-    round_id = new_version()
-    for name in STATE_TABLES:
-        tables[name].write.mode("errorifexists").parquet(f"{root}/rounds/{round_id}/{name}")
-    publish(spark.createDataFrame([(round_id,)], "round string"), root, "round_commits", fmt="parquet")
-    return round_id
-
-
-def start_profiles(spark: SparkSession, root: str, customers: DataFrame, orders: DataFrame,
-                   tickets: DataFrame) -> str:
-    """Build and commit the first round from the rows available now."""
-    return write_round(spark, root, initial_tables(customers, orders, tickets))
-
-
-def merge_new_rows(spark: SparkSession, root: str, new_customers: DataFrame, new_orders: DataFrame,
-                   new_tickets: DataFrame) -> str:
+    if rounds:
+        buckets = len(rounds) - 1
+        kept = read_state(spark, root, "kept_orders")
+        firsts = firsts.join(kept, firsts["order_key"].eqNullSafe(kept["order_key"]), "left_anti")
+    new = f"{root}/new_rows/round={round_id}"
+    firsts.write.parquet(f"{new}/orders")
+    fresh = spark.read.parquet(f"{new}/orders")
+    fresh.select("order_key").write.parquet(f"{root}/kept_orders/round={round_id}")
+    parts = _new_parts(new_customers, fresh.drop("order_key"), new_tickets)
+    # Written once, since the buckets to rewrite depend on them and so does what they then hold.
+    for name, df in parts.items():
+        df.write.parquet(f"{new}/{name}")
+        parts[name] = spark.read.schema(df.schema).parquet(f"{new}/{name}")
+
+    touched = list(range(buckets))
+    if rounds:
+        by_bucket = [parts[name].select(_bucket(buckets).alias("b")) for name in ("order_parts", "ticket_parts")]
+        by_bucket.append(parts["customers"].select(_spread_bucket(buckets).alias("b")))
+        touched = [r["b"] for r in reduce(DataFrame.unionByName, by_bucket).distinct().collect()]
+        old = {name: read_state(spark, root, name, touched) for name in parts}
+        parts = {"order_parts": _add_order_parts(old["order_parts"], parts["order_parts"]),
+                 "ticket_parts": add_ticket_parts(old["ticket_parts"], parts["ticket_parts"]),
+                 "customers": old["customers"].unionByName(parts["customers"])}
+    parts["profiles"] = _profiles(parts["customers"], parts["order_parts"], parts["ticket_parts"])
+    for name in BUCKETED:
+        bucket = _bucket(buckets) if name.endswith("parts") else _spread_bucket(buckets)
+        (parts[name].withColumn("bucket", bucket).repartition("bucket")
+         .write.partitionBy("bucket").parquet(f"{root}/{name}/round={round_id}"))
+    return rounds | {b: [round_id] for b in touched} | {KEPT_ORDERS: [*rounds.get(KEPT_ORDERS, []), round_id]}
+
+
+def commit_round(spark: SparkSession, root: str, rounds: dict[int, list[str]]) -> None:
+    """Make a written round current."""
+    rows = [(bucket, r) for bucket, some in rounds.items() for r in some]
+    publish(spark.createDataFrame(rows, COMMIT).coalesce(1), root, "round_commits", fmt="parquet")
+
+
+def start_profiles(spark: SparkSession, root: str, customers: DataFrame, orders: DataFrame, tickets: DataFrame,
+                   buckets: int = BUCKETS) -> None:
+    """Build and commit the first round from the rows available now. Each round rewrites whole buckets, so the more
+    customers there are, the more buckets they should have."""
+    commit_round(spark, root, write_round(spark, root, customers, orders, tickets, buckets))
+
+
+def merge_new_rows(spark: SparkSession, root: str, new_customers: DataFrame, new_orders: DataFrame, new_tickets: DataFrame) -> None:
     """Merge newly arrived raw rows into the profiles and commit the result as a new round."""
-    return write_round(spark, root, round_tables(spark, root, new_customers, new_orders, new_tickets))
+    commit_round(spark, root, write_round(spark, root, new_customers, new_orders, new_tickets))
 
 
 def current_profiles(spark: SparkSession, root: str) -> DataFrame:
     """The profile table of the newest committed round."""
-    return read_state(spark, root)["profiles"]
+    return read_state(spark, root, "profiles")

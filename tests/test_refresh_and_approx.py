@@ -21,15 +21,30 @@ def test_refresh_rounds_equal_a_full_rebuild(spark, sf_small, tmp_path):
         cond = (F.col("source_row") >= lo) & (F.col("source_row") < hi)
         return e.customers.where(cond), e.orders.where(cond), e.tickets.where(cond)
 
-    refresh.start_profiles(spark, root, *part(0, 60))
+    refresh.start_profiles(spark, root, *part(0, 60), buckets=8)
     refresh.merge_new_rows(spark, root, *part(60, 400))
-    # A round that stopped after writing part of its state is never committed.
-    stopped = refresh.round_tables(spark, root, *part(400, 10**9))
-    stopped["kept_orders"].write.parquet(f"{root}/rounds/stopped/kept_orders")
+    # A round that stopped before its commit is never seen.
+    refresh.write_round(spark, root, *part(400, 10**9))
     refresh.merge_new_rows(spark, root, *part(400, 10**9))
     assert _rows(refresh.current_profiles(spark, root)) == _rows(jobs.customer_profiles(spark, sf_small))
 
 
+def test_buckets_without_new_rows_keep_their_files(spark, sf_small, tmp_path):
+    e, root = read_exports(spark, sf_small), str(tmp_path)
+    refresh.start_profiles(spark, root, *e, buckets=8)
+    before = refresh.committed_rounds(spark, root)
+    one = e.customers.where("customer_id LIKE 'C-%'").limit(1).withColumn("source_row", F.lit(10**9).cast("long"))
+    refresh.merge_new_rows(spark, root, one, e.orders, e.tickets.limit(0))
+    after = refresh.committed_rounds(spark, root)
+    changed = [b for b in range(8) if after[b] != before[b]]
+    assert len(changed) == 1
+    found = refresh.current_profiles(spark, root)
+    files = {f.split("round=")[1][:20] for f in found.where("source_row < 1000000000").inputFiles()}
+    assert files == {r[0][:20] for b, r in after.items() if b >= 0}
+    whole = jobs.profiles_of(e._replace(customers=e.customers.unionByName(one)))
+    assert _rows(found) == _rows(whole)
+
+
 def test_approximate_counts_within_bounds(spark, sf_small, odd_dir):
     for folder in (sf_small, odd_dir):
         e = read_exports(spark, folder)
