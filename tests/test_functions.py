@@ -126,3 +126,24 @@ def test_risk_bounds_are_strict_and_nulls_never_flag(spark):
     rows = df.select(risk_flag("s", "d", "a").alias("r"), "expected").collect()
     assert all(r["r"] == r["expected"] for r in rows)
     assert df.select(is_inactive(F.lit(None).cast("string"))).first()[0] is False
+
+
+def test_net_revenue_is_exact_for_numbers_of_any_length(spark):
+    from fractions import Fraction
+
+    rows = [("1000", "99.999999999"), ("-3", "150"), ("0.1", "-5"), ("123456789012345678.123", "12.3456789"), ("7", "100.00000000000000000001"),
+            ("0." + "0" * 20 + "5", "10"), ("1234567.89", "12.5"), ("99999999999999999999", None), ("1" * 45, "50"), (None, "5")]
+    df = spark.createDataFrame(rows, "amount string, discount string")
+    for r in df.select("*", net_revenue("amount", "discount").alias("net")).collect():
+        expected = r.amount and float(Fraction(r.amount) * (100 - Fraction(r.discount or 0)) / 100)
+        assert r.net == (pytest.approx(expected, rel=1e-15) if r.amount and len(r.amount) > 40 else expected)
+
+
+@pytest.mark.parametrize("values", [[1e-13] * 5, [1e17, 1.0, -1e17, 0.1] * 3, [1e-5, 2.5e20, 3e27, -3e27, 1.25], [0.1] * 10, [None, 2.5], [None]])
+def test_sums_are_exact_in_any_order(spark, values):
+    import math
+
+    known = [v for v in values if v is not None]
+    for order in (values, values[::-1], sorted(values, key=str)):
+        found = spark.createDataFrame([(v,) for v in order], "v double").repartition(3).agg(exact_sum("v")).first()[0]
+        assert found == (pytest.approx(math.fsum(known), rel=1e-15) if known else None)

@@ -140,3 +140,28 @@ def test_a_header_that_does_not_match_the_schema_fails(spark, tmp_path):
     write_delimited(df, str(tmp_path / "out"))
     with pytest.raises(Exception):
         read_delimited(spark, str(tmp_path / "out"), "source_row bigint, a string").collect()
+
+
+def test_workbook_texts_leave_out_reading_aids_and_decode_escapes():
+    rows = ('<row r="1"><c r="A1" t="s"><v>0</v></c></row><row r="2"><c r="A2" t="inlineStr"><is><r><t>a</t></r><r><t>_x000D_b_x005F_x0041_</t></r>'
+            '<rPh sb="0" eb="1"><t>zz</t></rPh></is></c></row>')
+    shared = '<si><t>東京</t><rPh sb="0" eb="2"><t>トウキョウ</t></rPh><phoneticPr fontId="1"/></si>'
+    content = _workbook(rows, ["replaced"])
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(out := io.BytesIO(), "w") as new:
+        for name in old.namelist():
+            text = old.read(name).decode()
+            new.writestr(name, text.replace("<si><t>replaced</t></si>", shared))
+    assert [r for _, r in first_sheet_rows(out.getvalue())] == [["東京"], ["a\rb_x0041_"]]
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_plain_exports_keep_unknown_columns_in_any_order(spark, tmp_path, files):
+    # Made-up orders: the second row repeats an id, and two rows lack one.
+    rows = [("x", "SO-1", "5", "anna o'neil"), ("N/A", "SO-1", "6", "B"), (" y ", None, "7", None), ("z", "NULL", "8", "C")]
+    df = spark.createDataFrame(rows, "note string, order_id string, order_amount string, customer_name string").repartition(1)
+    for i, part in enumerate([df] if files == 1 else [df.limit(1), df.offset(1).limit(2), df.offset(3)]):
+        write_delimited(part.coalesce(1), str(tmp_path / f"part-{i}"))
+    found = clean_orders(read_text_export(spark, str(tmp_path / "part-*"), ORDERS_SCHEMA, others=True))
+    assert found.columns[-3:] == ["net_revenue", "note", "customer_name"]
+    kept = found.select("order_id", "order_amount", "note", "customer_name").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([("SO-1", 5.0, "x", "Anna O'Neil"), (None, 7.0, " y ", None)], key=str)
