@@ -23,7 +23,9 @@ SHARDS = 8
 MERGED = 8_000_000
 FILTER_BITS = 27
 CHUNK = 1_000_000
+#: Phrase occurrences, and whole phrases, that a task holds before it passes them on.
 HELD = 4_000_000
+HELD_TEXTS = 200_000
 
 SPACES, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 KIND = np.zeros(256, "u1")
@@ -197,7 +199,7 @@ def count_phrases(texts: DataFrame, candidates: np.ndarray, support: int, longes
                 found = [" ".join(filter(None, f.split(" "))) if "  " in f else f for f in found]
                 rows.append((keys[new], langs[np.searchsorted(bounds, start[at], "right")], found, [size] * len(found)))
                 known = np.union1d(known, keys[new])
-            if len(known) > HELD // 4:
+            if len(known) > HELD_TEXTS:
                 yield totals()
                 known, rows, hits = known[:0], [], []
         if hits:
