@@ -109,6 +109,16 @@ def _counted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Rising 32-bit keys as the gaps between them. Equal bytes of all gaps stand together, so that shuffles compress them."""
+    return np.diff(keys, prepend=keys.dtype.type(0)).view("u1").reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    gaps = np.ascontiguousarray(np.frombuffer(packed, "u1").reshape(4, -1).T).view("<u4")
+    return np.cumsum(gaps.reshape(-1), dtype="u8")
+
+
 def frequent_in_shards(keys: np.ndarray, shards: np.ndarray, counts: np.ndarray, support: int) -> np.ndarray:
     """The phrases of at least ``support`` occurrences that a shard finds frequent at its part of the support."""
     local, found = _counted(keys << np.uint64(8) | shards, counts)
@@ -137,8 +147,9 @@ def mine_shards(texts: DataFrame, support: int, longest: int) -> np.ndarray:
             edge = np.searchsorted(keys >> np.uint64(32), np.arange((1 << bits) + 1).astype("u8"))
             some = np.flatnonzero(np.diff(edge))
             low, counts = keys.astype("<u4"), counts.astype("<u4")
-            cut = lambda values: [values[edge[i] : edge[i + 1]].tobytes() for i in some]
-            return pd.DataFrame({"range": some.astype("i4"), "shard": shard, "keys": cut(low), "counts": cut(counts)})
+            parts = [slice(edge[i], edge[i + 1]) for i in some]
+            columns = {"keys": [_packed(low[p]) for p in parts], "counts": [counts[p].tobytes() for p in parts]}
+            return pd.DataFrame({"range": some.astype("i4"), "shard": shard, **columns})
 
         for part in _chunks(frames):
             held += [g.key for g in reader.read(part["text"].tolist(), _salts(part["lang"]))[3]]
@@ -149,7 +160,7 @@ def mine_shards(texts: DataFrame, support: int, longest: int) -> np.ndarray:
             yield ranges()
 
     def merge(frame: pd.DataFrame) -> pd.DataFrame:
-        keys = np.frombuffer(b"".join(frame["keys"]), "<u4").astype("u8")
+        keys = np.concatenate([_unpacked(k) for k in frame["keys"]])
         counts = np.frombuffer(b"".join(frame["counts"]), "<u4").astype("i8")
         shards = np.repeat(frame["shard"].to_numpy("u8"), frame["keys"].str.len() // 4)
         slots = np.zeros(1 << FILTER_BITS - bits, bool)

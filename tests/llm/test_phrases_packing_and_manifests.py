@@ -185,3 +185,8 @@ def test_jobs_return_a_row_for_every_document(spark, odd_dir):
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").isEmpty()
     texts = [(r.doc_id, r.text, r.lang) for r in docs.values()]
     assert {tuple(r) for r in jobs.document_phrases(spark, odd_dir).collect()} == plain_phrases(texts, 10, 3, 2000)
+
+
+def test_packed_keys_come_back():
+    for keys in ([0], [7], [0, 1, 2**32 - 1], sorted(random.Random(1).sample(range(2**32), 999))):
+        assert phrases._unpacked(phrases._packed(np.array(keys, "<u4"))).tolist() == keys
