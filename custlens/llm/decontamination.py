@@ -18,9 +18,13 @@ from pyspark.sql import functions as F
 
 from custlens.llm.shared import append_columns
 
-WORDS = re.compile(r"[^\W_]+")
+#: Scripts without spaces between words count by character: Thai and Lao, kana, Han.
+UNSPACED = "\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORDS = re.compile(rf"[^\W_{UNSPACED}]+|[{UNSPACED}](?<=\w)")
 #: Word positions that each seed compares.
 SEEDS = ((0, 1, 2, 3, 4), (0, 1, 3, 6, 7), (0, 2, 5, 6, 9))
+#: Passages of three or four words are compared whole. One or two words are no evidence of a copy.
+WHOLE = ((0, 1, 2), (0, 1, 2, 3))
 #: Words that are compared at once; shorter passages are compared whole.
 WINDOW = 64
 OVERLAP = 0.8
@@ -33,7 +37,7 @@ def seed_keys(ids: np.ndarray, seed: tuple[int, ...]) -> tuple[np.ndarray, np.nd
     """Places where all compared words are known, and the hashes of those words."""
     size = max(len(ids) - seed[-1], 0)
     key, known = np.zeros(size, "u8"), np.ones(size, bool)
-    for offset, factor in zip(seed, FACTORS, strict=True):
+    for offset, factor in zip(seed, FACTORS[: len(seed)], strict=True):
         some = ids[offset : offset + size]
         known &= some > 0
         key += some.astype("u8") * factor
@@ -60,12 +64,17 @@ class Passages:
                 flat += gap
         self.words, self.begins, self.ends = np.array(flat, "i4"), np.array(begins, "i8"), np.array(ends, "i8")
         self.seeds = []
-        for seed in SEEDS:
+        for seed in SEEDS + WHOLE:
             at, keys = seed_keys(self.words, seed)
+            if seed in WHOLE:
+                short = np.isin(at, self.begins[self.ends - self.begins == len(seed)])
+                at, keys = at[short], keys[short]
+            if not len(at):
+                continue
             order = np.argsort(keys, kind="stable")
             slots = np.zeros(1 << SLOTS, bool)
             slots[keys >> np.uint64(64 - SLOTS)] = True
-            self.seeds.append((keys[order], at[order], slots))
+            self.seeds.append((seed, keys[order], at[order], slots))
 
     def find(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text, the passages that it holds and the share of their words that are equal."""
@@ -74,8 +83,8 @@ class Passages:
         found = [WORDS.findall((t or "").lower()) for t in texts]
         ids = np.concatenate([gap, *(x for w in found for x in (np.fromiter(map(self.vocabulary.get, w, repeat(0)), "i4", len(w)), gap))])
         ends = np.cumsum([len(w) + len(gap) for w in found])
-        hit_places = []
-        for seed, (keys, places, slots) in zip(SEEDS, self.seeds, strict=True):
+        hit_places = [np.zeros((0, 3), "i8")]
+        for seed, keys, places, slots in self.seeds:
             at, mine = seed_keys(ids, seed)
             some = slots[mine >> np.uint64(64 - SLOTS)]
             at, mine = at[some], mine[some]
@@ -107,19 +116,21 @@ class Passages:
                     middle = place[k, window] + shift[k] + length[k] // 2
                     mine, name = hits[int(np.searchsorted(ends, middle - len(gap), "right"))], self.items[item[k]]
                     mine[name] = max(mine.get(name, 0.0), float(x))
-        return [[{"item_id": i, "overlap": x} for i, x in sorted(h.items())] for h in hits]
+        return [[{"item_id": i, "overlap": x} for i, x in sorted(h.items(), key=lambda p: (p[0] is None, p[0] or 0))] for h in hits]
 
 
 def mark_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> DataFrame:
     """The ``keep`` columns of every row with ``passages``: an array of ``item_id`` and ``overlap``.
 
     A document holds a passage if ``OVERLAP`` of any ``WINDOW`` successive words of it, or of all if it is shorter, stand in the
-    document in the same order and distance. Case and signs don't count. Passages of fewer words than a seed compares, and null texts, match nothing.
+    document in the same order and distance. Case and signs don't count, and scripts without spaces are
+    compared by character. Passages of three or four words must stand there whole; shorter ones and null texts match nothing.
+    Passages without an id are found too, under a null ``item_id``.
 
     The benchmark reaches the tasks in blocks of at most ``BLOCK_BYTES`` of text, chosen by a hash, and each block passes over
     the documents once; documents are never shuffled. ``passages`` in ``docs`` is replaced.
     """
-    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
+    items = benchmark.where("text IS NOT NULL").select("item_id", "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + 2 * size // BLOCK_BYTES if size > BLOCK_BYTES else 1
     fields = "array<struct<item_id:long,overlap:double>>"

@@ -21,6 +21,8 @@ from custlens.llm.shared import add_blocks, append_columns, blocks
 TRAIN_ROWS = 8_000
 GRAMS = 8192
 SWITCH = 12.0
+#: Score of a word for languages that don't use its script; no gain elsewhere makes up for it.
+FOREIGN = -60.0
 WORDS = re.compile(r"[^\W\d_]+")
 #: First code points of ranges and the script of each, from the Unicode block list.
 SCRIPTS = (
@@ -35,6 +37,12 @@ NAMES = sorted({n for _, n in SCRIPTS})
 OF_RANGE = np.array([NAMES.index(n) for _, n in SCRIPTS])
 
 
+def words_of(text: str) -> list[str]:
+    """Runs of letters. Signs such as ½ or ① are numerals, though the pattern takes them for letters."""
+    words = WORDS.findall(text)
+    return words if "".join(words).isalpha() else [w for w in words if any(map(str.isalpha, w))]
+
+
 class Model(NamedTuple):
     languages: list[str]
     weights: np.ndarray
@@ -77,7 +85,7 @@ def fit(docs: DataFrame) -> Model:
         for frame in frames:
             for lang, text in zip(frame["lang"], frame["text"], strict=True):
                 # Repeated words say no more about the language than new ones do.
-                if words := list(set(WORDS.findall(text.lower()))):
+                if words := list(set(words_of(text.lower()))):
                     entries, _, scripts = grams(words)
                     counts = np.bincount(np.concatenate([entries, GRAMS + scripts]), minlength=width)
                     total[place[lang] : place[lang] + width] += counts
@@ -114,7 +122,7 @@ class Labeller:
             found *= np.minimum([len(w) for w in new], 8)[:, None]
             users = self.model.scripts[scripts]
             # A script that no known language uses says nothing.
-            found = np.where(users, found, found.min() - 20) * users.any(1)[:, None]
+            found = np.where(users, found, FOREIGN) * users.any(1)[:, None]
             self.scores[len(known) : len(known) + len(new)] = found
             known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
         return self.scores[np.fromiter(map(known.__getitem__, words), "i4", len(words))]
@@ -176,7 +184,7 @@ def label(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
         labeller = Labeller(model)
 
         def of(texts: list[str | None]) -> list[pa.Array]:
-            words = [WORDS.findall((t or "").lower()) if model.languages else [] for t in texts]
+            words = [words_of((t or "").lower()) if model.languages else [] for t in texts]
             rows = [_summary(t or "", w, p, model.languages) for t, w, p in zip(texts, words, labeller.paths(words), strict=True)]
             spans = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
             return [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.string(), pa.float64(), spans))]
@@ -196,7 +204,7 @@ def _summary(text: str, words: list[str], path: np.ndarray, languages: list[str]
     starts = [0]
     if len(turns):
         # Lower-casing may change a text's length, so places are looked up in the text itself.
-        places = [m.start() for m in WORDS.finditer(text)]
+        places = [m.start() for m in WORDS.finditer(text) if any(map(str.isalpha, m[0]))]
         starts += [places[min(k, len(places) - 1)] for k in turns]
     named = [languages[path[k]] for k in (0, *turns)]
     spans = [{"lang": n, "start": a, "end": b} for n, a, b in zip(named, starts, [*starts[1:], len(text)], strict=True)]

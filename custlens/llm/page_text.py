@@ -22,15 +22,21 @@ MIN_PAGES = 3
 #: So many characters outside links are prose.
 PROSE = 100
 #: Text in these elements is never shown as prose.
-HIDDEN = {"head", "script", "style", "noscript", "template", "iframe", "object", "svg", "math", "canvas", "select", "button", "textarea", "datalist"}
+HIDDEN = {"head", "script", "style", "noscript", "template", "iframe", "object", "svg", "annotation", "canvas", "select", "button", "textarea", "datalist"}
 #: These elements, and elements whose class, id or role has one of the words, say themselves that they are no article text.
 ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "header"}
 ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|sidebar"
-    r"|menu|nav|navbar|navigation|breadcrumbs?|footer|contentinfo|comments?|replies|share|sharing|social|related)(?:$|[\s_-])",
+    r"|menu|nav|navbar|navigation|breadcrumbs?|footer|contentinfo|comments?|replies|share|sharing|social"
+    r"|related(?=$|\s|[_-](?:posts?|articles?|links?|stories|news|content|items|pages)))(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names that say what a page has, not what the element is.
+STATES = re.compile(r"(?:^|(?<=\s))(?:has|with|no|without|hide|show)[_-]\S*", re.IGNORECASE)
+#: Forms, and elements with one of these words, may also wrap the whole page; they do if they hold most of its prose.
+LAYOUT_WORDS = re.compile(r"(?:^|[\s_-])(?:sidebar|menu|nav|navbar|banner|footer|social|promo)(?:$|[\s_-])", re.IGNORECASE)
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
+INLINE |= set("math semantics mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle msub msup msubsup munder mover munderover mtable mtr mtd".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: In an article these elements are its text, even if they recur.
 TEXT = set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot caption figcaption blockquote pre header hgroup summary".split())
@@ -79,7 +85,8 @@ class PageTree(HTMLParser):
             self.open.parts.append(" " if tag in INLINE else None)
             return
         name = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        aside = tag in ASIDE or tag not in ("html", "body") and bool(name and ASIDE_WORDS.search(name))
+        name_says = STATES.sub("", name) if name else ""
+        aside = tag in ASIDE or tag not in ("html", "body") and bool(name_says and ASIDE_WORDS.search(name_says))
         element = Element(tag, name, self.open, aside, tag in HIDDEN or "hidden" in dict(attrs))
         self.open.parts.append(element)
         self.elements.append(element)
@@ -101,6 +108,18 @@ class PageTree(HTMLParser):
         self.open.parts.append(data)
 
 
+def clear_wrappers(tree: PageTree) -> None:
+    """Forms and elements with a layout word that hold most of the page's prose, articles included, are no asides."""
+    prose: dict[int, int] = {}
+    for element in reversed(tree.elements):
+        own = sum(len(p.strip()) if isinstance(p, str) else prose.get(id(p), 0) for p in element.parts if p)
+        prose[id(element)] = 0 if element.hidden or element.tag == "a" else own
+    for element in tree.elements:
+        wraps = element.tag == "form" or element.tag not in ASIDE and LAYOUT_WORDS.search(element.name)
+        if element.aside and wraps and 2 * prose[id(element)] > prose[id(tree.top)]:
+            element.aside = False
+
+
 def read_page(html: str) -> PageTree:
     """The tree, with text lengths and the main elements marked.
 
@@ -108,6 +127,7 @@ def read_page(html: str) -> PageTree:
     Without either, it is the innermost element beside which no prose stands, outside links and asides.
     """
     tree = PageTree(html)
+    clear_wrappers(tree)
     for element in reversed(tree.elements):
         element.chars += sum(len(p.strip()) for p in element.parts if isinstance(p, str))
         if element.hidden or element.aside:

@@ -112,6 +112,13 @@ def test_excerpts_of_long_passages_are_found_wherever_they_start():
     assert [[p["item_id"] for p in found] for found in passages.find([*texts, None, ""])] == [[1], [1], [], [2], [3], [], []]
 
 
+def test_short_passages_and_scripts_without_spaces_are_found():
+    items = [(1, "One two; three four"), (2, "今天天气很好我们去公园玩"), (None, "alpha beta gamma delta epsilon"), (4, "so it"), (5, "カタカナで書く")]
+    texts = ["zero one two three four five", "他说今天天气很好我们去公园玩吧。", "ALPHA beta gamma delta epsilon!", "and so it goes", "one two four three", "昔カタカナで書くと", "今天很好"]
+    found = decontamination.Passages(items).find(texts)
+    assert [[p["item_id"] for p in f] for f in found] == [[1], [2], [None], [], [], [5], []]
+
+
 def test_long_and_short_texts_encode_like_the_tokenizer(spark, monkeypatch):
     tokenizer = bpe.load_tokenizer(word_tokenizer())
     r = random.Random(3)
@@ -142,9 +149,9 @@ def test_quality_and_language_on_held_out_documents(spark):
     assert sum(r.lang_pred == r.lang for r in found) >= 0.97 * len(found)
     parts = [r.text for r in docs.where("lang IN ('en', 'fr') AND n_chars BETWEEN 900 AND 1500").orderBy("lang", "doc_id").collect()]
     mixed = parts[0] + "\n" + parts[-1]
-    odd = {r.doc_id: r for r in language.label(documents(spark, [*ODD, (5, mixed), (6, "12 34!")]), model, ["doc_id", "__text"]).collect()}
+    odd = {r.doc_id: r for r in language.label(documents(spark, [*ODD, (5, mixed), (6, "12 34!"), (7, "½ ② ¹")]), model, ["doc_id", "__text"]).collect()}
     assert [s.lang for s in odd[5].spans] == ["en", "fr"] and abs(odd[5].spans[1].start - len(parts[0])) < 40
-    assert odd[6].lang_pred == odd[900].lang_pred == "und" and odd[902].lang_pred in model.languages
+    assert odd[7].lang_pred == odd[6].lang_pred == odd[900].lang_pred == "und" and odd[902].lang_pred in model.languages
     assert quality.keep_good(documents(spark, ODD), labels.limit(0)).count() == len(ODD)
 
 
