@@ -184,6 +184,19 @@ def region_links(
     return pd.concat([linked[linked["links"] > 0], pd.DataFrame({"vec_id": nodes, "links": 0, "root": nodes[roots]})])
 
 
+def unit_vectors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Vectors divided by their length, without those that have none; their number of components becomes part of the label."""
+    for frame in frames:
+        for width, rows in frame.groupby(frame["unit"].map(len)):
+            values = np.stack(rows["unit"])
+            largest = np.abs(values).max(1)
+            some = np.isfinite(largest) & (largest > 0)
+            # Division by the largest component keeps squares of very large and very small ones within range.
+            unit = values[some] / largest[some, None]
+            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+            yield rows[some].assign(label=f"{width}:" + rows["label"][some], unit=list(unit))
+
+
 class Router:
     """Regions of the vectors of one label: around centroids, and within each around shared offsets from its centroid.
 
@@ -235,14 +248,9 @@ def link_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     Equal vectors are searched as one that counts as often as it occurs. A region with more than ``REGION`` vectors is searched in
     parts: each part of its home vectors meets each part of its vectors in a task of its own, so no task holds more than two parts.
     """
-    value = F.col("embedding").cast("array<double>")
-    # Division by the largest component keeps squares of very large and very small ones within range.
-    largest = F.nullif(F.array_max(F.transform(value, F.abs)), F.lit(0.0))
-    norm = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda s, x: s + x * x))
-    scaled = vectors.where("label IS NOT NULL AND vec_id IS NOT NULL").withColumn("largest", largest).where("largest < double('infinity')")
-    scaled = scaled.withColumn("scaled", F.transform(value, lambda x: x / F.col("largest"))).withColumn("norm", norm).where("norm > 0")
-    group = F.concat_ws(":", F.size("scaled"), F.col("label").cast("string")).alias("label")
-    usable = scaled.select(F.col("vec_id").cast("long").alias("vec_id"), group, F.transform("scaled", lambda x: x / F.col("norm")).alias("unit"))
+    present = vectors.where("label IS NOT NULL AND vec_id IS NOT NULL AND size(embedding) > 0 AND NOT exists(embedding, x -> x IS NULL)")
+    plain = present.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), F.col("embedding").cast("array<double>").alias("unit"))
+    usable = plain.mapInPandas(unit_vectors, "vec_id long, label string, unit array<double>")
     usable = usable.withColumns({"h1": F.xxhash64("label", "unit"), "h2": F.xxhash64(F.lit(1), "label", "unit")})
     one = [F.any_value(c).alias(c) for c in ("label", "unit")]
     different = checkpointed(usable.groupBy("h1", "h2").agg(F.min("vec_id").alias("first"), F.count_distinct("vec_id").alias("copies"), *one))
