@@ -25,18 +25,31 @@ PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 EXACT_SUM_PLACES = ((1e-4, 28), (1e13, 15), (1e22, 6), (1e28, 0))
 
 
+def exact_parts(value: Column) -> list[Column]:
+    """A double as parts of which one holds it and the others are null. Sums of each part are exact, but for the last one's.
+
+    The last part holds values of 10^28 and more, which are added as doubles.
+    """
+    size, parts, below = F.abs(value), [], F.lit(False)
+    for bound, places in EXACT_SUM_PLACES:
+        parts.append(F.when(~below & (size < bound), value).cast(DecimalType(28, places)))
+        below = size < bound
+    return [*parts, F.when(~below, value)]
+
+
+def total_of_parts(sums: list[Column]) -> Column:
+    """The total, as a double, of sums of :func:`exact_parts`; 0 when all are null."""
+    first, *others = [F.coalesce(s.cast("double"), F.lit(0.0)) for s in sums]
+    return sum(others, first)
+
+
 def exact_sum(c: str | Column) -> Column:
     """Sum of a column of doubles, the same in any order of rows; null when there are none.
 
     Only values of 10^28 and more are added as doubles.
     """
     value = F.col(c) if isinstance(c, str) else c
-    size, sums, below = F.abs(value), [], F.lit(False)
-    for bound, places in EXACT_SUM_PLACES:
-        sums.append(F.sum(F.when(~below & (size < bound), value).cast(DecimalType(28, places))).cast("double"))
-        below = size < bound
-    sums.append(F.sum(F.when(~below, value)))
-    return F.when(F.count(value) > 0, sum((F.coalesce(s, F.lit(0.0)) for s in sums[1:]), F.coalesce(sums[0], F.lit(0.0))))
+    return F.when(F.count(value) > 0, total_of_parts([F.sum(part) for part in exact_parts(value)]))
 
 
 def exact_mean(c: str | Column) -> Column:

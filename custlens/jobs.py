@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.operators import approximate, cleaning, dashboard, lapse, links, quality, reports
+from custlens.operators import approximate, cleaning, dashboard, history, lapse, links, master, quality, reports
 from custlens.operators.profiles import customer_profiles as build_profiles
 from custlens.operators.profiles import order_summary as build_order_summary
 from custlens.operators.profiles import ticket_summary as build_ticket_summary
@@ -21,12 +21,13 @@ from custlens.operators.profiles import (
     attach_metrics, customer_parts_from_pairs, finish_order_summary, order_parts_by_customer_category,
 )
 from custlens.operators.dashboard import Selection
+from custlens.operators.pseudonyms import pseudonymised
 from custlens.operators.schemas import PROFILE_SCHEMA, QUALITY_REPORT_SCHEMA, RESULT_SCHEMAS
 from custlens.plans.batch import read_parquet_exports, run_batch
 from custlens.plans.dashboard import dashboard_view as run_dashboard_view
 from custlens.plans.dashboard import export_customers, read_export
 from custlens.plans.normalise import normalise_exports
-from custlens.sources.exports import Exports
+from custlens.sources.exports import CUSTOMERS_TABLE, ORDERS_TABLE, TICKETS_TABLE, Exports
 from custlens.sources.published import publish, read_published
 from custlens.sources.storage import scratch_folder
 
@@ -425,3 +426,35 @@ def customer_lapse_model(spark: SparkSession, folder: str, cutoff: date = date(2
     e = exports(spark, folder)
     return lapse.score_lapses(cleaning.clean_customers(e.customers), cleaning.clean_orders(e.orders),
                               cleaning.clean_tickets(e.tickets), cutoff, scratch_folder(spark, "lapse-model"))
+
+
+def customer_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Signups, orders and tickets of each customer, with revenue to date and open tickets at each moment."""
+    e = exports(spark, folder)
+    return history.customer_timeline(cleaning.clean_customers(e.customers), cleaning.clean_orders(e.orders), cleaning.clean_tickets(e.tickets))
+
+
+def order_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish orders exported again with other values, and the number of their order ids; returns the corrections."""
+    root = scratch_folder(spark, "corrections")
+    found = spark.read.parquet(publish(history.order_corrections(exports(spark, folder).orders), root, "order_corrections", fmt="parquet"))
+    publish(found.agg(F.count_distinct("order_id").alias("corrected_order_ids")), root, "corrected_order_ids")
+    return found
+
+
+def customer_master_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """One merged record per customer id, with the fields on which its records disagree."""
+    return master.merge_customers(cleaning.clean_customers(exports(spark, folder).customers))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores from 1 to 5 of how recently, how often and for how much each customer orders."""
+    e = exports(spark, folder)
+    return master.rfm_scores(cleaning.clean_customers(e.customers), build_order_summary(cleaning.clean_orders(e.orders)))
+
+
+def pseudonymised_exports(spark: SparkSession, folder: str, secret: str = "replace this before sharing") -> DataFrame:
+    """Publish the exports with pseudonyms for keys and names; returns the customer profiles built from the copies."""
+    root, copies = scratch_folder(spark, "pseudonymised"), pseudonymised(exports(spark, folder), secret)
+    names = (CUSTOMERS_TABLE, ORDERS_TABLE, TICKETS_TABLE)
+    return profiles_of(Exports(*[spark.read.parquet(publish(df, root, name, fmt="parquet")) for name, df in zip(names, copies)]))

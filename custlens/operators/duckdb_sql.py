@@ -461,7 +461,49 @@ best AS (SELECT dataset, field, lower(t) AS g, t AS standard FROM trimmed
   QUALIFY row_number() OVER (PARTITION BY dataset, field, lower(t) ORDER BY n DESC, t) = 1)
 SELECT dataset, field, exported, standard, "rows" FROM texts JOIN best USING (dataset, field) WHERE lower(t) = g"""
 
+CUSTOMER_TIMELINE = _with(_TYPED_ORDERS, _DEDUP_ORDERS, _CLEAN_CUSTOMERS, _CLEAN_TICKETS) + """, events AS (
+  SELECT customer_id, signup_date AS event_time, 'signup' AS event, source_row FROM clean_customers
+  UNION ALL SELECT customer_id, order_date, 'order', source_row FROM dedup_orders
+  UNION ALL SELECT customer_id, created_date, 'ticket_opened', source_row FROM clean_tickets
+  UNION ALL SELECT customer_id, resolved_date, 'ticket_resolved', source_row FROM clean_tickets)
+SELECT customer_id, event_time, event, source_row,
+  coalesce((SELECT CAST(sum(net_revenue) AS DOUBLE) FROM dedup_orders o
+    WHERE o.customer_id = e.customer_id AND o.order_date <= e.event_time), 0) AS revenue_to_date,
+  (SELECT count(*) FROM clean_tickets t WHERE t.customer_id = e.customer_id AND t.created_date <= e.event_time
+    AND (t.resolved_date IS NULL OR t.resolved_date > e.event_time)) AS open_tickets
+FROM events e WHERE customer_id IS NOT NULL AND event_time IS NOT NULL"""
+
+_MERGED = ("customer_name", "signup_date", "region", "segment", "industry", "account_owner", "contract_tier", "employee_count", "country",
+           "active_flag")
+CUSTOMER_MASTER_MERGE = _with(_CLEAN_CUSTOMERS) + f"""SELECT min(source_row) AS source_row, customer_id,
+  {", ".join(f"first({c} ORDER BY source_row) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in _MERGED)}, count(*) AS records,
+  list_filter([{", ".join(f"CASE WHEN count(DISTINCT {c}) > 1 THEN '{c}' END" for c in _MERGED)}], lambda c: c IS NOT NULL) AS conflicts
+FROM clean_customers WHERE customer_id IS NOT NULL GROUP BY customer_id"""
+
+_COMPARED = ("customer_id", "order_date", "order_amount", "currency", "product_category", "quantity", "discount_pct", "sales_channel",
+             "payment_status", "delivery_status", "sales_rep", "source_system")
+ORDER_CORRECTIONS = _with(_TYPED_ORDERS) + f""", kept AS (
+  SELECT * FROM billing_orders WHERE NOT {_is_missing('order_id')} QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY source_row) = 1),
+compared AS (
+  SELECT x.source_row, x.order_id, k.source_row AS kept_source_row, list_filter([{", ".join(
+    f"CASE WHEN {_nm(f'x.{c}')} IS DISTINCT FROM {_nm(f'k.{c}')} THEN '{c}' END" for c in _COMPARED)}], lambda c: c IS NOT NULL) AS changed_fields
+  FROM billing_orders x JOIN kept k ON x.order_id = k.order_id AND x.source_row > k.source_row)
+SELECT c.*, CAST(k.net_revenue AS DOUBLE) AS kept_net_revenue, CAST(x.net_revenue AS DOUBLE) AS net_revenue
+FROM compared c JOIN typed_orders k ON k.source_row = kept_source_row JOIN typed_orders x ON x.source_row = c.source_row
+WHERE len(changed_fields) > 0"""
+
+CUSTOMER_RFM_SCORES = _with(_TYPED_ORDERS, _DEDUP_ORDERS, _CLEAN_CUSTOMERS, _ORDER_SUMMARY) + """, known AS (
+  SELECT customer_id, last_order_date, order_count, coalesce(revenue_sum, 0) AS revenue FROM order_summary
+  WHERE last_order_date IS NOT NULL AND customer_id IN (SELECT customer_id FROM clean_customers))
+SELECT customer_id, 1 + 5 * (rank() OVER (ORDER BY last_order_date) - 1) // count(*) OVER () AS recency_score,
+  1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER () AS frequency_score,
+  1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS monetary_score FROM known"""
+
 STATEMENTS: dict[str, str] = {
+    "customer_timeline": CUSTOMER_TIMELINE,
+    "customer_master_merge": CUSTOMER_MASTER_MERGE,
+    "order_corrections": ORDER_CORRECTIONS,
+    "customer_rfm_scores": CUSTOMER_RFM_SCORES,
     "quarantine_by_source_system": QUARANTINE_BY_SOURCE_SYSTEM,
     "ticket_sla_breaches": TICKET_SLA_BREACHES,
     "signup_cohort_retention": SIGNUP_COHORT_RETENTION,

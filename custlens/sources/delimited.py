@@ -43,7 +43,7 @@ WRITE_OPTIONS = {
 }
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str | list[str], schema: StructType, multi_line: bool = True) -> DataFrame:
     """Read headered CSV files (a file, folder or glob) with a declared schema, values as written."""
     return spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).schema(schema).csv(path)
 
@@ -63,7 +63,7 @@ def _numbered(df: DataFrame) -> DataFrame:
     return placed.join(splits, ["_file", "_start"]).select(number.alias("source_row"), *df.columns)
 
 
-def read_text_export(spark: SparkSession, path: str, schema: StructType,
+def read_text_export(spark: SparkSession, path: str | list[str], schema: StructType,
                      tokens: Iterable[str] = MISSING_TOKENS, multi_line: bool = True, others: bool = False) -> DataFrame:
     """Read a raw export as text; every missing-value token (and an empty field) becomes null.
 

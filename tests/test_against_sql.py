@@ -10,7 +10,8 @@ CORE_ON_ODD = (
     "customer_profiles", "clean_orders", "clean_customers", "clean_tickets", "data_quality_report",
     "order_summary", "ticket_summary", "category_revenue", "quarantine_invalid_orders",
     "quarantine_invalid_tickets", "duplicate_order_ids", "duplicate_customer_ids", "extended_quality_counts",
-    "filtered_category_revenue", "unattributed_orders", "revenue_reconciliation",
+    "filtered_category_revenue", "unattributed_orders", "revenue_reconciliation", "customer_timeline",
+    "order_corrections", "customer_master_merge", "customer_rfm_scores",
 )
 
 
