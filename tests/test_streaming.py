@@ -47,7 +47,6 @@ def test_order_streams_equal_batch_results_after_restart(spark, tmp_path):
         for q in queries:
             q.awaitTermination()
             assert q.exception() is None
-        for q in queries[:2]:
             plan = q._jsq.explainInternal(False)
             assert "StateStoreSave" in plan and "Python" not in plan and "Pandas" not in plan
     raw = _orders(spark, all_rows)
