@@ -73,6 +73,28 @@ def test_ticket_stream_counts_every_row(spark, tmp_path):
     assert _rows(jobs.read_ticket_summary(spark, str(tmp_path / "out"))) == _rows(expected)
 
 
+def test_kpi_stream_equals_batch_kpis_and_runs_no_python(spark, tmp_path):
+    from custlens.sources.exports import CUSTOMERS_SCHEMA
+
+    # Made-up customers without tickets.
+    customers = conform(spark.createDataFrame([(0, "C-1"), (1, "C-2"), (2, None)], "source_row bigint, customer_id string"), CUSTOMERS_SCHEMA)
+    tickets = conform(spark.createDataFrame([], "source_row bigint"), TICKETS_SCHEMA)
+    folders = {name: str(tmp_path / name) for name in ("customers", "orders", "tickets")}
+    customers.write.parquet(folders["customers"])
+    tickets.write.parquet(folders["tickets"])
+    for batch in BATCHES:
+        _land(spark, folders["orders"], batch)
+        streams = [spark.readStream.schema(schema).parquet(folders[name])
+                   for name, schema in (("customers", CUSTOMERS_SCHEMA), ("orders", ORDERS_SCHEMA), ("tickets", TICKETS_SCHEMA))]
+        for query in jobs.profile_state_streams(*streams, str(tmp_path / "out"), str(tmp_path / "checkpoints")):
+            query.awaitTermination()
+            plan = query._jsq.explainInternal(False)
+            assert query.exception() is None and "Python" not in plan and "Pandas" not in plan
+    clean = cleaning.clean_customers(customers)
+    expected = profiles.customer_profiles(clean, cleaning.clean_orders(_orders(spark, [r for b in BATCHES for r in b])), cleaning.clean_tickets(tickets))
+    assert _rows(jobs.read_kpi_summary(spark, str(tmp_path / "out"), clean.schema)) == _rows(reports.kpi_summary(expected))
+
+
 def test_at_risk_table_follows_flags_and_ignores_a_replayed_batch(spark, tmp_path):
     from custlens.sources.exports import CUSTOMERS_SCHEMA
     from custlens.streaming import at_risk
