@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from custlens.llm.shared import checkpointed
+
 BITS = 4
-SPLIT_SAMPLE = 4096
 RUNS = 8192
 
 
@@ -39,21 +40,33 @@ def hilbert_index(point: Sequence[int], bits: int) -> int:
     return index
 
 
-def quantised(df: DataFrame, column: str) -> Column:
-    """Number of split points at or below the value: 0 to ``2**BITS - 1``; nulls take 0.
+def split_points(df: DataFrame, value: Column) -> list:
+    """At most ``2**BITS - 1`` values, each of which begins a part, so that parts hold even numbers of the non-null rows.
 
-    Split points even out the rows. They come from a sample of at most ``SPLIT_SAMPLE`` distinct values, chosen
-    by hash and weighted by their number of rows; every row is placed by them.
+    The rows below each different value are counted range by range. A value that fills several parts leaves too few
+    split points behind it, so the values that follow it are split points until there are enough. Only the first few values of
+    every part can be, and only those are collected.
     """
+    cells = 2**BITS
+    seen = df.where(value.isNotNull()).groupBy(value.alias("v")).agg(F.count("*").alias("n"))
+    dealt = checkpointed(seen.repartitionByRange("v").select("v", "n", F.spark_partition_id().alias("range")))
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = dealt.groupBy("range").agg(F.sum("n").alias("rows")).select(
+        "range", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"), F.sum("rows").over(Window.partitionBy()).alias("total"))
+    below = F.col("start") + F.sum("n").over(Window.partitionBy("range").orderBy("v")) - F.col("n")
+    parts = dealt.join(ranges, "range").select("v", "total", below.alias("below")).withColumn("part", F.expr(f"below * {cells} div total"))
+    firsts = parts.withColumn("place", F.row_number().over(Window.partitionBy("part").orderBy("v"))).where(F.col("place") < cells)
+    splits = []
+    for row in firsts.orderBy("below").collect():
+        if len(splits) < cells - 1 and row["part"] > len(splits):
+            splits.append(row["v"])
+    return splits
+
+
+def quantised(df: DataFrame, column: str) -> Column:
+    """Number of split points at or below the value: 0 to ``2**BITS - 1``; nulls take 0. Of a text, the first 64 characters count."""
     value = F.substring(column, 1, 64) if df.schema[column].dataType.typeName() == "string" else F.col(column)
-    seen = df.where(F.col(column).isNotNull()).groupBy(value.alias("v")).count()
-    rows = sorted(tuple(r) for r in seen.orderBy(F.xxhash64("v"), "v").limit(SPLIT_SAMPLE).collect())
-    share, below, splits = sum(n for _, n in rows) / 2**BITS, 0, []
-    for v, n in rows:
-        if below >= share * (len(splits) + 1) and len(splits) < 2**BITS - 1:
-            splits.append(v)
-        below += n
-    return sum((F.coalesce((value >= F.lit(s)).cast("int"), F.lit(0)) for s in splits), F.lit(0))
+    return sum((F.coalesce((value >= F.lit(s)).cast("int"), F.lit(0)) for s in split_points(df, value)), F.lit(0))
 
 
 def shard_rows(df: DataFrame, dimensions: Sequence[str], key: str, shards: int) -> DataFrame:

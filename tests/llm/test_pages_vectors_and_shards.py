@@ -183,3 +183,11 @@ def test_shards_are_even_and_narrow(spark):
     spread = found.groupby("shard")["size"].agg(lambda x: x.max() - x.min())
     assert spread.median() < 600 and found.groupby("shard")["source"].nunique().median() <= 4
     assert sharding.shard_rows(df.limit(0), ("source", "size"), "id", 16).count() == 0
+
+
+def test_split_points_even_out_all_rows(spark):
+    df = spark.range(16_000).selectExpr("id * 7919 % 16000 AS size", "if(id < 12000, 5, id) AS heavy")
+    cells = df.groupBy(sharding.quantised(df, "size").alias("cell")).count().collect()
+    assert sorted(map(tuple, cells)) == [(cell, 1000) for cell in range(16)]
+    # One value fills twelve parts; those that follow it begin the next ones.
+    assert sharding.split_points(df, df["heavy"]) == [*range(12_000, 12_012), 13_000, 14_000, 15_000]
