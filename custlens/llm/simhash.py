@@ -65,14 +65,14 @@ def linked_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     masks = F.array(*[F.struct(F.lit(i).alias("mask"), F.col("fp").bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(covering_masks(radius))])
     rows = prints.select(F.col("fingerprint").alias("fp")).distinct().select("fp", F.explode(masks).alias("b")).select("fp", "b.mask", "b.key")
     shared = rows.groupBy("mask", "key").agg(F.min("fp").alias("least"), F.max("fp").alias("most")).where("least < most").drop("most")
-    crowded = checkpointed(rows.join(shared, ["mask", "key"]))
+    crowded = checkpointed(rows.join(shared.hint("merge"), ["mask", "key"]))
     stars = crowded.where(F.col("fp") != F.col("least")).where(close("fp", "least", radius)).select(F.col("fp").alias("a"), F.col("least").alias("b"))
     near = checkpointed(connected_components(stars))
-    named = crowded.drop("least").join(near.withColumnRenamed("node", "fp"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    named = crowded.drop("least").join(near.withColumnRenamed("node", "fp").hint("merge"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     mixed = named.groupBy("mask", "key").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 < c2").select("mask", "key")
-    left = checkpointed(named.join(mixed, ["mask", "key"]))
+    left = checkpointed(named.join(mixed.hint("merge"), ["mask", "key"]))
     right = left.select("mask", "key", F.col("fp").alias("fp2"), F.col("component").alias("component2"))
-    across = left.join(right, ["mask", "key"]).where(F.col("component") < F.col("component2")).where(close("fp", "fp2", radius))
+    across = left.join(right.hint("merge"), ["mask", "key"]).where(F.col("component") < F.col("component2")).where(close("fp", "fp2", radius))
     links = across.select(F.col("component").alias("a"), F.col("component2").alias("b"))
     return connected_components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
 
@@ -82,9 +82,9 @@ def first_of_groups(prints: DataFrame, radius: int, key: str) -> DataFrame:
     groups = linked_fingerprints(prints, radius).withColumnRenamed("node", "fingerprint")
     least = prints.groupBy("fingerprint").agg(F.min(key).alias("least"))
     group = F.coalesce("component", "fingerprint").alias("component")
-    named = checkpointed(least.join(groups, "fingerprint", "left").select("fingerprint", "least", group))
+    named = checkpointed(least.join(groups.hint("merge"), "fingerprint", "left").select("fingerprint", "least", group))
     firsts = named.groupBy("component").agg(F.min("least").alias("first"))
-    return named.join(firsts, "component").select("fingerprint", "first")
+    return named.join(firsts.hint("merge"), "component").select("fingerprint", "first")
 
 
 def near_duplicates(docs: DataFrame, words: int, radius: int) -> DataFrame:
@@ -96,7 +96,7 @@ def near_duplicates(docs: DataFrame, words: int, radius: int) -> DataFrame:
     """
     prints = checkpointed(fingerprints(docs, words))
     named = first_of_groups(prints, radius, "doc_id").withColumnRenamed("first", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int, radius: int) -> DataFrame:

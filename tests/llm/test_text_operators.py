@@ -160,3 +160,11 @@ def test_empty_tables_give_no_rows(spark):
     assert line_dedup.drop_repeated_lines(none).count() == simhash.near_duplicates(none, 4, 4).count() == 0
     assert bpe.encode_texts(none, word_tokenizer()).count() == 0
     assert language.label(none, language.fit(none), ["doc_id"]).count() == 0
+
+
+def test_groups_of_near_copies_are_joined_without_broadcasts(spark):
+    docs = spark.createDataFrame([(1, "one two three four five"), (2, "one two three four five"), (3, "")], "doc_id long, text string")
+    found = simhash.near_duplicates(docs, words=4, radius=4)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert sorted((r["doc_id"], r["component_id"]) for r in found.collect()) == [(1, 1), (2, 1), (3, 3)]
