@@ -107,7 +107,7 @@ def drop_near_duplicates(docs: DataFrame, words: int, radius: int) -> DataFrame:
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("hash"))
     keyed = docs.withColumn("__key", key)
     prints = checkpointed(fingerprints(keyed, words, "__key").groupBy("__key", "fingerprint").agg(F.count("*").alias("rows")))
-    ranked = prints.join(first_of_groups(prints, radius, "__key"), "fingerprint")
+    ranked = prints.join(first_of_groups(prints, radius, "__key").hint("merge"), "fingerprint")
     other = checkpointed(ranked.where("__key <> first OR rows > 1").select("__key", (F.col("__key") == F.col("first")).alias("stays")))
     repeated = keyed.join(other.where("stays").select("__key"), "__key", "left_semi").dropDuplicates(["__key"])
     return keyed.join(other.select("__key"), "__key", "left_anti").select(docs.columns).union(repeated.select(docs.columns))
