@@ -56,22 +56,22 @@ def customer_timeline(customers: DataFrame, orders: DataFrame, tickets: DataFram
 def order_corrections(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
     """Raw order rows that repeat an earlier order id with other values, the fields that differ, and both net revenues.
 
-    Each is compared with the first row of its id, which cleaning keeps, as exported; missing values are all equal. Only ids on
-    more than one row are looked at, and a row meets one other, so an id on very many rows makes no pairs of them.
+    Each is compared with the first row of its id, which cleaning keeps, as exported; missing values are all equal. The table is
+    shuffled once, by order id. Rows of ids that occur once go no further, and a row meets one other, so an id on very many rows
+    makes no pairs of them.
     """
     raw = conform(raw, ORDERS_SCHEMA, others=True)
     fields = [c for c in raw.columns if c != "source_row"]
     plain = raw.select("source_row", *[null_if_missing(c, tokens).alias(c) for c in fields]).where("order_id IS NOT NULL")
-    repeated = (plain.groupBy("order_id").agg(F.min("source_row").alias("kept_source_row"), F.count(F.lit(1)).alias("_rows"))
-                .where("_rows > 1").drop("_rows"))
-    rows = plain.join(repeated, "order_id")
-    kept = rows.where("source_row = kept_source_row").select("order_id", F.struct(*[F.col(f"`{c}`") for c in fields]).alias("_kept"))
-    later = rows.where("source_row > kept_source_row").select(
-        "order_id", "source_row", "kept_source_row", F.struct(*[F.col(f"`{c}`") for c in fields]).alias("_later"))
+    same_id = Window.partitionBy("order_id")
+    repeated = plain.withColumns({"kept_source_row": F.min("source_row").over(same_id), "_rows": F.count(F.lit(1)).over(same_id)}).where("_rows > 1")
+    row = F.struct(*[F.col(f"`{c}`") for c in fields])
+    kept = F.collect_list(F.when(F.col("source_row") == F.col("kept_source_row"), row)).over(same_id)
+    later = repeated.select("order_id", "source_row", "kept_source_row", row.alias("_later"), kept.alias("_kept")).where("source_row > kept_source_row")
     differs = [F.when(~F.col("_later")[c].eqNullSafe(F.col("_kept")[c]), F.lit(c)) for c in fields]
     revenue = lambda row: net_revenue(number_text(F.col(row)["order_amount"], tokens), number_text(F.col(row)["discount_pct"], tokens))
     return (
-        later.join(kept, "order_id").withColumn("changed_fields", F.array_compact(F.array(*differs))).where("size(changed_fields) > 0")
+        later.withColumn("_kept", F.explode("_kept")).withColumn("changed_fields", F.array_compact(F.array(*differs))).where("size(changed_fields) > 0")
         .select("source_row", "order_id", "kept_source_row", "changed_fields",
                 revenue("_kept").alias("kept_net_revenue"), revenue("_later").alias("net_revenue"))
     )

@@ -90,3 +90,13 @@ def test_files_with_other_columns(spark, tmp_path):
     assert [tuple(r) for r in rows] == [(1, "C-1", None, None, None, "x"), (2, "C-2", 'North, "A"', None, None, None), (3, None, None, "Retail", None, None)]
     with pytest.raises(ValueError, match="crm_customers"):
         read_changing_export(spark, str(tmp_path / "c.csv"), "crm_customers")
+
+
+def test_corrections_shuffle_the_orders_once(spark, capsys):
+    names = "source_row long, order_id string, order_amount string, sales_rep string"
+    # Made-up orders: one id is exported three times, the last time as at first.
+    rows = [(1, "a", "5", "X"), (2, "a", "6", "NA"), (3, "a", "5", "X"), (4, "b", "7", None), (5, None, "1", None), (6, "NULL", "2", None)]
+    found = history.order_corrections(spark.createDataFrame(rows, names))
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert [tuple(r) for r in found.collect()] == [(2, "a", 1, ["order_amount", "sales_rep"], 5.0, 6.0)]
