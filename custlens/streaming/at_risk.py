@@ -5,7 +5,8 @@ Each micro-batch adds its tickets to additive per-customer ticket sums, appends
 recomputes the risk flag only for the customers it touches, and replaces their rows in the at-risk
 table: a customer whose reasons all clear leaves it. The three tables of a batch are written to a
 fresh folder and committed together with the batch id; a batch that runs again after a stop finds
-its id already committed and does nothing, so no ticket is counted twice.
+its id already committed and does nothing, so no ticket is counted twice. Customers are joined by
+merging, never by a broadcast, so none of their rows pass through the driver.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def _state_schemas(spark: SparkSession) -> dict[str, StructType]:
 def _flag(customers: DataFrame, parts: DataFrame) -> DataFrame:
     """At-risk rows among ``customers`` given per-customer ticket parts."""
     means = finish_ticket_parts(parts).select("customer_id", "avg_resolution_days", "avg_satisfaction_score")
-    joined = customers.join(means, "customer_id", "left")
+    joined = customers.join(means.hint("merge"), "customer_id", "left")
     return (joined.where(risk_flag("avg_satisfaction_score", "avg_resolution_days", "active_flag"))
             .select(*AT_RISK_COLUMNS))
 
@@ -73,7 +74,7 @@ def _apply(root: str):
             customers = state["customers"].unionByName(new_customers)
             parts = add_ticket_parts(state["ticket_parts"], delta)
             affected = (delta.select("customer_id").unionByName(new_customers.select("customer_id"))
-                        .where(F.col("customer_id").isNotNull()).distinct())
+                        .where(F.col("customer_id").isNotNull()).distinct().hint("merge"))
             recompute = (customers.join(affected, "customer_id", "left_semi")
                          .unionByName(new_customers.where(F.col("customer_id").isNull())))
             flagged = _flag(recompute, parts.join(affected, "customer_id", "left_semi"))

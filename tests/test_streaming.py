@@ -147,3 +147,17 @@ def test_kept_orders_survive_stops_and_replays(spark, tmp_path):
     sink(rows, 0)
     sink(rows, 0)
     assert read_batches(spark, root, rows.schema).count() == 1
+
+
+def test_at_risk_customers_are_found_without_a_broadcast(spark, capsys):
+    from custlens.operators.cleaning import clean_customers
+    from custlens.plans.refresh import ticket_parts
+    from custlens.sources.exports import CUSTOMERS_SCHEMA, conform
+    from custlens.streaming import at_risk
+
+    customers = clean_customers(conform(spark.createDataFrame([(1, "a"), (2, "b")], "source_row long, customer_id string"), CUSTOMERS_SCHEMA))
+    tickets = spark.createDataFrame([("a", "t", 9, 5.0), ("b", "u", 1, 5.0)], "customer_id string, ticket_id string, resolution_days long, satisfaction_score double")
+    flagged = at_risk._flag(customers, ticket_parts(tickets))
+    flagged.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [r.source_row for r in flagged.collect()] == [1]
