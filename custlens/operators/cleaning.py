@@ -96,9 +96,11 @@ def dedupe_orders_keep_first(raw: DataFrame, tokens: Iterable[str] = MISSING_TOK
 
 
 def first_raw_orders(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
-    """The raw order rows that survive deduplication: the first row of every order id."""
-    keyed = raw.withColumn("_order_key", null_if_missing("order_id", tokens))
-    return keep_first(keyed, "_order_key").drop("_order_key")
+    """The raw order rows that survive deduplication: the first row of every order id. A missing id is null.
+
+    The id itself is the key, so it is shuffled once.
+    """
+    return keep_first(raw.withColumn("order_id", null_if_missing("order_id", tokens)), "order_id")
 
 
 def clean_orders(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:

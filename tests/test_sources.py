@@ -1,6 +1,8 @@
 """Readers and writers: CSV round trips, versioned publishing, workbook decoding, load fallback."""
 
 import io
+import os
+import re
 import zipfile
 
 import pytest
@@ -165,3 +167,9 @@ def test_plain_exports_keep_unknown_columns_in_any_order(spark, tmp_path, files)
     assert found.columns[-3:] == ["net_revenue", "note", "customer_name"]
     kept = found.select("order_id", "order_amount", "note", "customer_name").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([("SO-1", 5.0, "x", "Anna O'Neil"), (None, 7.0, " y ", None)], key=str)
+
+
+def test_published_files_take_the_options_of_their_format(spark, tmp_path):
+    folder = publish(spark.range(3), str(tmp_path), "numbers", fmt="parquet", compression="zstd")
+    files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
