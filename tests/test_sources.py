@@ -173,3 +173,21 @@ def test_published_files_take_the_options_of_their_format(spark, tmp_path):
     folder = publish(spark.range(3), str(tmp_path), "numbers", fmt="parquet", compression="zstd")
     files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
     assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+@pytest.mark.parametrize("prefix", ["", "x:"])
+def test_long_sheets_are_parsed_in_parts(prefix):
+    # A comment and a CDATA section that look like ends of rows, and more text than one part holds.
+    filler = "<!--</row></x:row>" + "a" * 3_000_000 + "-->"
+    rows = "".join(f'<row r="{i}">{filler if i == 500 else ""}<c r="B{i}" t="inlineStr"><is><t><![CDATA[</row></x:row>{i}]]></t></is></c></row>'
+                   for i in range(1, 20_001))
+    content = _workbook(rows, [])
+    if prefix:
+        with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(out := io.BytesIO(), "w") as new:
+            for name in old.namelist():
+                text = old.read(name).decode()
+                if "worksheets" in name:
+                    text = re.sub(r"<(/?)(worksheet|sheetData|row|c|is|t)(?=[ >])", r"<\1x:\2", text.replace("</row></x:row>", "@")).replace("xmlns=", "xmlns:x=").replace("@", "</row></x:row>")
+                new.writestr(name, text)
+        content = out.getvalue()
+    assert list(first_sheet_rows(content)) == [(i, [None, f"</row></x:row>{i}"]) for i in range(1, 20_001)]
