@@ -191,3 +191,17 @@ def test_long_sheets_are_parsed_in_parts(prefix):
                 new.writestr(name, text)
         content = out.getvalue()
     assert list(first_sheet_rows(content)) == [(i, [None, f"</row></x:row>{i}"]) for i in range(1, 20_001)]
+
+
+def test_numbering_rows_by_file_moves_none_of_them(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text(",".join(ORDERS_SCHEMA.names[1:]) + "\n")
+    (tmp_path / "a.xlsx").write_bytes(_workbook("", []))
+    # Even where tables of any size are joined by shuffling both.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        read_text_export(spark, str(tmp_path / "a.csv"), ORDERS_SCHEMA).explain()
+        read_workbooks(spark, str(tmp_path), CUSTOMERS_SCHEMA).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plans = capsys.readouterr().out
+    assert plans.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plans
