@@ -6,186 +6,110 @@ corpus; two sets can only be similar enough if they share one of their first few
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+import string
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custlens.llm.shared import add_blocks, blocks, checkpointed
+from custlens.llm.shared import checkpointed
 
-WORDS = 5
-RARITY_BITS = 16
+RARITY_SLOTS = 1 << 16
 FILTER_BITS = 26
-SPACE = np.zeros(256, bool)
-SPACE[[9, 10, 11, 12, 13, 32]] = True
-STEP = 0x9E3779B97F4A7C15
-MIX = np.uint64(0xD6E8FEB86659FD93)
+SHINGLE = "get(words, i), get(words, i + 1), get(words, i + 2), get(words, i + 3), get(words, i + 4)"
+STARTS = "sequence(0, greatest(size(words) - 5, 0))"
 
 
-class Lines(NamedTuple):
-    """Distinct shingles of some texts' lines, in order of line and key; a key starts with the shingle's rarity."""
+def line_words(texts: DataFrame) -> DataFrame:
+    """``(doc, hash, line, words, id)`` for every line with a word; lines of the same words have the same id.
 
-    line: np.ndarray
-    key: np.ndarray
-    document: np.ndarray
-    number: np.ndarray
+    Case of A-Z and the kind of white space don't count.
+    """
+    plain = F.translate("text", string.ascii_uppercase + "\t\v\f\r", string.ascii_lowercase + "    ")
+    lines = texts.select("doc", "hash", F.posexplode(F.split(plain, "\n")).alias("line", "plain")).where("trim(plain) <> ''")
+    words = lines.select("doc", "hash", "line", F.array_remove(F.split("plain", " "), "").alias("words"))
+    return words.withColumn("id", F.xxhash64("words"))
+
+
+def _rarity_slot(shingle: Column) -> Column:
+    return shingle.bitwiseAND(RARITY_SLOTS - 1).cast("int")
+
+
+def shingle_rarity(lines: DataFrame) -> Column:
+    """An array with the rank, from 0 for rare to 127, of each hash slot that shingles fall into."""
+    slots = lines.select("words", F.explode(F.expr(STARTS)).alias("i")).select(_rarity_slot(F.expr(f"xxhash64({SHINGLE})")).alias("slot"))
+    counts = np.zeros(RARITY_SLOTS, "i8")
+    found = slots.groupBy("slot").count().toArrow()
+    counts[found["slot"].to_numpy()] = found["count"].to_numpy()
+    ranks = np.empty(RARITY_SLOTS, "i8")
+    ranks[np.argsort(counts, kind="stable")] = np.arange(RARITY_SLOTS) * 128 // RARITY_SLOTS
+    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<long>")
+
+
+def _slots(of: Column) -> list[Column]:
+    mixed, mask = F.xxhash64(of), (1 << FILTER_BITS) - 1
+    return [mixed.bitwiseAND(mask), F.shiftrightunsigned(mixed, FILTER_BITS).bitwiseAND(mask)]
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * MIX
-    return x ^ (x >> np.uint64(29))
+def id_filter(ids: DataFrame) -> DataFrame:
+    """One row with a Bloom filter of fixed size over the column ``id``, for :func:`may_hold`."""
+    slots = ids.select(F.explode(F.array(*_slots(F.col("id")))).alias("slot"))
+    bit = F.expr("shiftleft(1L, cast(slot & 63 AS int))")
+    found = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(1 << FILTER_BITS - 6, "i8")
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return ids.sparkSession.createDataFrame(pa.table({"bits": pa.array([bits], pa.list_(pa.int64()))}))
 
 
-def _powers(base: int, size: int) -> np.ndarray:
-    steps = np.full(size, base, "u8")
-    steps[:1] = 1
-    return np.cumprod(steps, dtype="u8")
+def may_hold(bits: DataFrame, of: Column) -> Column:
+    """Whether the filter may hold a value; true for all that it was made from."""
+    word = lambda slot: F.get(bits.scalar(), F.shiftright(slot, 6).cast("int"))
+    first, second = (F.getbit(word(s), s.bitwiseAND(63).cast("int")) == 1 for s in _slots(of))
+    return first & second
 
 
-def shingles(texts: list[str], rarity: np.ndarray | None) -> Lines:
-    """All lines with a word. Words are hashed together, as differences of one running polynomial over the bytes.
+def shared_shingles(lines: DataFrame) -> DataFrame:
+    """``(key, id)``: shingles among the first members of two different lines, with short hashes of these lines' ids.
 
-    A line of fewer than five words is one shingle. Case of A-Z and the kind of white space don't count.
+    Of n distinct shingles, sets with a similarity of 0.8 share one of the rarest n - ceil(0.8 n) + 1.
     """
-    data = np.frombuffer(("\n".join(texts) + "\n").encode("utf-8", "replace").lower(), "u1")
-    space = SPACE[data]
-    edge = np.flatnonzero(np.diff(np.concatenate([[True], space]).astype("i1")))
-    start, end = edge[::2], edge[1::2]
-    total = np.zeros(len(data) + 1, "u8")
-    np.cumsum((data.astype("u8") + np.uint64(1)) * _powers(STEP, len(data)), out=total[1:])
-    # The inverse power makes the hash of a word the same wherever it stands.
-    word = _mixed((total[end] - total[start]) * _powers(pow(STEP, -1, 1 << 64), len(data))[start])
-    line = np.cumsum(data == 10)[start]
-    size = len(word)
-    key, whole = np.zeros(size, "u8"), np.ones(size, bool)
-    for k in range(WORDS):
-        left = max(size - k, 0)
-        same, near = np.zeros(size, bool), np.zeros(size, "u8")
-        same[:left] = line[k:] == line[:left]
-        near[:left] = word[k:]
-        key = _mixed(key * np.uint64(STEP) + np.where(same, near, 0).astype("u8"))
-        whole &= same
-    used = whole | np.concatenate([[True], line[1:] != line[:-1]])[:size]
-    key, line = key[used] >> np.uint64(RARITY_BITS), line[used]
-    if rarity is not None:
-        key |= rarity[key & np.uint64(len(rarity) - 1)] << np.uint64(64 - RARITY_BITS)
-    order = np.lexsort((key, line))
-    key, line = key[order], line[order]
-    new = np.concatenate([[True], (key[1:] != key[:-1]) | (line[1:] != line[:-1])])[: len(key)]
-    counts = np.array([t.count("\n") + 1 for t in texts])
-    document = np.repeat(np.arange(len(texts)), counts)
-    number = np.arange(len(document)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return Lines(line[new], key[new], document, number)
-
-
-def _chunks(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """Parts of about a million characters, or one longer text."""
-    sizes = frame["text"].str.len().cumsum() // 1_000_000
-    for _, part in frame.groupby(sizes.to_numpy()):
-        yield part
-
-
-def shingle_rarity(texts: DataFrame) -> np.ndarray:
-    """Rank by corpus frequency of each hash slot that shingles fall into, rare first."""
-
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 << RARITY_BITS)
-        for frame in frames:
-            for part in _chunks(frame):
-                slots = shingles(part["text"].tolist(), None).key & np.uint64(len(total) - 1)
-                total += np.bincount(slots.astype("i8"), minlength=len(total))
-        yield blocks(total)
-
-    counts = add_blocks(texts.select("text").mapInPandas(count, "block int, counts binary"), 1 << RARITY_BITS)
-    return np.unique(counts, return_inverse=True)[1].astype("u8")
-
-
-def _line_rows(part: pd.DataFrame, rarity: np.ndarray) -> tuple[Lines, np.ndarray, pd.DataFrame]:
-    """The lines, where each begins among the shingles, and a row for each."""
-    lines = shingles(part["text"].tolist(), rarity)
-    begin = np.flatnonzero(np.concatenate([[True], lines.line[1:] != lines.line[:-1]])[: len(lines.line)])
-    at = lines.line[begin]
-    n = np.diff(np.append(begin, len(lines.line)))
-    sets = np.add.reduceat(_mixed(lines.key), begin) if len(begin) else lines.key
-    rows = pd.DataFrame({"doc": part["doc"].to_numpy()[lines.document[at]], "hash": part["hash"].to_numpy()[lines.document[at]]})
-    return lines, begin, rows.assign(line=lines.number[at].astype("i4"), set=sets.view("i8"), n=n.astype("i4"))
-
-
-def _prefix(begin: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the first shingles of each line, of which two sets with a similarity of 0.8 share one; their number."""
-    size = n - (4 * n + 4) // 5 + 1
-    return np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum()), size
-
-
-def _slots(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    mask = np.uint64((1 << FILTER_BITS) - 1)
-    return key & mask, key >> np.uint64(64 - RARITY_BITS - FILTER_BITS) & mask
+    rank = shingle_rarity(lines)
+    hashes = lines.select(F.hash("id").alias("id"), F.expr(f"transform({STARTS}, i -> xxhash64({SHINGLE}))").alias("hashes"))
+    key = lambda h: F.shiftleft(F.get(rank, _rarity_slot(h)), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
+    sets = hashes.select("id", F.sort_array(F.array_distinct(F.transform("hashes", key))).alias("keys"))
+    first = sets.select("id", F.explode(F.expr("slice(keys, 1, size(keys) - (4 * size(keys) + 4) div 5 + 1)")).alias("key"))
+    same = Window.partitionBy("key")
+    return first.withColumns({"a": F.min("id").over(same), "b": F.max("id").over(same)}).where("a <> b").select("key", "id").distinct()
 
 
 def kept_lines(docs: DataFrame) -> DataFrame:
     """``(doc, hash, kept)``: for each document, by id and text hash, the numbers of the lines that stay, from 0.
 
-    A first pass finds shingles that the first members of different sets share; a filter of fixed size then picks the
-    lines that have one, and only those are joined. The join asks whether an earlier similar line exists, so a large group
-    of similar lines gives one row a line and never its pairs. When the filter fills up, more lines are compared, none fewer.
+    Only lines that share a rare shingle with another one are compared; a filter of fixed size picks them from the texts.
+    The join asks whether an earlier similar line exists, so a large group of similar lines gives one row a line and
+    never its pairs. When the filter fills up, more lines are compared, none fewer.
     """
     texts = docs.where("text IS NOT NULL").select(
         F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.xxhash64("text").alias("hash"), "text"
     )
-    rarity = shingle_rarity(texts)
-
-    def each(of: Callable[[pd.DataFrame], pd.DataFrame]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-        return lambda frames: (of(part) for frame in frames for part in _chunks(frame))
-
-    def prefixes(part: pd.DataFrame) -> pd.DataFrame:
-        lines, begin, rows = _line_rows(part, rarity)
-        at, size = _prefix(begin, rows["n"].to_numpy("i8"))
-        return pd.DataFrame({"key": lines.key[at].view("i8"), "set": np.repeat(rows["set"].to_numpy().astype("i4"), size)})
-
-    seen = texts.mapInPandas(each(prefixes), "key long, set int").groupBy("key").agg(F.min("set").alias("a"), F.max("set").alias("b"))
-    key, mask = F.col("key"), (1 << FILTER_BITS) - 1
-    slots = F.array(key.bitwiseAND(mask), F.shiftrightunsigned(key, 64 - RARITY_BITS - FILTER_BITS).bitwiseAND(mask))
-    shared = seen.where("a <> b").select(F.explode(slots).alias("slot"))
-    words = shared.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 AS int))")).alias("bits"))
-    found = words.toArrow()
-    bits = np.zeros(1 << FILTER_BITS - 6, "u8")
-    bits[found["word"].to_numpy()] = found["bits"].to_numpy().view("u8")
-
-    def candidates(part: pd.DataFrame) -> pd.DataFrame:
-        lines, begin, rows = _line_rows(part, rarity)
-        at, size = _prefix(begin, rows["n"].to_numpy("i8"))
-        may = np.logical_and(*[(bits[s >> np.uint64(6)] >> (s & np.uint64(63)) & np.uint64(1)).astype(bool) for s in _slots(lines.key[at])])
-        owner = np.repeat(np.arange(len(rows)), size)[may]
-        place = at[may] - begin[owner]
-        some, first = np.unique(owner, return_index=True)
-        # Half of a hash is enough to compare two sets.
-        found, values = rows.iloc[some], lines.key.astype("u4").view("i4")
-        columns = {
-            "keys": [values[begin[i] : begin[i] + n] for i, n in zip(some, found["n"], strict=True)],
-            "places": np.split(place.astype("i4"), first[1:])[: len(some)],
-            "shared": np.split(lines.key[at[may]].view("i8"), first[1:])[: len(some)],
-        }
-        return found.assign(**{name: pd.Series(lists, found.index, object) for name, lists in columns.items()})
-
-    kind = "doc long, hash long, line int, set long, n int"
-    first = F.min(F.struct("doc", "hash", "line")).alias("first")
-    lines = texts.mapInPandas(each(candidates), kind + ", keys array<int>, places array<int>, shared array<long>").groupBy("set", "n")
-    near = checkpointed(lines.agg(first, *[F.any_value(c).alias(c) for c in ("keys", "places", "shared")]))
+    lines = line_words(texts)
+    shared = checkpointed(shared_shingles(lines))
     # Shingles that the very same lines share say the same; one of them is enough.
-    slim = near.select("set", F.inline(F.arrays_zip(F.col("places").alias("at"), F.col("shared").alias("key"))))
-    groups = slim.groupBy("key").agg(F.count("*").alias("c"), F.bit_xor(F.xxhash64("set")).alias("x"), F.min("set").alias("a"), F.max("set").alias("b"))
-    telling = groups.where("a <> b").groupBy("c", "x", "a", "b").agg(F.min("key").alias("key")).select("key")
-    a = slim.join(telling, "key").join(near.drop("places", "shared"), "set")
-    b = a.select(*[F.col(c).alias(f"{c}2") for c in a.columns])
-    similar = F.expr("""key = key2 AND first2 < first AND 5 * n >= 4 * n2 AND 5 * n2 >= 4 * n
-        AND 9 * (least(at, at2) + least(n - at, n2 - at2)) >= 4 * (n + n2)
-        AND 9 * size(array_intersect(keys, keys2)) >= 4 * (n + n2)""")
-    matched = a.join(b, similar, "left_semi").select("set").distinct()
-    sets = texts.mapInPandas(each(lambda part: _line_rows(part, rarity)[2]), kind)
-    kept = sets.groupBy("set").agg(first).join(matched, "set", "left_anti")
+    members = F.count("*").alias("c"), F.bit_xor(F.xxhash64("id")).alias("x"), F.min("id").alias("a"), F.max("id").alias("b")
+    telling = shared.groupBy("key").agg(*members).groupBy("c", "x", "a", "b").agg(F.min("key").alias("key")).select("key")
+    # Short hashes are enough to compare two sets.
+    hashes = F.array_distinct(F.expr(f"transform({STARTS}, i -> hash({SHINGLE}))"))
+    some = lines.withColumn("keys", F.when(may_hold(id_filter(shared.select("id").distinct()), F.hash("id")), hashes))
+    sets = checkpointed(some.groupBy("id").agg(F.min(F.struct("doc", "hash", "line")).alias("first"), F.any_value("keys").alias("keys")))
+    near = sets.where("keys IS NOT NULL").withColumn("short", F.hash("id"))
+    a = shared.join(telling, "key").withColumnRenamed("id", "short").join(near, "short").select("key", "id", "first", "keys")
+    # Both sides read the same columns, so that Spark shuffles them once.
+    similar = F.expr("""a.key = b.key AND b.first < a.first AND a.id <> b.id
+        AND 5 * size(a.keys) >= 4 * size(b.keys) AND 5 * size(b.keys) >= 4 * size(a.keys)
+        AND 9 * size(array_intersect(a.keys, b.keys)) >= 4 * (size(a.keys) + size(b.keys))""")
+    matched = a.alias("a").join(a.alias("b"), similar, "left_semi").select("id").distinct()
+    kept = sets.select("id", "first").join(matched, "id", "left_anti")
     return kept.groupBy("first.doc", "first.hash").agg(F.collect_list("first.line").alias("kept"))
 
 

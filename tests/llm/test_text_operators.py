@@ -50,6 +50,16 @@ def test_lines_go_if_an_earlier_one_is_similar(spark):
     assert expected[2, rows[1][1]] == "new" and expected[3, rows[2][1]]
 
 
+def test_lines_are_compared_without_python_workers(spark):
+    docs = documents(spark, [(1, " ".join(words(1, 60)) + "\nsame"), (2, " ".join(words(1, 59)) + "\nSAME\tÉ"), (3, "same")])
+    lines = line_dedup.line_words(docs.selectExpr("doc_id AS doc", "xxhash64(text) AS hash", "text"))
+    found = line_dedup.drop_repeated_lines(docs)
+    for df in (line_dedup.shared_shingles(lines), found):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert not any(name in plan for name in ("Python", "InPandas", "InArrow"))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: " ".join(words(1, 60)) + "\nsame", 2: "SAME\tÉ", 3: ""}
+
+
 def test_covering_masks_leave_out_any_few_bits():
     for radius in (1, 2, 4):
         masks = simhash.covering_masks(radius)
