@@ -16,13 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from custlens.llm.shared import checkpointed
+from custlens.llm.shared import checkpointed, text_slices
 
 SHARDS = 8
 #: Bytes of text whose phrases one task merges.
 MERGED = 8_000_000
 FILTER_BITS = 27
-CHUNK = 1_000_000
+#: Bits that tell the phrases of a range apart; phrases that they confuse are counted in full later.
+KEY_BITS = 28
+#: Bytes of text that a task reads at once.
+CHUNK = 500_000
 #: Phrase occurrences, and whole phrases, that a task holds before it passes them on.
 HELD = 4_000_000
 HELD_TEXTS = 200_000
@@ -65,10 +68,10 @@ class PhraseReader:
                 setattr(self, name, np.cumprod(steps, dtype="u8"))
         return self.up[:size], self.down
 
-    def read(self, texts: list[str], salts: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray, list[Grams]]:
+    def read(self, texts: pa.Array, salts: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray, list[Grams]]:
         """The lower-cased bytes, where each text ends in them, its number of words, and all phrases; equal phrases of
         texts with different salts differ."""
-        encoded = [t.encode("utf-8", "replace") for t in texts]
+        encoded = texts.cast(pa.binary()).to_pylist()
         joined = (b"\n".join(encoded) + b"\n").translate(LOWER)
         data = np.frombuffer(joined, "u1")
         kind = KIND[data]
@@ -91,21 +94,20 @@ class PhraseReader:
         return joined, bounds, np.bincount(text, minlength=len(texts)), grams
 
 
-def _chunks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Parts of about a million characters, or one longer text."""
-    for frame in frames:
-        yield from (part for _, part in frame.groupby((frame["text"].str.len().cumsum() // CHUNK).to_numpy()))
+def _salts(langs: np.ndarray) -> np.ndarray:
+    return pd.util.hash_array(langs, categorize=True)
 
 
-def _salts(langs: pd.Series) -> np.ndarray:
-    return pd.util.hash_array(langs.to_numpy(object), categorize=True)
+def _firsts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.append(np.ones(min(len(ordered), 1), bool), ordered[1:] != ordered[:-1]))
 
 
 def _counted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys and the sums of their counts."""
     order = np.argsort(keys)
     keys = keys[order]
-    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0)
+    first = _firsts(keys)
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
 
 
@@ -116,15 +118,28 @@ def _packed(keys: np.ndarray) -> bytes:
 
 def _unpacked(packed: bytes) -> np.ndarray:
     gaps = np.ascontiguousarray(np.frombuffer(packed, "u1").reshape(4, -1).T).view("<u4")
-    return np.cumsum(gaps.reshape(-1), dtype="u8")
+    return np.cumsum(gaps.reshape(-1), dtype="u4")
 
 
 def frequent_in_shards(keys: np.ndarray, shards: np.ndarray, counts: np.ndarray, support: int) -> np.ndarray:
-    """The phrases of at least ``support`` occurrences that a shard finds frequent at its part of the support."""
-    local, found = _counted(keys << np.uint64(8) | shards, counts)
-    union = np.unique(local[found >= -(-support // SHARDS)] >> np.uint64(8))
-    every, total = _counted(keys, counts)
-    return union[total[np.searchsorted(every, union)] >= support]
+    """The phrases of at least ``support`` occurrences that a shard finds frequent at its part of the support.
+
+    Keys have up to 32 bits. Key, shard and count are sorted as one number; a count matters no further than the support, below 2**29.
+    """
+    rows = keys.astype("u8") << np.uint64(32)
+    rows |= shards.astype("u8") << np.uint64(29)
+    rows |= np.minimum(counts, support).astype("u8")
+    rows.sort()
+    local = _firsts(rows >> np.uint64(29))
+    keys = rows[local]
+    keys >>= np.uint64(32)
+    rows &= np.uint64((1 << 29) - 1)
+    found = np.add.reduceat(rows, local)
+    del rows, local
+    first = _firsts(keys)
+    frequent = np.maximum.reduceat(found, first) >= -(-support // SHARDS)
+    frequent &= np.add.reduceat(found, first) >= support
+    return keys[first[frequent]]
 
 
 def mine_shards(texts: DataFrame, support: int, longest: int) -> np.ndarray:
@@ -135,40 +150,45 @@ def mine_shards(texts: DataFrame, support: int, longest: int) -> np.ndarray:
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(max(-(-size // MERGED) - 1, 0).bit_length(), FILTER_BITS - 3)
+    enough = np.min_scalar_type(support)
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         reader, shard, held = PhraseReader(longest), TaskContext.get().partitionId() % SHARDS, []
 
-        def ranges() -> pd.DataFrame:
-            # 32 bits below those of the range tell its phrases apart.
-            keys, counts = np.unique(np.concatenate(held) >> np.uint64(32 - bits), return_counts=True)
-            edge = np.searchsorted(keys >> np.uint64(32), np.arange((1 << bits) + 1).astype("u8"))
-            some = np.flatnonzero(np.diff(edge))
-            low, counts = keys.astype("<u4"), counts.astype("<u4")
+        def ranges() -> pa.RecordBatch:
+            keys = np.concatenate(held)
+            held.clear()
+            keys >>= np.uint64(64 - KEY_BITS - bits)
+            keys.sort()
+            first = _firsts(keys)
+            counts = np.minimum(np.diff(first, append=len(keys)), support).astype(enough)
+            keys = keys[first]
+            edge = np.searchsorted(keys, np.arange((1 << bits) + 1).astype("u8") << np.uint64(KEY_BITS))
+            some, low = np.flatnonzero(np.diff(edge)), (keys & np.uint64((1 << KEY_BITS) - 1)).astype("<u4")
             parts = [slice(edge[i], edge[i + 1]) for i in some]
-            columns = {"keys": [_packed(low[p]) for p in parts], "counts": [counts[p].tobytes() for p in parts]}
-            return pd.DataFrame({"range": some.astype("i4"), "shard": shard, **columns})
-
-        for part in _chunks(frames):
-            held += [g.key for g in reader.read(part["text"].tolist(), _salts(part["lang"]))[3]]
-            if sum(map(len, held)) > HELD:
-                yield ranges()
-                held = []
-        if held:
+            columns = [pa.array(some, pa.int32()), pa.array([shard] * len(some), pa.int32()), pa.array([_packed(low[p]) for p in parts], pa.binary())]
+            return pa.RecordBatch.from_arrays([*columns, pa.array([counts[p].tobytes() for p in parts], pa.binary())], ["range", "shard", "keys", "counts"])
+
+        for batch in batches:
+            for part in text_slices(batch, CHUNK):
+                held += [g.key for g in reader.read(part.column(1), _salts(part.column(0).to_numpy(zero_copy_only=False)))[3]]
+                if sum(map(len, held)) > HELD:
+                    yield ranges()
+        if sum(map(len, held)):
             yield ranges()
 
-    def merge(frame: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([_unpacked(k) for k in frame["keys"]])
-        counts = np.frombuffer(b"".join(frame["counts"]), "<u4").astype("i8")
-        shards = np.repeat(frame["shard"].to_numpy("u8"), frame["keys"].str.len() // 4)
+    def merge(rows: pa.Table) -> pa.Table:
+        packed = rows["keys"].to_pylist()
+        shards = np.repeat(rows["shard"].to_numpy().astype("u1"), [len(p) // 4 for p in packed])
+        keys, counts = np.concatenate([_unpacked(p) for p in packed]), np.frombuffer(b"".join(rows["counts"].to_pylist()), enough)
         slots = np.zeros(1 << FILTER_BITS - bits, bool)
-        slots[frequent_in_shards(keys, shards, counts, support) >> np.uint64(32 + bits - FILTER_BITS)] = True
-        return pd.DataFrame({"range": frame["range"].iloc[:1], "bits": [np.packbits(slots).tobytes()]})
+        slots[frequent_in_shards(keys, shards, counts, support) >> np.uint64(KEY_BITS + bits - FILTER_BITS)] = True
+        return pa.table({"range": rows["range"][:1], "bits": pa.array([np.packbits(slots).tobytes()], pa.binary())})
 
-    counted = texts.select("lang", "text").mapInPandas(count, "range int, shard int, keys binary, counts binary")
-    merged = counted.groupBy("range").applyInPandas(merge, "range int, bits binary").toArrow()
+    counted = texts.select("lang", "text").mapInArrow(count, "range int, shard int, keys binary, counts binary")
+    merged = counted.groupBy("range").applyInArrow(merge, "range int, bits binary").toArrow()
     found = np.zeros((1 << bits, (1 << FILTER_BITS - bits) // 8), "u1")
     for at, some in zip(merged["range"].to_pylist(), merged["bits"], strict=True):
         found[at] = np.frombuffer(some.as_buffer(), "u1")
@@ -190,9 +210,9 @@ def count_phrases(texts: DataFrame, candidates: np.ndarray, support: int, longes
             langs, phrases, words = (pa.array(x, kind).take(pa.array(order)) for x, kind in zip(lists, (pa.string(), pa.string(), pa.int32()), strict=True))
             return pa.RecordBatch.from_arrays([langs, phrases, words, pa.array(counts)], ["lang", "phrase", "words", "n"])
 
-        for part in _chunks(b.to_pandas() for b in batches):
-            langs, salts = part["lang"].to_numpy(object), _salts(part["lang"])
-            joined, bounds, words, grams = reader.read(part["text"].tolist(), salts)
+        for part in (p for b in batches for p in text_slices(b, CHUNK)):
+            langs = part.column(0).to_numpy(zero_copy_only=False)
+            joined, bounds, words, grams = reader.read(part.column(1), _salts(langs))
             every = pd.Series(words).groupby(langs).sum()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(every.index, pa.string()), pa.array([""] * len(every)), pa.array([0] * len(every), pa.int32()), pa.array(every.to_numpy("i8"))],
@@ -209,8 +229,8 @@ def count_phrases(texts: DataFrame, candidates: np.ndarray, support: int, longes
                 found = [joined[a:b].decode("utf-8").replace("\t", " ") for a, b in zip(start[at].tolist(), end[at].tolist(), strict=True)]
                 found = [" ".join(filter(None, f.split(" "))) if "  " in f else f for f in found]
                 rows.append((keys[new], langs[np.searchsorted(bounds, start[at], "right")], found, [size] * len(found)))
-                known = np.union1d(known, keys[new])
-            if len(known) > HELD_TEXTS:
+                known = np.sort(np.concatenate([known, keys[new]]))
+            if len(known) > HELD_TEXTS or sum(len(k) for k, _ in hits) > HELD:
                 yield totals()
                 known, rows, hits = known[:0], [], []
         if hits:

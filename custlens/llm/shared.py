@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,6 +33,13 @@ def held_out(column: str, folds: int, fold: int) -> F.Column:
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def text_slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with up to about ``size`` bytes in its second column, or with one longer text."""
+    part = np.cumsum(np.array(pc.binary_length(batch.column(1)), "i8")) // size
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:], strict=False) if b > a)
+
+
 def blocks(totals: np.ndarray) -> pd.DataFrame:
     """A flat array of counts cut into rows of ``BLOCK`` values, so that tasks can add them up apart."""
     parts = totals.reshape(-1, BLOCK)

@@ -64,6 +64,18 @@ def test_a_shard_that_holds_its_part_of_the_support_is_enough():
     assert phrases.frequent_in_shards(keys, shards, np.array([9, 1, 9, 10]), 10).tolist() == [7, 9]
 
 
+def test_merging_counts_takes_few_copies_of_them():
+    import tracemalloc
+
+    r = np.random.default_rng(5)
+    keys, shards = r.integers(0, 1 << 32, 1_000_000, "u8").astype("u4"), np.zeros(1_000_000, "u1")
+    tracemalloc.start()
+    phrases.frequent_in_shards(keys, shards, np.ones(1_000_000, "u4"), 10)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 48 * len(keys)
+
+
 def test_no_phrases_in_empty_tables(spark):
     assert phrases.collocations(documents(spark, ODD).limit(0), 10, 3, 50, 9).count() == 0
     assert phrases.collocations(documents(spark, ODD), 10, 3, 50, 9).count() == 0
