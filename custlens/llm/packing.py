@@ -7,19 +7,26 @@ runs, so its plan is small too, and tasks look up every document's place in it.
 
 from __future__ import annotations
 
-from array import array
+import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from custlens.llm.bpe import KNOWN_WORDS, PART_CHARS, encode_halves, load_tokenizer
-from custlens.llm.shared import checkpointed
+from custlens.llm.bpe import PART_CHARS, encode_halves, load_tokenizer
+from custlens.llm.shared import checkpointed, text_slices
 
-MARKS = ".,;:!?"
+#: Bytes of text whose different words are encoded together.
+SLICE_BYTES = 16_000_000
+ROW_CHARS = 1000
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
+WHITE, MARK, ALNUM = (np.isin(np.arange(256), list(b)) for b in (b" \t\n\v\f\r", b".,;:!?", (string.ascii_letters + string.digits).encode()))
+WIDE_SPACES = [int.from_bytes(c.encode().ljust(3, b"\0")) for c in "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))]
 
 
 class OpenSequences:
@@ -155,61 +162,85 @@ def pack(items: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     return ranked.mapInArrow(place, StructType(items.schema.fields + places))
 
 
-class SpacedEncoder:
-    """Ids of texts under a byte-level tokenizer, which never lets a token run across the start of a spaced word.
+def token_edges(data: np.ndarray, ends: np.ndarray, special: bytes = b"") -> np.ndarray:
+    """Offsets in UTF-8 ``data`` that no token of a byte-level tokenizer runs across, the first one 0; texts end at ``ends``.
 
-    Texts are cut before each space that a word follows, and up to ``KNOWN_WORDS`` spaced words are remembered.
+    These are the starts of texts and of words with the space before them, both sides of other single white space before
+    a word, and punctuation after a letter or digit. White space before a ``special`` byte, with which whole tokens of text
+    start, is treated like that at the end of a text.
     """
+    white = np.flatnonzero(WHITE[data])
+    white = white[~np.isin(white, ends - 1, assume_unique=True)]
+    after = np.append(data, np.zeros(3, "u1"))
+    code = after[white + 1].astype("i4") << 16 | after[white + 2].astype("i4") << 8 | after[white + 3]
+    code[code >> 16 == 0xC2] &= 0xFFFF00
+    # Several white characters in a row belong together, but for the last one before a word.
+    white = white[~WHITE[after[white + 1]] & ~np.isin(after[white + 1], list(special)) & ~np.isin(code, WIDE_SPACES)]
+    marks = np.flatnonzero(MARK[data])
+    last, lead = data[marks - 1], data[marks - 2]
+    latin = (lead == 0xC3) & (last >= 0x80) & (last != 0x97) & (last != 0xB7)
+    edge = np.zeros(len(data) + 1, bool)
+    for found in ([0], ends, white, white[data[white] != 32] + 1, marks[ALNUM[last] | latin]):
+        edge[found] = True
+    return np.flatnonzero(edge[:-1])
+
+
+class SpacedEncoder:
+    """Ids of texts under a byte-level tokenizer, which only sees each different word of the texts once."""
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = load_tokenizer(tokenizer_json)
-        self.known: dict[str, bytes | None] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        if max(map(len, texts), default=0) <= PART_CHARS:
-            return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return [encode_halves(self.tokenizer, t, PART_CHARS)[0].tobytes() if len(t) > PART_CHARS else self._ids([t])[0] for t in texts]
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of spaced words. Punctuation after a letter or digit has tokens of its own, so that a word
-        at the end of a sentence need not be encoded again."""
-        stems = [w.rstrip(MARKS) for w in words]
-        stems = [s if s and s[-1].isalnum() else w for s, w in zip(stems, words, strict=True)]
-        new = [s for s in set(stems) if self.known.get(s) is None]
-        self.known.update(zip(new, self._ids([" " + s for s in new]), strict=True))
-        ends = [w[len(s) :] for s, w in zip(stems, words, strict=True)]
-        marks = list(set(ends))
-        tails = dict(zip(marks, self._ids(marks), strict=True))
-        self.known.update({w: self.known[s] + tails[e] for w, s, e in zip(words, stems, ends, strict=True) if e})
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        pieces = [t.split(" ") for t in texts]
-        first = self._ids([words[0] for words in pieces])
-        spaced = [words[1:] for words in pieces]
-        known, new = self.known, set().union(*spaced).difference(self.known)
-        if len(known) + len(new) > KNOWN_WORDS:
-            known.clear()
-            new = set().union(*spaced)
-        # A space before white space or at the end belongs to what is before it.
-        known.update(dict.fromkeys(new))
-        self._learn([w for w in new if w and not w[0].isspace()])
-        found = []
-        for head, words, rest in zip(first, pieces, spaced, strict=True):
-            parts = list(map(known.__getitem__, rest))
-            found.append(self._glued(words) if None in parts else head + b"".join(parts))
-        return found
-
-    def _glued(self, words: list[str]) -> bytes:
-        runs = [[words[0]]]
-        for word in words[1:]:
-            if self.known[word] is None:
-                runs[-1].append(word)
+        self.special = bytes({t.content.encode()[0] for t in self.tokenizer.get_added_tokens_decoder().values()})
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
+
+    def _ids(self, words: list[str]) -> Iterator[np.ndarray]:
+        for at in range(0, len(words), 1000):
+            some = words[at : at + 1000]
+            if max(map(len, some)) <= PART_CHARS:
+                yield from (np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False))
             else:
-                runs.append([word])
-        glued = [(" " if i else "") + " ".join(run) for i, run in enumerate(runs)]
-        new = iter(self._ids([text for i, (text, run) in enumerate(zip(glued, runs, strict=True)) if len(run) > 1 or not i]))
-        return b"".join([next(new) if len(run) > 1 or not i else self.known[run[0]] for i, run in enumerate(runs)])
+                for word in some:
+                    yield encode_halves(self.tokenizer, word, PART_CHARS)[0].astype("<u4")
+
+    def _pool(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words in one array, with each word's start and length there.
+
+        Words with one space, at their start, are encoded in a row: each begins at the only token that starts with a space.
+        """
+        row = [w.rfind(" ") == 0 and 1 < len(w) < ROW_CHARS and not w[1].isspace() for w in words]
+        alone = list(self._ids([w for w, r in zip(words, row, strict=True) if not r]))
+        spaced, parts = [w for w, r in zip(words, row, strict=True) if r], []
+        for at in range(0, len(spaced), 1000):
+            found = self.tokenizer.encode_batch_fast(["".join(spaced[at : at + 1000])], add_special_tokens=False)
+            parts.append(np.array(found[0].ids, "<u4"))
+        together = np.concatenate([np.zeros(0, "<u4"), *parts])
+        start, size = np.empty(len(words), "i8"), np.empty(len(words), "i8")
+        mask, first = np.array(row, bool), np.flatnonzero(self.spaced[together])
+        start[mask], size[mask] = first, np.diff(first, append=len(together))
+        size[~mask] = [len(a) for a in alone]
+        start[~mask] = len(together) + np.cumsum(size[~mask]) - size[~mask]
+        return np.concatenate([together, *alone]), start, size
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        sizes = np.array(pc.binary_length(texts), "i8")
+        ends = np.cumsum(sizes)
+        data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), "u1")
+        if not len(data):
+            yield from [b""] * len(texts)
+            return
+        edges = token_edges(data, ends, self.special)
+        offsets = pa.py_buffer(np.append(edges, len(data)).astype("i4"))
+        words = pa.Array.from_buffers(pa.binary(), len(edges), [None, offsets, pa.py_buffer(data)]).dictionary_encode()
+        pool, start, size = self._pool(words.dictionary.cast(pa.string()).to_pylist())
+        word = words.indices.to_numpy()
+        for a, b in zip(np.searchsorted(edges, ends - sizes).tolist(), np.searchsorted(edges, ends).tolist(), strict=True):
+            some = word[a:b]
+            count = size[some]
+            end = np.cumsum(count)
+            yield pool[np.repeat(start[some] - end + count, count) + np.arange(end[-1] if b > a else 0)].tobytes()
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, longest: int, end_id: int = 0) -> DataFrame:
@@ -224,10 +255,9 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, longest: int, end_id: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = SpacedEncoder(tokenizer_json)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
+            for some in text_slices(batch, SLICE_BYTES):
                 rows = []
-                for doc, ids in enumerate(encoder.encode(some.column(1).to_pylist())):
+                for doc, ids in enumerate(encoder.encode(some.column(1))):
                     ids += end
                     total = len(ids) // 4
                     ends = range((total - 1) % longest + 1, total + 1, longest)

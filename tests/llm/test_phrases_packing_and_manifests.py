@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,6 +146,30 @@ def test_pieces_hold_the_tokenizers_ids(spark):
     assert {k: sorted(v) for k, v in found.items()} == {k: sorted(v) for k, v in expected.items()}
 
 
+def test_white_space_before_a_special_token_stays_together():
+    from tokenizers import Tokenizer
+
+    texts = ["a  <|endoftext|>", "a \n\n<|endoftext|> b", "a\n\n b", "É.\n“ b”", "  ", ""]
+    expected = [e.ids for e in Tokenizer.from_str(jobs.byte_tokenizer()).encode_batch(texts, add_special_tokens=False)]
+    found = packing.SpacedEncoder(jobs.byte_tokenizer()).encode(pa.array(texts))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+
+
+def test_different_words_are_encoded_once_and_in_long_rows():
+    encoder, seen = packing.SpacedEncoder(jobs.byte_tokenizer()), []
+    tokenizer = encoder.tokenizer
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    words = ["".join(w) for w in itertools.product("abcdefghijklmno", repeat=3)]
+    list(encoder.encode(pa.array([" ".join(["So", *words, "goes. "]), " ".join(["So", *words[::-1], "goes!"])])))
+    assert len(seen) < 20 and sum(map(len, seen)) < 4 * len(words) + 20
+
+
 def plain_tree(nodes, width):
     """The root, and for each leaf its siblings before and after its node on every level."""
     paths, owners = [[] for _ in nodes], [[i] for i in range(len(nodes))]
