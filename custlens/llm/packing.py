@@ -177,7 +177,7 @@ def token_edges(data: np.ndarray, ends: np.ndarray, special: bytes = b"") -> np.
     # Several white characters in a row belong together, but for the last one before a word.
     white = white[~WHITE[after[white + 1]] & ~np.isin(after[white + 1], list(special)) & ~np.isin(code, WIDE_SPACES)]
     marks = np.flatnonzero(MARK[data])
-    last, lead = data[marks - 1], data[marks - 2]
+    last, lead = after[marks - 1], after[marks - 2]
     latin = (lead == 0xC3) & (last >= 0x80) & (last != 0x97) & (last != 0xB7)
     edge = np.zeros(len(data) + 1, bool)
     for found in ([0], ends, white, white[data[white] != 32] + 1, marks[ALNUM[last] | latin]):

@@ -151,8 +151,9 @@ def test_white_space_before_a_special_token_stays_together():
 
     texts = ["a  <|endoftext|>", "a \n\n<|endoftext|> b", "a\n\n b", "É.\n“ b”", "  ", ""]
     expected = [e.ids for e in Tokenizer.from_str(jobs.byte_tokenizer()).encode_batch(texts, add_special_tokens=False)]
-    found = packing.SpacedEncoder(jobs.byte_tokenizer()).encode(pa.array(texts))
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+    encoder = packing.SpacedEncoder(jobs.byte_tokenizer())
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))] == expected
+    assert [len(ids) for text in (".", " ", "") for ids in encoder.encode(pa.array([text]))] == [4, 4, 0]
 
 
 def test_different_words_are_encoded_once_and_in_long_rows():
